@@ -61,7 +61,9 @@ def cluster_profiles(
         .sortWithinPartitions("square_id")
         .withColumn("features", array_to_vector(F.col("profile")))
     )
-    if points.limit(2).count() < 2:
+    # MLlib needs at least two clusters, and at least as many different points as clusters.
+    k = points.select("profile").distinct().limit(k).count()
+    if k < 2:
         assigned = points.withColumn("prediction", F.lit(0))
     else:
         assigned = _best_k_means(points, k, range(seed, seed + restarts)).transform(points)
@@ -86,7 +88,7 @@ def _best_k_means(points: DataFrame, k: int, seeds: range) -> KMeansModel:
 
     def from_seed(seed: int):
         def fit():
-            model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-9).fit(points)
+            model = KMeans(k=k, seed=seed, initSteps=k, maxIter=300, tol=1e-9).fit(points)
             return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.9e}"), seed, model
 
         return fit

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB results or with expected rows, whatever their order."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -57,3 +58,10 @@ def in_order(tuples) -> list[tuple]:
         return [(0, 0) if value is None else (1, math.inf if value != value else value) for value in row]
 
     return sorted(tuples, key=sort_key)
+
+
+def csv_lines(folder) -> list[dict]:
+    """The lines of a CSV export in file order, read without Spark."""
+    parts = sorted(Path(folder).glob("*.csv"))
+    assert parts, f"no export in {folder}"
+    return [line for part in parts for line in csv.DictReader(part.read_text("utf-8").splitlines(keepends=True))]
