@@ -6,11 +6,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import gridpulse
 from gridpulse.operators.daily_files import file_manifest, schema_census
 from gridpulse.plans.explore import explore
 from gridpulse.plans.ingest import NoUsableFiles, ingest_folder, read_deliveries
@@ -79,8 +81,8 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest, exploration and a study in order, skipping stages that have finished."""
     layouts, study = _layouts(args), _chosen_study(args)
-    watched = _watched(spark, args)
-    run_stages(spark, lambda: read_deliveries(spark, args.landing, layouts), args.output, watched, args.until, layouts, study)
+    read_landing = partial(read_deliveries, spark, args.landing, layouts)
+    run_stages(spark, read_landing, args.output, _watched(spark, args), args.until, layouts, study)
     if args.until == STAGES[-1]:
         summarize_run(spark, args.output, study).show()
 
@@ -137,7 +139,8 @@ def _chosen_study(args: argparse.Namespace) -> Study:
         return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
 
     study = STUDIES[args.study]
-    return replace(study, split=replace(study.split, **given("test_start", "test_end")), **given("tuning_square", "focus_hour"))
+    split = replace(study.split, **given("test_start", "test_end"))
+    return replace(study, split=split, **given("tuning_square", "focus_hour"))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,8 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--landing", required=True, help="folder of daily CSV files")
     layouts.add_argument("--text-files", default=TEXT_TIME.file_pattern, help="names of text-time files (%(default)s)")
     layouts.add_argument("--epoch-files", default=EPOCH_TIME.file_pattern, help="names of epoch files (%(default)s)")
-    layouts.add_argument("--country", type=int, default=TEXT_TIME.kept_country, help="country code to keep (%(default)s)")
-    layouts.add_argument("--text-zone", help="convert text times from this zone to UTC instead of keeping them as written")
+    layouts.add_argument("--country", type=int, default=TEXT_TIME.kept_country, help="country to keep (%(default)s)")
+    layouts.add_argument("--text-zone", help="convert text times from this zone to UTC; else they stay as written")
     facts.add_argument("--facts", required=True, help="fact table")
     output.add_argument("--output", required=True, help="folder to write to")
     watch.add_argument("--watch", type=int, nargs="+", default=DEFAULT_WATCH_LIST, help="watched squares (%(default)s)")
@@ -160,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     inbox.add_argument("--every", help='keep running at this interval, such as "1 minute"; else stop once caught up')
     inbox.add_argument("--files-per-batch", type=int, default=100, help="most files in one micro-batch (%(default)s)")
 
-    parser = argparse.ArgumentParser(prog="gridpulse", description="Ingest, explore and forecast traffic on a city grid.")
+    parser = argparse.ArgumentParser(prog="gridpulse", description=gridpulse.__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)

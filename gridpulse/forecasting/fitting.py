@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from gridpulse.operators.evaluation import by_step
 from gridpulse.operators.splits import ModelFamily, training_status
@@ -50,7 +50,7 @@ def fit_each(tasks: DataFrame, fit: Fit, keep: tuple[str, ...], waves: int = 3)
             yield pa.record_batch([*batch.columns[:-1], *results.columns], names=[*keep, *arrow_schema.names])
 
     inputs = F.struct(*[column.alias(name) for name, column in fit.inputs.items()]).alias("inputs")
-    identity = [name for name in keep if not tasks.schema[name].dataType.typeName() == "array"]
+    identity = [name for name in keep if not isinstance(tasks.schema[name].dataType, ArrayType)]
     spread = tasks.repartitionByRange(waves * task_count(tasks.sparkSession), F.desc("n_train"), *identity)
     prepared = spread.select(*keep, inputs)
     return prepared.mapInArrow(run, StructType([*prepared.schema.fields[:-1], *added.fields]))
@@ -88,10 +88,12 @@ def with_unfit(fitted: DataFrame, unfit: DataFrame) -> DataFrame:
     return marked.unionByName(unfit, allowMissingColumns=True)
 
 
-def forecast_each(series: DataFrame, family: ModelFamily, fit: Fit, waves: int = 3) -> DataFrame:
+def forecast_each(
+    series: DataFrame, family: ModelFamily, fit: Fit, keep: tuple[str, ...] = (), waves: int = 3
+) -> DataFrame:
     """Fit one model per square. A square that cannot be fitted gets a status and never stops the others."""
     ready, unfit = triage(series, family)
-    return with_unfit(fit_each(ready, fit, FIT_COLUMNS, waves), unfit)
+    return with_unfit(fit_each(ready, fit, (*FIT_COLUMNS, *keep), waves), unfit)
 
 
 def forecast_rows(fits: DataFrame, *extra: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Applying stored linear lag models. They need no fitting, so everything stays in Spark expressions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.functions.statistics import minmax_inverse
@@ -10,46 +10,42 @@ from gridpulse.operators.features import LAGS, scaled
 
 def usable_models(lag_models: DataFrame) -> DataFrame:
     """Models with a finite intercept and exactly one finite weight per lag."""
-    return lag_models.where(
-        is_finite("intercept") & (F.array_size("lag_weights") == LAGS) & F.forall("lag_weights", lambda w: is_finite(w))
-    )
+    complete = (F.array_size("lag_weights") == LAGS) & F.forall("lag_weights", is_finite)
+    return lag_models.where(is_finite("intercept") & complete)
+
+
+def recursive_forecast(series: DataFrame, lag_models: DataFrame) -> DataFrame:
+    """Roll each model over its square's test period, feeding it its own predictions."""
+    path = f"aggregate(sequence(0, int(n_test) - 1), tail, (history, place) -> array_append(history, {_next_value()}))"
+    rolled = _with_models(series, lag_models).withColumn("path", F.expr(path))
+    return _by_step(rolled, F.expr(f"path[place + {LAGS}]")).drop("actual")
+
+
+def one_step_forecast(series: DataFrame, lag_models: DataFrame) -> DataFrame:
+    """Predict each test point from the actual points before it."""
+    known = _with_models(series, lag_models).withColumn("history", F.concat("tail", scaled("test")))
+    return _by_step(known, F.expr(_next_value()))
 
 
 def _with_models(series: DataFrame, lag_models: DataFrame) -> DataFrame:
     """Add each square's model and ``tail``, its last scaled training values, padded with leading zeros."""
     last = F.slice("train", -F.least(F.size("train"), F.lit(LAGS)), LAGS)
     tail = F.slice(F.concat(F.array_repeat(F.lit(0.0), LAGS), scaled(last)), -LAGS, LAGS)
-    return series.where("n_train > 0 AND n_test > 0").join(usable_models(lag_models), "square_id").withColumn("tail", tail)
+    modelled = series.where("n_train > 0 AND n_test > 0").join(usable_models(lag_models), "square_id")
+    return modelled.withColumn("tail", tail)
 
 
-def _next_value(history: str, place: str) -> str:
-    """SQL for the model's value at test position ``place``, where ``history`` begins with the tail."""
-    terms = " + ".join(f"lag_weights[{lag}] * {history}[{place} + {LAGS - 1 - lag}]" for lag in range(LAGS))
+def _next_value() -> str:
+    """SQL for the model's value at test position ``place``, from a ``history`` that begins with the tail."""
+    terms = " + ".join(f"lag_weights[{lag}] * history[place + {LAGS - 1 - lag}]" for lag in range(LAGS))
     return f"intercept + ({terms})"
 
 
-def recursive_forecast(series: DataFrame, lag_models: DataFrame) -> DataFrame:
-    """Roll each model over its square's test period, feeding it its own predictions."""
-    path = f"""
-        aggregate(sequence(0, int(n_test) - 1), tail,
-                  (history, place) -> array_append(history, {_next_value("history", "place")}),
-                  history -> slice(history, {LAGS + 1}, int(n_test)))"""
-    steps = _with_models(series, lag_models).selectExpr("*", f"posexplode({path}) AS (place, value)")
-    return steps.select(
-        "square_id",
-        F.get("test_hours", F.col("place")).alias("hour_ts"),
-        (F.col("place") + 1).alias("step"),
-        minmax_inverse(F.col("value"), F.col("lo"), F.col("hi")).alias("prediction"),
-    )
-
-
-def one_step_forecast(series: DataFrame, lag_models: DataFrame) -> DataFrame:
-    """Predict each test point from the actual points before it."""
-    known = _with_models(series, lag_models).withColumn("history", F.concat("tail", scaled("test")))
-    return known.selectExpr("*", "posexplode(test) AS (place, actual)").select(
+def _by_step(squares: DataFrame, scaled_prediction: Column) -> DataFrame:
+    return squares.selectExpr("*", "posexplode(test_hours) AS (place, hour_ts)").select(
         "square_id",
-        F.get("test_hours", F.col("place")).alias("hour_ts"),
-        (F.col("place") + 1).alias("step"),
-        "actual",
-        minmax_inverse(F.expr(_next_value("history", "place")), F.col("lo"), F.col("hi")).alias("prediction"),
+        "hour_ts",
+        F.expr("place + 1").alias("step"),
+        F.expr("test[place]").alias("actual"),
+        minmax_inverse(scaled_prediction, F.col("lo"), F.col("hi")).alias("prediction"),
     )

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.operators.resample import points_in_order
-from gridpulse.session import task_count
+from gridpulse.operators.resample import square_arrays
 
 # The standard normal quantile behind a two-sided 95% band.
 Z_95 = 1.959964
@@ -32,22 +31,13 @@ def _autocorrelations(hourly: DataFrame, max_lag: int) -> DataFrame:
 
     The lagged products are generated from the square's array and summed in the same stage; they are never shuffled.
     """
-    series = (
-        hourly.repartition(task_count(hourly.sparkSession), "square_id")
-        .groupBy("square_id")
-        .agg(
-            points_in_order()["mean_traffic"].alias("y"),
-            F.count("*").cast("int").alias("n"),
-            F.avg("mean_traffic").alias("mean"),
-            (F.min("mean_traffic") < F.max("mean_traffic")).alias("varies"),
-        )
-        .where("varies")
-    )
+    series = square_arrays(hourly, mean=F.avg("mean_traffic")).where("array_min(values) < array_max(values)")
     covariances = (
-        series.withColumn("lag_no", F.expr(f"explode(sequence(0, least({max_lag}, n - 1)))"))
+        series.selectExpr("square_id", "size(values) AS n", "transform(values, value -> value - mean) AS z")
+        .withColumn("lag_no", F.expr(f"explode(sequence(0, least({max_lag}, n - 1)))"))
         .withColumn("t", F.expr("explode(sequence(lag_no, n - 1))"))
         .groupBy("square_id", "n", "lag_no")
-        .agg(F.expr("sum((y[t] - mean) * (y[t - lag_no] - mean))").alias("covariance"))
+        .agg(F.expr("sum(z[t] * z[t - lag_no])").alias("covariance"))
     )
     by_lag = Window.partitionBy("square_id").orderBy("lag_no")
     return covariances.withColumn("acf", F.try_divide("covariance", F.first("covariance").over(by_lag)))

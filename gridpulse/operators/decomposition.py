@@ -1,11 +1,9 @@
-"""Classical additive decomposition into trend, season and residual, with window functions only."""
+"""Classical additive decomposition into trend, season and residual, in Spark's array functions."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.operators.resample import in_time_order, interval_means
+from gridpulse.operators.resample import interval_means, square_arrays
 
 FLAT_VARIANCE = 1e-12
 
@@ -16,76 +14,94 @@ def ten_minute_series(readings: DataFrame) -> DataFrame:
     return slots.select("square_id", "slot_ts", F.col("mean_traffic").alias("observed"))
 
 
-def _with_trend(series: DataFrame, time_column: str, period: int) -> DataFrame:
-    """Add ``phase`` (position mod period) and ``trend``, the centred mean of ``observed`` over one period.
-
-    Spark re-adds a sliding frame for every row. Summing short runs first and then adding whole runs brings a
-    144-point window down to 24 additions, without the cancellation that differences of running sums suffer.
-    An even period has no middle point, so the two windows nearest to the centre are averaged.
-    """
-    run = max(size for size in range(1, math.isqrt(period) + 1) if period % size == 0)
-    half = period // 2
-    order = in_time_order(time_column)
-    over = f"OVER (PARTITION BY square_id ORDER BY {time_column})"
-    complete = F.lead("observed", run - 1).over(order).isNotNull()
-    runs = series.withColumns(
-        {
-            "phase": (F.row_number().over(order) - 1) % period,
-            "run_sum": F.when(complete, F.sum("observed").over(order.rowsBetween(0, run - 1))),
-        }
-    )
-    period_sum = " + ".join(f"lead(run_sum, {offset}) {over}" for offset in range(-half, period - half, run))
-    means = runs.withColumn("period_mean", F.expr(period_sum) / period)
-    centred = F.col("period_mean") if period % 2 else (F.col("period_mean") + F.lead("period_mean").over(order)) / 2
-    return means.withColumn("trend", centred).drop("run_sum", "period_mean")
-
-
-def seasonal_decompose(series: DataFrame, time_column: str = "slot_ts", period: int = 144) -> DataFrame:
+def seasonal_decompose(points: DataFrame, time_column: str = "slot_ts", period: int = 144) -> DataFrame:
     """Split each square's ``observed`` values into ``trend``, ``seasonal`` and ``residual``.
 
     ``status`` is ``too_short`` under two periods and ``missing_values`` if a value is null; the parts are then null.
     """
-    square = Window.partitionBy("square_id")
-    same_phase = Window.partitionBy("square_id", "phase")
-    n_points = F.count("*").over(square)
-    status = (
-        F.when(n_points < 2 * period, "too_short")
-        .when(F.count("observed").over(square) < n_points, "missing_values")
-        .otherwise("ok")
-    )
-    observed, trend = F.col("observed"), F.col("trend")
-    detrended = _with_trend(series, time_column, period).withColumn("status", status)
-    phased = detrended.withColumn("trend", F.when(F.col("status") == "ok", trend)).withColumns(
-        {"phase_mean": F.avg(observed - trend).over(same_phase), "phase_points": F.count("*").over(same_phase)}
+    status = f"""
+        CASE WHEN size(values) < {2 * period} THEN 'too_short'
+             WHEN exists(values, value -> value IS NULL) THEN 'missing_values'
+             ELSE 'ok' END"""
+    series = square_arrays(points, time_column, "observed").withColumn("status", F.expr(status))
+    parts = _with_trend_and_season(series, period).selectExpr(
+        "square_id",
+        "status",
+        f"aggregate(season, 0D, (total, term) -> total + term) / {period} AS level",
+        f"times AS {time_column}",
+        "values AS observed",
+        "if(status = 'ok', trend, array()) AS trend",
+        f"if(status = 'ok', {_season_of_each_point(period)}, array()) AS term",
     )
-    # Dividing by the points of a phase makes every phase count once in the average.
-    level = F.sum(F.col("phase_mean") / F.col("phase_points")).over(square) / period
-    return phased.withColumn("seasonal", F.col("phase_mean") - level).select(
+    zipped = F.arrays_zip(time_column, "observed", "trend", "term")
+    return parts.select("square_id", "status", "level", F.inline(zipped)).selectExpr(
         "square_id",
         time_column,
         "observed",
         "trend",
-        "seasonal",
-        (observed - trend - F.col("seasonal")).alias("residual"),
+        "term - level AS seasonal",
+        "observed - trend - (term - level) AS residual",
         "status",
     )
 
 
 def seasonal_strength(hourly: DataFrame, period: int = 24) -> DataFrame:
     """Per square with two periods of data: the season's amplitude and its share of the detrended variance."""
-    series = hourly.withColumnRenamed("mean_traffic", "observed")
-    swing = F.col("observed") - F.col("trend")
-    phased = _with_trend(series, "hour_ts", period).withColumn(
-        "season", F.avg(swing).over(Window.partitionBy("square_id", "phase"))
-    )
-    variance = F.var_pop(swing)
-    explained = F.greatest(1 - F.try_divide(F.var_pop(swing - F.col("season")), variance), F.lit(0.0))
+    series = square_arrays(hourly).where(F.size("values") >= 2 * period)
+    parts = _with_trend_and_season(series, period).withColumn("term", F.expr(_season_of_each_point(period)))
+    variance = F.var_pop("swing")
+    explained = F.greatest(1 - F.try_divide(F.var_pop(F.col("swing") - F.col("term")), variance), F.lit(0.0))
     return (
-        phased.groupBy("square_id")
+        parts.select("square_id", F.inline(F.arrays_zip("swing", "term")))
+        .groupBy("square_id")
         .agg(
             F.count("*").alias("n_hours"),
-            (F.max("season") - F.min("season")).alias("amplitude"),
+            (F.max("term") - F.min("term")).alias("amplitude"),
             F.when(variance >= FLAT_VARIANCE, explained).alias("strength"),
         )
-        .where(F.col("n_hours") >= 2 * period)
     )
+
+
+def _with_trend_and_season(series: DataFrame, period: int) -> DataFrame:
+    """Add the arrays ``trend`` (centred mean of one period), ``swing`` (value less trend) and ``season``.
+
+    ``season`` is the mean swing at each position of the period. An even period has no middle point, so the two
+    windows nearest to the centre are averaged; for an odd one, both are the same window.
+    """
+    centred = f"zip_with(sums, slice(sums, {2 - period % 2}, size(sums)), (a, b) -> (a + b) / {2 * period})"
+    trend = f"slice(concat(array_repeat(double(NULL), {period // 2}), {centred}), 1, size(values))"
+    # Every position has a swing in each full period between the two ends, and the first few in one period more.
+    n_swings = f"(size(swing) - {period // 2 * 2})"
+    season = f"""
+        aggregate(
+          sequence(1, size(swing), {period}),
+          array_repeat(0D, {period}),
+          (totals, start) -> zip_with(totals, slice(swing, start, {period}), (a, b) -> a + coalesce(b, 0D)),
+          totals -> transform(totals, (total, place) -> try_divide(
+            total, {n_swings} div {period} + int(pmod(place - {period // 2}, {period}) < {n_swings} % {period}))))"""
+    return (
+        series.withColumn("sums", _moving_sums(period))
+        .withColumn("trend", F.expr(trend))
+        .withColumn("swing", F.expr("zip_with(values, trend, (value, level) -> value - level)"))
+        .withColumn("season", F.expr(season))
+    )
+
+
+def _season_of_each_point(period: int) -> str:
+    return f"slice(flatten(array_repeat(season, int(size(values) div {period}) + 1)), 1, size(values))"
+
+
+def _moving_sums(width: int) -> Column:
+    """The sum of ``width`` of the row's ``values`` from each position on; null where they run out.
+
+    The window grows by doubling, following the binary digits of ``width``. That takes 8 additions per point for 144,
+    and none of the cancellation that differences of a running sum suffer after one huge value.
+    """
+    steps, covered = [], 1
+    for digit in f"{width:b}"[1:]:
+        for doubles in (True, False) if digit == "1" else (True,):
+            steps.append(f"named_struct('covered', {covered}, 'doubles', {doubles})")
+            covered += covered if doubles else 1
+    return F.expr(f"""
+        aggregate(array({", ".join(steps)}), values, (sums, step) ->
+          zip_with(sums, slice(if(step.doubles, sums, values), step.covered + 1, size(values)), (a, b) -> a + b))""")

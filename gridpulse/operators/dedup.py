@@ -1,6 +1,6 @@
 """Choosing one row among the repeats of a reading."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 READING_KEY = ["square_id", "ts"]
 
 
-def first_per_reading(rows: DataFrame, precedence: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+def first_per_reading(
+    rows: DataFrame, precedence: Sequence[Column | str], keep: Sequence[str] | None = None, **aggregates: Column
+) -> DataFrame:
     """One row per square and time (null times are equal): the first by ``precedence``. Repeats are never summed.
 
-    This is an aggregation, not a window, so however many copies a reading has, each task passes on only one.
-    Further ``aggregates`` see all the copies.
+    ``keep`` names the survivor's columns to return, by default all; further ``aggregates`` see every copy. This is an
+    aggregation, not a window, so however many copies a reading has, each task passes on only one.
     """
-    carried = [name for name in rows.columns if name not in READING_KEY]
-    first = F.min_by(F.struct(*carried), F.struct(*precedence)).alias("first")
-    chosen = rows.groupBy(*READING_KEY).agg(first, *aggregates)
-    return chosen.select(*READING_KEY, "first.*", *chosen.columns[len(READING_KEY) + 1 :])
+    keep = [name for name in rows.columns if name not in READING_KEY] if keep is None else keep
+    first = F.min_by(F.struct(*keep), F.struct(*precedence)).alias("first")
+    chosen = rows.groupBy(*READING_KEY).agg(first, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return chosen.select(*READING_KEY, "first.*", *aggregates)
+
+
+def keep_first(precedence: Sequence[Column | str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge rule under which stored and new rows compete alike, so that neither order nor repetition matters."""
+    return lambda stored, new: first_per_reading(stored.unionByName(new), precedence)

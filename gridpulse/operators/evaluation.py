@@ -16,8 +16,8 @@ from gridpulse.functions.statistics import error_metrics, fence_columns, fence_s
 from gridpulse.functions.values import finite
 from gridpulse.operators.joins import salted_join
 from gridpulse.operators.ranking import exact_quantiles
-from gridpulse.operators.resample import hourly_means, points_in_order
-from gridpulse.operators.splits import OPEN_ENDED, Split
+from gridpulse.operators.resample import hourly_means
+from gridpulse.operators.splits import OPEN_ENDED, Split, split_series
 from gridpulse.session import materialize
 
 MULTI_STEP, ONE_STEP = "multi_step", "one_step"
@@ -37,13 +37,8 @@ def hourly_since(readings: DataFrame, split: Split = OPEN_ENDED) -> DataFrame:
 
 def actuals(hourly: DataFrame, split: Split = OPEN_ENDED) -> DataFrame:
     """Per square, its test points as arrays, and the fences of all the points given."""
-    points = points_in_order(split.is_test())
-    squares = hourly.groupBy("square_id").agg(
-        points["mean_traffic"].alias("test"),
-        points["hour_ts"].alias("test_hours"),
-        quartiles("mean_traffic").alias("quartiles"),
-    )
-    return squares.withColumns(fence_columns("quartiles")).drop("quartiles")
+    series = split_series(hourly, split, quartiles=quartiles("mean_traffic")).withColumns(fence_columns("quartiles"))
+    return series.select("square_id", "test", "test_hours", "lower_fence", "upper_fence")
 
 
 def pair_runs(runs: DataFrame, square_actuals: DataFrame) -> DataFrame:
@@ -124,11 +119,19 @@ def error_at(paired: DataFrame, hour: Column, keep: Sequence[str]) -> DataFrame:
     return (
         paired.withColumn("step", F.array_position("test_hours", hour).cast("int"))
         .where("step > 0")
-        .select(*keep, "step", F.get("test", place).alias("actual"), finite(F.get("predictions", place)).alias("prediction"))
+        .withColumns({"actual": F.get("test", place), "prediction": finite(F.get("predictions", place))})
+        .select(*keep, "step", "actual", "prediction")
         .withColumns({"abs_error": miss, "pct_error": F.when(actual > 0, 100 * miss / actual)})
     )
 
 
+def error_at_peak_anomaly(paired: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``error_at`` each square's own ``peak_ts``: the earliest hour of its largest anomaly in the test period."""
+    peak = F.array_max(F.filter("test", lambda value: fence_side(value).isNotNull()))
+    peak_ts = F.get("test_hours", F.array_position("test", peak).cast("int") - 1)
+    return error_at(paired.withColumn("peak_ts", peak_ts), F.col("peak_ts"), [*keep, "peak_ts"])
+
+
 def error_on_anomalies(paired: DataFrame) -> DataFrame:
     """Each model's error and bias in anomalous hours and in ordinary ones."""
     overshoot = F.col("prediction") - F.col("actual")
@@ -155,12 +158,12 @@ def error_by_horizon(paired: DataFrame, steps_per_day: int = 24) -> DataFrame:
 
 
 def daily_error_sums(paired: DataFrame) -> DataFrame:
-    """``n_pairs`` and the sums of ``absolute`` and ``squared`` errors per square, model and date of the hour forecast."""
-    error = F.col("actual") - F.col("prediction")
+    """``n_pairs`` and the sums of ``absolute`` and ``squared`` errors per square, model and date forecast."""
+    miss = F.abs(F.col("actual") - F.col("prediction"))
     return (
         _scored_steps(paired)
         .groupBy("square_id", "model_name", "protocol", F.col("hour_ts").cast("date").alias("reading_date"))
-        .agg(F.count("*").alias("n_pairs"), F.sum(F.abs(error)).alias("absolute"), F.sum(error * error).alias("squared"))
+        .agg(F.count("*").alias("n_pairs"), F.sum(miss).alias("absolute"), F.sum(miss * miss).alias("squared"))
     )
 
 

@@ -45,7 +45,7 @@ def minmax_scale(hourly: DataFrame, split: Split = OPEN_ENDED) -> DataFrame:
 
 
 def _windows(series: DataFrame, values: Column, target_hours: Column, width: int) -> DataFrame:
-    """One row per target hour. Window ``i`` is ``width`` of the scaled ``values`` from ``i`` on; the next is the target."""
+    """One row per target hour: ``width`` consecutive scaled ``values``, and the next one as the target."""
     return (
         series.select("square_id", "n_train", scaled(values).alias("history"), target_hours.alias("target_hours"))
         .select("square_id", "n_train", "history", F.posexplode("target_hours").alias("place", "hour_ts"))

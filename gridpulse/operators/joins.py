@@ -1,4 +1,4 @@
-"""Many-to-one joins on ``square_id`` that hold up when one square owns a large share of the rows."""
+"""Joins that check a size before they broadcast, and hold up when one square owns a large share of the rows."""
 
 import math
 
@@ -19,6 +19,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def not_yet_in(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The materialized ``rows``, unique on ``key``, whose key a much larger table does not have.
+
+    A plain anti-join would shuffle and sort the large table. Here it only streams past a hash table of the new keys,
+    and if those are counted to be few, it is not shuffled at all.
+    """
+    strategy = "broadcast" if rows.count() <= BROADCAST_ROWS else "shuffle_hash"
+    found = stored.select(*key).join(rows.select(*key).hint(strategy), key, "left_semi").distinct()
+    return rows.join(found.hint(strategy), key, "left_anti")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, sizes: DataFrame, *, spread_by: str, rows_per_lane: int, how: str = "inner"
 ) -> DataFrame:

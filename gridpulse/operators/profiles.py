@@ -1,5 +1,7 @@
 """The shape of the day: for the whole city, and for groups of similar squares."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,18 +9,21 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.times import is_weekend
 from gridpulse.functions.values import finite, is_finite
-from gridpulse.session import materialize, run_together, task_count
+from gridpulse.session import materialize, run_together
 
 HOURS_PER_DAY = 24
 
+# An iteration of k-means over fewer profiles than this takes less time than launching its task.
+PROFILES_PER_TASK = 50_000
+
 
 def city_profile(readings: DataFrame) -> DataFrame:
     """Mean raw reading per hour of the day: overall, Monday to Friday, and at weekends."""
-    traffic = finite("traffic")
-    weekend = is_weekend("ts")
+    traffic, weekend = F.col("traffic"), F.col("weekend")
     on_weekdays, at_weekends = F.when(~weekend, traffic), F.when(weekend, traffic)
     return (
         readings.where(F.col("ts").isNotNull())
+        .withColumns({"traffic": finite("traffic"), "weekend": is_weekend("ts")})
         .groupBy(F.hour("ts").alias("hour_of_day"))
         .agg(
             F.avg(traffic).alias("mean_traffic"),
@@ -47,20 +52,16 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(
-    profiles: DataFrame, k: int = 4, restarts: int = 8, seed: int = 42
-) -> tuple[DataFrame, DataFrame]:
+def cluster_profiles(profiles: DataFrame, k: int = 4, restarts: int = 8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Group daily profiles by k-means; return the squares with their cluster, and the clusters themselves.
 
-    A cluster is named after its lowest square. Rows are laid out by square first, because seeding samples by
-    position and would otherwise depend on how the input happened to be split.
+    A cluster is named after its lowest square. Seeding samples rows by position, so they are first laid out in a way
+    that depends on the data alone, not on the input's order or the size of the cluster.
     """
-    spark = profiles.sparkSession
-    points = materialize(
-        profiles.repartition(task_count(spark), "square_id")
-        .sortWithinPartitions("square_id")
-        .withColumn("features", array_to_vector(F.col("profile")))
-    )
+    profiles = materialize(profiles)
+    n_tasks = 1 + profiles.count() // PROFILES_PER_TASK
+    laid_out = profiles.repartition(n_tasks, "square_id").sortWithinPartitions("square_id")
+    points = materialize(laid_out.withColumn("features", array_to_vector(F.col("profile"))))
     # MLlib needs at least two clusters, and at least as many different points as clusters.
     k = points.select("profile").distinct().limit(k).count()
     if k < 2:
@@ -86,11 +87,11 @@ def cluster_profiles(
 def _best_k_means(points: DataFrame, k: int, seeds: range) -> KMeansModel:
     """Run k-means to convergence from each seed; prefer no empty cluster, then the least squared distance."""
 
-    def from_seed(seed: int):
-        def fit():
-            model = KMeans(k=k, seed=seed, initSteps=k, maxIter=300, tol=1e-9).fit(points)
-            return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.9e}"), seed, model
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, initSteps=k, maxIter=300, tol=1e-6).fit(points)
 
-        return fit
+    def merit(model: KMeansModel) -> tuple[int, float]:
+        # Costs are summed in no fixed order, so their last digits must not decide.
+        return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.9e}")
 
-    return min(run_together(points.sparkSession, *map(from_seed, seeds)))[-1]
+    return min(run_together(points.sparkSession, *[partial(fit, seed) for seed in seeds]), key=merit)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.times import EPOCH, calendar_date, clock_time, interval_start
 from gridpulse.functions.values import finite, is_finite
+from gridpulse.session import task_count
 
 
 def in_time_order(time_column: str = "hour_ts") -> WindowSpec:
@@ -64,10 +65,21 @@ def hourly_buckets(readings: DataFrame) -> DataFrame:
     )
 
 
-def points_in_order(condition: Column | None = None) -> Column:
-    """Aggregate a square's hourly points, or those meeting ``condition``, into an array sorted by time."""
-    point = F.struct("hour_ts", "mean_traffic")
-    return F.sort_array(F.collect_list(point if condition is None else F.when(condition, point)))
+def square_arrays(
+    points: DataFrame, time_column: str = "hour_ts", value_column: str = "mean_traffic", **aggregates: Column
+) -> DataFrame:
+    """One row per square, with its resampled ``times`` and ``values`` in time order and any further ``aggregates``.
+
+    Work that looks many points back is several times faster on these arrays than in a sliding window frame, which
+    Spark adds up anew for every row.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(time_column, value_column))).alias("points")
+    return (
+        points.repartition(task_count(points.sparkSession), "square_id")
+        .groupBy("square_id")
+        .agg(in_order, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        .selectExpr("square_id", f"points.{time_column} AS times", f"points.{value_column} AS values", *aggregates)
+    )
 
 
 def daily_sums(readings: DataFrame) -> DataFrame:

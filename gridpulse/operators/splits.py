@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.functions.times import clock_time
-from gridpulse.operators.resample import hourly_buckets, points_in_order
-from gridpulse.session import task_count
+from gridpulse.operators.resample import hourly_buckets, square_arrays
 
 
 @dataclass(frozen=True)
@@ -48,34 +47,30 @@ RECURRENT = ModelFamily("recurrent", 146, OPEN_ENDED)
 FAMILIES = (ARIMA, HOLT_WINTERS, MLP, BOOSTED_TREES, RECURRENT)
 
 
-def split_series(hourly: DataFrame, split: Split = OPEN_ENDED) -> DataFrame:
-    """One row per square, the input of feature builders and forecasters.
+def split_series(hourly: DataFrame, split: Split = OPEN_ENDED, **aggregates: Column) -> DataFrame:
+    """One row per square, with any further ``aggregates``: the input of feature builders and forecasters.
 
     ``train`` and ``test`` hold the values in time order and ``train_hours`` and ``test_hours`` their hours.
     ``n_train`` and ``n_test`` count them; ``lo`` and ``hi`` are the range of the training values alone.
     """
-    is_train, is_test = split.is_train(), split.is_test()
-    train_value = F.when(is_train, F.col("mean_traffic"))
-    train, test = points_in_order(is_train), points_in_order(is_test)
-    return (
-        hourly.repartition(task_count(hourly.sparkSession), "square_id")
-        .groupBy("square_id")
-        .agg(
-            train["mean_traffic"].alias("train"),
-            train["hour_ts"].alias("train_hours"),
-            test["mean_traffic"].alias("test"),
-            test["hour_ts"].alias("test_hours"),
-            F.count_if(is_train).alias("n_train"),
-            F.count_if(is_test).alias("n_test"),
-            F.min(train_value).alias("lo"),
-            F.max(train_value).alias("hi"),
-        )
+    # With count_if, the optimizer would lift the array sort out of the aggregate and repeat it in every later filter.
+    sizes = {"n_train": F.count(F.when(split.is_train(), 1)), "n_test": F.count(F.when(split.is_test(), 1))}
+    parts = square_arrays(hourly, **sizes, **aggregates).selectExpr(
+        "square_id",
+        "slice(values, 1, int(n_train)) AS train",
+        "slice(times, 1, int(n_train)) AS train_hours",
+        "slice(values, int(n_train) + 1, int(n_test)) AS test",
+        "slice(times, int(n_train) + 1, int(n_test)) AS test_hours",
+        *sizes,
+        *aggregates,
     )
+    return parts.withColumns({"lo": F.array_min("train"), "hi": F.array_max("train")})
 
 
-def training_status(min_train: int) -> Column:
+def training_status(min_train: Column | int) -> Column:
     """``too_short``, ``constant`` or ``ok``, from a row's ``n_train``, ``lo`` and ``hi``."""
-    return F.expr(f"CASE WHEN n_train < {min_train} THEN 'too_short' WHEN lo = hi THEN 'constant' ELSE 'ok' END")
+    too_short, constant = F.col("n_train") < min_train, F.col("lo") == F.col("hi")
+    return F.when(too_short, "too_short").when(constant, "constant").otherwise("ok")
 
 
 def split_summary(hourly: DataFrame, split: Split = ONE_WEEK) -> DataFrame:
@@ -100,32 +95,27 @@ def split_summary(hourly: DataFrame, split: Split = ONE_WEEK) -> DataFrame:
 def fit_status(readings: DataFrame, families: Sequence[ModelFamily] = FAMILIES) -> DataFrame:
     """For every square and model family, before any fitting: can it be forecast, and if not, why."""
     value = F.col("mean_traffic")
-    splits = list(dict.fromkeys(family.split for family in families))
-    sizes = []
-    for split in splits:
-        train_value = F.when(split.is_train(), value)
-        sizes.append(
-            F.struct(
-                F.count(train_value).alias("n_train"),
-                F.count(F.when(split.is_test(), value)).alias("n_test"),
-                (F.min(train_value) == F.max(train_value)).alias("constant"),
-            )
-        )
-    squares = hourly_buckets(readings).groupBy("square_id").agg(F.count(value).alias("n"), F.array(*sizes).alias("sizes"))
-    needs = [
-        F.struct(
+
+    def verdict(family: ModelFamily) -> Column:
+        train_value = F.when(family.split.is_train(), value)
+        return F.struct(
             F.lit(family.name).alias("model_family"),
             F.lit(family.min_train).alias("min_train"),
-            F.col("sizes")[splits.index(family.split)].alias("size"),
+            F.count(train_value).alias("n_train"),
+            F.count(F.when(family.split.is_test(), value)).alias("n_test"),
+            F.min(train_value).alias("lo"),
+            F.max(train_value).alias("hi"),
         )
-        for family in families
-    ]
-    status = """
-        CASE WHEN n = 0 THEN 'no_values'
-             WHEN size.n_test = 0 THEN 'no_test'
-             WHEN size.n_train < min_train THEN 'too_short'
-             WHEN size.constant THEN 'constant'
-             ELSE 'ok' END AS status"""
-    return squares.select("square_id", "n", F.inline(F.array(*needs))).selectExpr(
-        "square_id", "model_family", "size.n_train", "size.n_test", status
+
+    status = (
+        F.when(F.col("n_points") == 0, "no_values")
+        .when(F.col("n_test") == 0, "no_test")
+        .otherwise(training_status(F.col("min_train")))
+    )
+    return (
+        hourly_buckets(readings)
+        .groupBy("square_id")
+        .agg(F.count(value).alias("n_points"), F.array(*map(verdict, families)).alias("verdicts"))
+        .select("square_id", "n_points", F.inline("verdicts"))
+        .select("square_id", "model_family", "n_train", "n_test", status.alias("status"))
     )

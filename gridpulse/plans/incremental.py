@@ -7,8 +7,10 @@ after a stop without changing the result. ``deliveries`` are rows as normalised
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpulse.functions.times import clock_time
 from gridpulse.operators import feeds
-from gridpulse.operators.dedup import READING_KEY, first_per_reading
+from gridpulse.operators.dedup import READING_KEY, first_per_reading, keep_first
+from gridpulse.operators.joins import not_yet_in
 from gridpulse.operators.resample import hourly_sums
 from gridpulse.session import materialize, run_together
 from gridpulse.sources.fact_table import clean_facts
@@ -21,8 +23,9 @@ BATCH_KEY = ["feed", "batch_date"]
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
-    schema = "feed string, row_id bigint, batch_date date, square_id bigint, raw_time string, traffic float, reason string"
-    return VersionedTable(spark, f"{folder}/quarantine", schema)
+    """Where a job in ``folder`` sets aside the delivered rows that lack a square or a valid time."""
+    delivered = "feed string, row_id bigint, batch_date date, square_id bigint, raw_time string, traffic float"
+    return VersionedTable(spark, f"{folder}/quarantine", f"{delivered}, reason string")
 
 
 class GrowingFacts:
@@ -37,12 +40,12 @@ class GrowingFacts:
 
     def apply(self, deliveries: DataFrame) -> None:
         """Insert the first delivered row of every new square and time. No stored file is rewritten."""
-
-        def insert() -> None:
-            first = first_per_reading(feeds.usable(deliveries).drop("batch_date"), feeds.feed_precedence())
-            self.facts.insert_missing(materialize(first.withColumnRenamed("feed", "origin")), READING_KEY)
-
-        run_together(self.facts.spark, insert, lambda: self.quarantine.insert_missing(feeds.quarantined(deliveries), ROW_KEY))
+        first = first_per_reading(feeds.usable(deliveries), feeds.feed_precedence(), keep=["traffic", "feed"])
+        run_together(
+            self.facts.spark,
+            lambda: self.facts.insert_missing(first.withColumnRenamed("feed", "origin"), READING_KEY),
+            lambda: self.quarantine.insert_missing(feeds.quarantined(deliveries), ROW_KEY),
+        )
 
     def read(self) -> DataFrame:
         return self.facts.read()
@@ -56,10 +59,11 @@ class CorrectedFacts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.facts = VersionedTable(spark, f"{folder}/facts", f"{FACT_COLUMNS}, outcome string, last_row_id bigint", "ts")
+        schema = f"{FACT_COLUMNS}, outcome string, last_row_id bigint"
+        self.facts = VersionedTable(spark, f"{folder}/facts", schema, "ts")
 
     def start_from(self, readings: DataFrame) -> None:
-        self.facts.replace(clean_facts(readings).selectExpr("*", "'untouched' AS outcome", "bigint(NULL) AS last_row_id"))
+        self.facts.replace(clean_facts(readings).selectExpr("*", "'untouched' AS outcome", "NULL AS last_row_id"))
 
     def apply(self, deliveries: DataFrame) -> None:
         """Upsert the delivered rows that have a value. A missing value never erases a stored one."""
@@ -103,13 +107,9 @@ class ResumableLoad:
             return 0
         # One row per feed and calendar day is broadcast.
         pending = deliveries.join(F.broadcast(unfinished), BATCH_KEY, "left_semi")
-
-        def keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return first_per_reading(stored.unionByName(new), ["batch_date", *feeds.feed_precedence()])
-
         run_together(
             self.facts.spark,
-            lambda: self.facts.merge(feeds.usable(pending), keep_first),
+            lambda: self.facts.merge(feeds.usable(pending), keep_first(["batch_date", *feeds.feed_precedence()])),
             lambda: self.quarantine.insert_missing(feeds.quarantined(pending), ROW_KEY),
         )
         self.ledger.append(unfinished)
@@ -128,21 +128,24 @@ class HourlyTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         sums = "base_total double, n_base bigint, added_total double, n_added bigint"
-        self.hours = VersionedTable(spark, f"{folder}/hours", f"square_id bigint, hour_ts timestamp_ntz, {sums}", "hour_ts")
+        schema = f"square_id bigint, hour_ts timestamp_ntz, {sums}"
+        self.hours = VersionedTable(spark, f"{folder}/hours", schema, "hour_ts")
         self.late = VersionedTable(spark, f"{folder}/late_readings", f"{FACT_COLUMNS}, row_id bigint", "ts")
 
     def start_from(self, readings: DataFrame) -> None:
-        self.hours.replace(
-            hourly_sums(readings).selectExpr(
-                "square_id", "hour_ts", "total AS base_total", "n_values AS n_base", "0D AS added_total", "0L AS n_added"
-            )
-        )
+        base = hourly_sums(readings).withColumnsRenamed({"total": "base_total", "n_values": "n_base"})
+        self.hours.replace(base.withColumns({"added_total": F.lit(0.0), "n_added": F.lit(0)}))
 
     def apply(self, deliveries: DataFrame, readings: DataFrame) -> None:
         """Add the first delivered row of each square and time that ``readings`` lacks, if it has a value."""
-        first = first_per_reading(feeds.usable(deliveries).drop(*BATCH_KEY), ["row_id"])
-        unseen = materialize(first.join(readings, READING_KEY, "left_anti"))
-        days = self.late.merge(unseen, lambda stored, new: first_per_reading(stored.unionByName(new), ["row_id"]))
+        first = materialize(first_per_reading(feeds.usable(deliveries), ["row_id"], keep=["traffic", "row_id"]))
+        earliest, latest = first.agg(F.min("ts"), F.max("ts")).first()
+        if earliest is None:
+            return
+        same_period = readings.where(F.col("ts").between(clock_time(earliest), clock_time(latest)))
+        days = self.late.days_of(first)
+        unseen = not_yet_in(first, same_period, READING_KEY)
+        self.late.replace(first_per_reading(self.late.read(days).unionByName(unseen), ["row_id"]), days)
         refreshed = (
             self.hours.read(days)
             .join(hourly_sums(self.late.read(days)), ["square_id", "hour_ts"], "full")

@@ -12,9 +12,10 @@ from gridpulse.operators.extracts import head_per_series
 from gridpulse.operators.quality import quality_report
 from gridpulse.operators.sampling import exact_sample
 from gridpulse.operators.totals import busiest_square, rank_squares, required_squares, square_totals
-from gridpulse.session import materialize, run_together, stage
+from gridpulse.session import materialize, run_together, staged
 from gridpulse.sources.csv_export import write_csv
 from gridpulse.sources.fact_table import read_facts, write_facts, write_parquet
+from gridpulse.sources.files import stored_bytes
 from gridpulse.sources.landing import LAYOUTS, Landing, Layout, read_landing_folder
 
 log = logging.getLogger(__name__)
@@ -48,20 +49,25 @@ def ingest(landing: Landing, output: str, watched: DataFrame, layouts: Sequence[
     ``totals``, ``sample``, ``watched_squares`` and ``busiest_preview``.
     """
     spark = landing.files.sparkSession
-    parsed = stage(daily_files.parse_lines(landing, layouts), "parsed-lines")
-    verdicts = materialize(daily_files.file_verdicts(landing.files, parsed, layouts))
-    _report_rejections(verdicts)
+    with staged(daily_files.parse_lines(landing, layouts), "parsed-lines") as parsed:
+        verdicts = materialize(daily_files.file_verdicts(landing.files, parsed, layouts))
+        _report_rejections(verdicts)
+        accepted = daily_files.accepted_readings(parsed, verdicts)
+        readings = first_per_reading(accepted, ["file_name", "line_id"], keep=["traffic"])
+        run_together(
+            spark,
+            lambda: write_facts(readings, facts_path(output)),
+            lambda: write_csv(verdicts.where("verdict != 'accepted'").drop("file_id"), f"{output}/rejected_files"),
+            lambda: write_parquet(daily_files.bad_lines(parsed), f"{output}/quarantine"),
+        )
 
-    readings = daily_files.accepted_readings(parsed, verdicts).drop("landed_at")
-    n_bytes = write_facts(first_per_reading(readings, ["file_name", "line_id"]), facts_path(output))
     facts = read_facts(spark, facts_path(output))
     totals = materialize(square_totals(facts))
+    quality = quality_report(totals).withColumn("stored_bytes", F.lit(stored_bytes(spark, facts_path(output))))
     busiest = facts.where(F.col("square_id") == busiest_square(totals))
     run_together(
         spark,
-        lambda: write_csv(verdicts.where("verdict != 'accepted'").drop("file_id"), f"{output}/rejected_files"),
-        lambda: write_parquet(daily_files.bad_lines(parsed), f"{output}/quarantine"),
-        lambda: write_csv(quality_report(totals).withColumn("stored_bytes", F.lit(n_bytes)), f"{output}/quality_report"),
+        lambda: write_csv(quality, f"{output}/quality_report"),
         lambda: write_csv(rank_squares(totals.select("square_id", "total")), f"{output}/totals"),
         lambda: write_parquet(exact_sample(facts), f"{output}/sample"),
         lambda: write_csv(required_squares(totals, watched), f"{output}/watched_squares"),
@@ -70,6 +76,22 @@ def ingest(landing: Landing, output: str, watched: DataFrame, layouts: Sequence[
     return facts
 
 
+def storage_footprint(landing: Landing, output: str, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """One row comparing the daily files with the fact table that ingest made of them.
+
+    ``size_reduction`` is the share of bytes saved, by compression and by the rows and columns that were left out.
+    """
+    spark, path = landing.files.sparkSession, facts_path(output)
+    n_stored = F.lit(stored_bytes(spark, path)).cast("bigint")
+    return (
+        daily_files.file_manifest(landing, layouts)
+        .where("layout != 'ignored'")
+        .agg(F.count("*").alias("n_files"), F.sum("n_lines").alias("n_lines"), F.sum("n_bytes").alias("raw_bytes"))
+        .withColumn("n_rows", read_facts(spark, path).agg(F.count("*")).scalar())
+        .withColumns({"stored_bytes": n_stored, "size_reduction": 1 - n_stored / F.col("raw_bytes")})
+    )
+
+
 def _report_rejections(verdicts: DataFrame) -> None:
     """Log every rejected file, and stop if that is all of them. There is one verdict per listed file."""
     any_accepted = False

@@ -60,7 +60,8 @@ extent AS (
            (hi - lo) / 50 AS width, count(*) AS n
     FROM measured),
 numbered AS (SELECT *, unnest(range(1, 51))::INT AS bin_no FROM extent WHERE n > 0),
-bins AS (SELECT *, lo + (bin_no - 1) * width AS bin_lo, if(bin_no = 50, hi, lo + bin_no * width) AS bin_hi FROM numbered)
+bins AS (
+    SELECT *, lo + (bin_no - 1) * width AS bin_lo, if(bin_no = 50, hi, lo + bin_no * width) AS bin_hi FROM numbered)
 SELECT bin_no, bin_lo, bin_hi, count(x) AS n_squares, count(x) / any_value(n * width) AS density
 FROM bins LEFT JOIN measured ON x >= bin_lo AND (x < bin_hi OR bin_no = 50)
 GROUP BY ALL"""

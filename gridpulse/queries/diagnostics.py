@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators import anomalies, correlation, decomposition, stationarity
 from gridpulse.operators.resample import hourly_means
-from gridpulse.operators.totals import busiest_square
+from gridpulse.operators.totals import busiest_square, square_totals
 from gridpulse.queries import inputs
 from gridpulse.queries.inputs import FLAGGED_CTE, HOURLY_CTE, TOTALS_CTE
 
@@ -63,7 +63,8 @@ def seasonal_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 SEASONAL_STRENGTH_SQL = f"""
 WITH {HOURLY_CTE},
 {_trend_cte("(SELECT square_id, hour_ts, mean_traffic AS observed FROM hourly)", "hour_ts", 24)},
-swings AS (SELECT *, observed - centred AS d, avg(observed - centred) OVER (PARTITION BY square_id, phase) AS s FROM trended)
+swings AS (
+    SELECT *, observed - centred AS d, avg(observed - centred) OVER (PARTITION BY square_id, phase) AS s FROM trended)
 SELECT square_id, n AS n_hours, max(s) - min(s) AS amplitude,
        CASE WHEN var_pop(d) >= 1e-12 THEN 1 - var_pop(d - s) / var_pop(d) END AS strength
 FROM swings WHERE n >= 48 GROUP BY ALL"""
@@ -87,7 +88,8 @@ products AS (
     FROM lagged a JOIN centred b ON b.square_id = a.square_id AND b.t = a.t - lag_no GROUP BY ALL),
 ratios AS (SELECT *, product / first(product) OVER (PARTITION BY square_id ORDER BY lag_no) AS acf FROM products)
 SELECT square_id, lag_no, acf,
-       if(lag_no = 0, 0, 1.959964 * sqrt((1 + 2 * coalesce(sum(acf * acf) FILTER (lag_no > 0) OVER earlier, 0)) / n)) AS band
+       if(lag_no = 0, 0,
+          1.959964 * sqrt((1 + 2 * coalesce(sum(acf * acf) FILTER (lag_no > 0) OVER earlier, 0)) / n)) AS band
 FROM ratios
 WINDOW earlier AS (PARTITION BY square_id ORDER BY lag_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
@@ -122,7 +124,8 @@ FROM flagged GROUP BY ALL"""
 
 def busiest_square_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hours were anomalous in the busiest square?"""
-    busiest = inputs.readings(spark, data_dir).where(F.col("square_id") == busiest_square(inputs.totals(spark, data_dir)))
+    readings = inputs.readings(spark, data_dir)
+    busiest = readings.where(F.col("square_id") == busiest_square(square_totals(readings)))
     return anomalies.flag_anomalies(hourly_means(busiest)).select(
         "square_id", "hour_ts", "mean_traffic", "lower_fence", "upper_fence", "is_anomaly"
     )

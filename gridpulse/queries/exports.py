@@ -22,7 +22,8 @@ def write_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_FACT_TABLE_SQL = f"""
 WITH {FACTS_CTE}
 SELECT ts::DATE AS reading_date, count(*) AS n_rows, count(DISTINCT square_id) AS n_squares,
-       count(*) - count(traffic) AS n_missing, coalesce(sum(traffic), 0) AS total, min(ts) AS first_ts, max(ts) AS last_ts
+       count(*) - count(traffic) AS n_missing, coalesce(sum(traffic), 0) AS total,
+       min(ts) AS first_ts, max(ts) AS last_ts
 FROM facts GROUP BY ALL"""
 
 

@@ -38,7 +38,8 @@ sized AS (
     SELECT square_id, model_family, min_train, count(hour_ts) AS n,
            count(*) FILTER (hour_ts < TIMESTAMP '2013-12-16') AS n_train,
            count(DISTINCT mean_traffic) FILTER (hour_ts < TIMESTAMP '2013-12-16') AS n_different,
-           count(*) FILTER (hour_ts >= TIMESTAMP '2013-12-16' AND (NOT one_week OR hour_ts <= TIMESTAMP '2013-12-22')) AS n_test
+           count(*) FILTER (hour_ts >= TIMESTAMP '2013-12-16'
+                            AND (NOT one_week OR hour_ts <= TIMESTAMP '2013-12-22')) AS n_test
     FROM needs LEFT JOIN hourly USING (square_id) GROUP BY ALL)
 SELECT square_id, model_family, n_train, n_test,
        CASE WHEN n = 0 THEN 'no_values' WHEN n_test = 0 THEN 'no_test' WHEN n_train < min_train THEN 'too_short'
@@ -73,7 +74,8 @@ windows AS (
 LAG_FEATURES_SQL = f"""
 WITH {_windows_cte(24)}
 SELECT square_id, hour_ts,
-       list_reverse(history) || [hour(hour_ts), isodow(hour_ts) - 1, day(hour_ts), month(hour_ts)]::DOUBLE[] AS features,
+       list_reverse(history)
+       || [hour(hour_ts), isodow(hour_ts) - 1, day(hour_ts), month(hour_ts)]::DOUBLE[] AS features,
        scaled AS target
 FROM windows WHERE is_train"""
 

@@ -10,6 +10,7 @@ from gridpulse.plans import studies
 from gridpulse.queries import inputs
 from gridpulse.queries.inputs import HOURLY_CTE, POINTS_CTE
 from gridpulse.session import materialize, work_folder
+from gridpulse.sources.csv_export import write_csv
 from gridpulse.sources.fact_table import write_parquet
 from gridpulse.sources.tables import read_table
 
@@ -87,7 +88,8 @@ training AS MATERIALIZED (
     SELECT square_id, list(mean_traffic ORDER BY hour_ts) AS y, list_avg(y[:24]) AS first_day
     FROM points WHERE is_train AND n_train >= 48 GROUP BY square_id),
 smoothed(square_id, seen, level, trend, season) AS (
-    SELECT square_id, 0, first_day, (list_avg(y[25:48]) - first_day) / 24, list_transform(y[:24], lambda v: v - first_day)
+    SELECT square_id, 0, first_day, (list_avg(y[25:48]) - first_day) / 24,
+           list_transform(y[:24], lambda v: v - first_day)
     FROM training
     UNION ALL
     SELECT square_id, seen + 1, new_level, 0.01 * (new_level - level) + 0.99 * trend,
@@ -123,6 +125,13 @@ def search_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(trials, work_folder(spark, "arima-trials")).drop("train_seconds")
 
 
+def forecast_tuned_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole test period from each square's own ARIMA order, chosen by a unit-root test and AIC."""
+    series = materialize(inputs.series(spark, data_dir).where("n_test > 0"))
+    orders = write_parquet(arima.choose_orders(series), work_folder(spark, "arima-orders"))
+    return forecast_rows(arima.forecast_tuned_arima(series, orders), "p", "d", "q", "train_rmse")
+
+
 def forecast_mlp_shallow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole test period from a one-layer network per square."""
     return forecast_rows(mlp.forecast_mlp(inputs.series(spark, data_dir), mlp.SHALLOW), "one_step")
@@ -139,6 +148,13 @@ def search_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(trials, work_folder(spark, "mlp-trials")).drop("train_seconds", "infer_seconds", "failure")
 
 
+def experiment_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both parameter searches for every square in one CSV log, read back."""
+    series = materialize(inputs.training_series(spark, data_dir))
+    trials = studies.experiment_log(arima.search_arima(series), mlp.search_mlp(series))
+    return write_csv(trials, work_folder(spark, "experiment-log")).drop("train_seconds")
+
+
 def forecast_tuned_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step predictions from each square's best network. All trials and the winners are written."""
     folder = work_folder(spark, "tuned-mlp")

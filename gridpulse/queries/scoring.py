@@ -17,13 +17,20 @@ def _paired(spark: SparkSession, data_dir: str, latest_only: bool = False) -> Da
     return evaluation.pair_runs(evaluation.latest_runs(runs) if latest_only else runs, actuals)
 
 
+def _paired_with_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fences describe a whole series, so this also reads the training period."""
+    actuals = evaluation.actuals(inputs.hourly(spark, data_dir))
+    return evaluation.pair_runs(read_table(spark, data_dir, "forecast_runs"), actuals)
+
+
 STEPS_CTE = f"""
 {HOURLY_CTE},
 actuals AS (
     SELECT square_id, hour_ts, mean_traffic AS actual,
            (row_number() OVER (PARTITION BY square_id ORDER BY hour_ts))::INT AS step
     FROM hourly WHERE hour_ts >= TIMESTAMP '2013-12-16'),
-runs AS (SELECT *, run_id = max(run_id) OVER (PARTITION BY square_id, protocol, model_name) AS is_latest FROM forecast_runs),
+runs AS (
+    SELECT *, run_id = max(run_id) OVER (PARTITION BY square_id, protocol, model_name) AS is_latest FROM forecast_runs),
 steps AS (
     SELECT * EXCLUDE (predictions), len(predictions) AS n_predicted,
            CASE WHEN isfinite(predictions[step]) THEN predictions[step] END AS prediction, actual - prediction AS e
@@ -73,7 +80,8 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MODEL_LEADERBOARD_SQL = f"""
 WITH {STEPS_CTE},
-judged AS (SELECT *, min(mae) OVER (PARTITION BY square_id, protocol) AS best FROM scores WHERE is_latest AND n_pairs > 0)
+judged AS (
+    SELECT *, min(mae) OVER (PARTITION BY square_id, protocol) AS best FROM scores WHERE is_latest AND n_pairs > 0)
 SELECT protocol, model_name, count(*) AS n_squares, count(*) FILTER (mae - best <= 1e-6) AS n_wins,
        avg(mae) AS mean_mae, median(mae) AS median_mae, coalesce(sum(train_seconds), 0) AS train_seconds
 FROM judged GROUP BY ALL"""
@@ -92,10 +100,22 @@ SELECT run_id, square_id, model_name, step, actual, prediction, abs(e) AS abs_er
 FROM steps WHERE hour_ts = TIMESTAMP '2013-12-16 15:00:00'"""
 
 
+def error_at_peak_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off every run was at its own square's largest anomaly of the test period."""
+    return evaluation.error_at_peak_anomaly(_paired_with_fences(spark, data_dir), ["run_id", "square_id", "model_name"])
+
+
+ERROR_AT_PEAK_ANOMALY_SQL = f"""
+WITH {STEPS_CTE}, {FLAGGED_CTE}
+SELECT run_id, square_id, model_name, hour_ts AS peak_ts, step, actual, prediction, abs(e) AS abs_error,
+       CASE WHEN actual > 0 THEN 100 * abs(e) / actual END AS pct_error
+FROM steps JOIN flagged USING (square_id, hour_ts) WHERE side IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY actual DESC, hour_ts) = 1"""
+
+
 def error_on_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much worse each model does in anomalous hours."""
-    actuals = evaluation.actuals(inputs.hourly(spark, data_dir))
-    return evaluation.error_on_anomalies(evaluation.pair_runs(read_table(spark, data_dir, "forecast_runs"), actuals))
+    return evaluation.error_on_anomalies(_paired_with_fences(spark, data_dir))
 
 
 ERROR_ON_ANOMALIES_SQL = f"""

@@ -3,13 +3,15 @@
 import atexit
 import shutil
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gridpulse.sources.files import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -19,6 +21,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,7 +53,7 @@ def work_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no other run uses."""
-    return f"{work_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return OwnFolder(spark, work_root(spark), label).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -61,11 +64,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet: better for a large table whose readers each need only a few columns."""
-    path = work_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+@contextmanager
+def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but as Parquet and only for the ``with`` block.
+
+    That suits a large table whose readers each need just a few of its columns.
+    """
+    spark = frame.sparkSession
+    folder = OwnFolder(spark, work_root(spark), label)
+    try:
+        frame.write.parquet(folder.path)
+        yield spark.read.schema(frame.schema).parquet(folder.path)
+    finally:
+        folder.remove()
 
 
 def task_count(spark: SparkSession) -> int:

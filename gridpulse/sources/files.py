@@ -78,6 +78,18 @@ def publish_line(spark: SparkSession, path: str, line: str) -> None:
         raise FileExistsError(path)
 
 
+class OwnFolder:
+    """A uniquely named folder that this run makes for itself, and so the only kind that it ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.spark, self.name = spark, f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def remove(self) -> None:
+        system, location = _locate(self.spark, self.path)
+        system.delete(location, True)
+
+
 def escape_glob(path: str) -> str:
     """Make Spark's readers take a path literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -7,51 +7,66 @@ one-line commit record lists it::
     <table>/data/<change>/reading_date=2013-11-05/part-....parquet
     <table>/commits/0000000007.json
 
-A table takes one writer at a time. Nothing is ever deleted; ``stale_folders`` says what may be purged.
+A table takes one writer at a time. A writer removes the folders that it wrote itself once they have been out of use
+for some commits; ``stale_folders`` lists those left by earlier runs.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridpulse.functions.times import calendar_date
+from gridpulse.operators.joins import not_yet_in
+from gridpulse.session import materialize
 from gridpulse.sources.fact_table import DAY_COLUMN, write_by_day
-from gridpulse.sources.files import list_names, publish_line, read_first_line
+from gridpulse.sources.files import OwnFolder, exists, list_names, publish_line, read_first_line
 
 # Spark's folder name for rows without a date.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 WHOLE_TABLE = "all"
 
+# A reader may lag this many commits behind the writer before its files disappear.
+READABLE_COMMITS = 20
+
+
+class Commit(NamedTuple):
+    """``folders`` lists, per day, the folders under ``data`` that hold it. ``batch_id`` is a stream's last batch."""
+
+    version: int
+    batch_id: int
+    folders: dict[str, list[str]]
+
+    def changes(self) -> set[str]:
+        return {folder.partition("/")[0] for of_day in self.folders.values() for folder in of_day}
+
 
-@dataclass(frozen=True)
 class VersionedTable:
     """A table that is changed day by day, by the date of ``time_column``, or as a whole if there is none."""
 
-    spark: SparkSession
-    path: str
-    schema: str
-    time_column: str | None = None
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str | None = None):
+        self.spark, self.path, self.schema, self.time_column = spark, path, StructType.fromDDL(schema), time_column
+        self._seen = Commit(version=0, batch_id=-1, folders={})
+        self._last_used_in: dict[OwnFolder, int] = {}
 
     def exists(self) -> bool:
-        return bool(self._commit_names())
+        return self._latest().version > 0
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of the latest commit, of all days or only the given ones."""
         folders = [
             f"{self.path}/data/{folder}"
-            for day, day_folders in self._latest()["folders"].items()
+            for day, of_day in self._latest().folders.items()
             if days is None or day in days
-            for folder in day_folders
+            for folder in of_day
         ]
         if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(self.schema)]
-        return self.spark.range(1).select(*columns).limit(0)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(1).select(*nulls).limit(0)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that ``rows`` belong to. The calendar bounds their number."""
@@ -60,31 +75,33 @@ class VersionedTable:
         days = rows.select(calendar_date(self.time_column).alias("day")).distinct()
         return [row.day or NO_DAY for row in days.select(F.col("day").cast("string")).collect()]
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows without rewriting any that are stored."""
-        self.replace(rows, [], batch_id)
-
-    def insert_missing(self, rows: DataFrame, key: list[str]) -> None:
-        """Append the rows whose key is not stored yet, reading only their days. Repeating it changes nothing."""
-        self.append(rows.join(self.read(self.days_of(rows)), key, "left_anti"))
-
     def replace(self, rows: DataFrame, days: Collection[str] | None = None, batch_id: int | None = None) -> None:
         """Swap the given days, or the whole table, for ``rows``.
 
         A stream passes its ``batch_id``; a batch that is already committed is then ignored when it is replayed.
         """
         latest = self._latest()
-        if batch_id is not None and batch_id <= latest["batch_id"]:
+        if batch_id is not None and batch_id <= latest.batch_id:
             return
-        folders = {day: kept for day, kept in latest["folders"].items() if days is not None and day not in days}
-        for day, folder in self._write(rows).items():
+        change = OwnFolder(self.spark, f"{self.path}/data", "change")
+        folders = {day: kept for day, kept in latest.folders.items() if days is not None and day not in days}
+        for day, folder in self._write(rows.to(self.schema), change).items():
             folders[day] = [*folders.get(day, []), folder]
-        commit = {
-            "version": latest["version"] + 1,
-            "batch_id": latest["batch_id"] if batch_id is None else batch_id,
-            "folders": folders,
-        }
-        publish_line(self.spark, f"{self.path}/commits/{commit['version']:010d}.json", json.dumps(commit))
+        commit = Commit(latest.version + 1, latest.batch_id if batch_id is None else batch_id, folders)
+        publish_line(self.spark, self._commit_path(commit.version), json.dumps(commit._asdict()))
+        self._seen, self._last_used_in[change] = commit, commit.version
+        self._remove_own_unused(commit)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows without rewriting any that are stored."""
+        self.replace(rows, [], batch_id)
+
+    def insert_missing(self, rows: DataFrame, key: list[str]) -> None:
+        """Append the rows whose key is not stored yet, reading only their days. Repeating it changes nothing."""
+        if self.exists():
+            rows = materialize(rows)
+            rows = not_yet_in(rows, self.read(self.days_of(rows)), key)
+        self.append(rows)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
@@ -97,28 +114,34 @@ class VersionedTable:
 
     def stale_folders(self) -> list[str]:
         """Folders of superseded or abandoned changes, which can be purged once no job is using the table."""
-        live = {folder.partition("/")[0] for folders in self._latest()["folders"].values() for folder in folders}
-        changes = list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{change}" for change in changes if change not in live]
+        live = self._latest().changes()
+        return [f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data") if name not in live]
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in list_names(self.spark, f"{self.path}/commits") if name.endswith(".json")]
+    def _latest(self) -> Commit:
+        """Versions have no gaps, so the commits are only listed if there is one after the last that was seen."""
+        if exists(self.spark, self._commit_path(self._seen.version + 1)):
+            newest = max(name for name in list_names(self.spark, f"{self.path}/commits") if name.endswith(".json"))
+            self._seen = Commit(**json.loads(read_first_line(self.spark, f"{self.path}/commits/{newest}")))
+        return self._seen
 
-    def _latest(self) -> dict:
-        names = self._commit_names()
-        if not names:
-            return {"version": 0, "batch_id": -1, "folders": {}}
-        return json.loads(read_first_line(self.spark, f"{self.path}/commits/{names[-1]}"))
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, change: OwnFolder) -> dict[str, str]:
         """Write rows to a new folder and return where each of their days went."""
-        change = uuid.uuid4().hex
-        target = f"{self.path}/data/{change}"
-        rows = rows.to(StructType.fromDDL(self.schema))
         if self.time_column is None:
-            rows.write.parquet(target, compression="snappy")
-            return {WHOLE_TABLE: change}
-        write_by_day(rows, target, self.time_column, "errorifexists")
+            rows.write.parquet(change.path, compression="snappy")
+            return {WHOLE_TABLE: change.name}
+        write_by_day(rows, change.path, self.time_column, "errorifexists")
         prefix = f"{DAY_COLUMN}="
-        names = [name for name in list_names(self.spark, target) if name.startswith(prefix)]
-        return {name.removeprefix(prefix): f"{change}/{name}" for name in names}
+        names = [name for name in list_names(self.spark, change.path) if name.startswith(prefix)]
+        return {name.removeprefix(prefix): f"{change.name}/{name}" for name in names}
+
+    def _remove_own_unused(self, commit: Commit) -> None:
+        live = commit.changes()
+        for change, version in list(self._last_used_in.items()):
+            if change.name in live:
+                self._last_used_in[change] = commit.version
+            elif commit.version - version > READABLE_COMMITS:
+                change.remove()
+                del self._last_used_in[change]

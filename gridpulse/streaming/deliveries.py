@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import daily_files, feeds
-from gridpulse.operators.dedup import first_per_reading
+from gridpulse.operators.dedup import keep_first
 from gridpulse.plans.incremental import quarantine_table
-from gridpulse.session import materialize, run_together, stage
+from gridpulse.session import materialize, run_together, staged
 from gridpulse.sources.files import Entry
 from gridpulse.sources.landing import LAYOUTS, Layout, read_landing_folder
 from gridpulse.sources.tables import SCHEMAS
@@ -24,13 +24,10 @@ class FeedDeduplication(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         deliveries = feeds.epoch_deliveries(batch)
-
-        def keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return first_per_reading(stored.unionByName(new), ["row_id"])
-
+        readings = feeds.usable(deliveries).drop("feed", "batch_date")
         run_together(
             self.spark,
-            lambda: self.facts.merge(feeds.usable(deliveries).drop("feed", "batch_date"), keep_first, batch_id),
+            lambda: self.facts.merge(readings, keep_first(["row_id"]), batch_id),
             lambda: self.quarantine.append(feeds.quarantined(deliveries), batch_id),
         )
 
@@ -50,12 +47,13 @@ class LandingIngest(StreamJob):
         self.inbox, self.layouts = inbox, layouts
         origin = "file_name string, landed_at timestamp_ntz, line_id bigint"
         self.facts = self.table("facts", f"{SCHEMAS['readings']}, {origin}", "ts")
-        self.rejected = self.table("rejected_files", "file_name string, verdict string, n_bad bigint, first_bad_line bigint")
+        verdict = "file_name string, verdict string, n_bad bigint, first_bad_line bigint"
+        self.rejected = self.table("rejected_files", verdict)
 
     def arrivals(self, files_per_batch: int = 100) -> DataFrame:
         """The stream to start this job on."""
         listing = "path string, modificationTime timestamp, length bigint, content binary"
-        return file_source(self.spark, files_per_batch).format("binaryFile").schema(listing).load(self.inbox).select("path")
+        return file_source(self.spark, files_per_batch).load(self.inbox, "binaryFile", listing).select("path")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A batch has at most files_per_batch rows.
@@ -67,17 +65,14 @@ class LandingIngest(StreamJob):
             return arrived and any(layout.claims(entry.name) for layout in self.layouts)
 
         landing = read_landing_folder(self.spark, self.inbox, wanted)
-        parsed = stage(daily_files.parse_lines(landing, self.layouts), "parsed-lines")
-        verdicts = materialize(daily_files.file_verdicts(landing.files, parsed, self.layouts))
-
-        def keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return first_per_reading(stored.unionByName(new), ["landed_at", "line_id", "file_name"])
-
-        run_together(
-            self.spark,
-            lambda: self.facts.merge(daily_files.accepted_readings(parsed, verdicts), keep_first, batch_id),
-            lambda: self.rejected.insert_missing(verdicts.where("verdict != 'accepted'"), ["file_name"]),
-        )
+        with staged(daily_files.parse_lines(landing, self.layouts), "parsed-lines") as parsed:
+            verdicts = materialize(daily_files.file_verdicts(landing.files, parsed, self.layouts))
+            readings = daily_files.accepted_readings(parsed, verdicts)
+            run_together(
+                self.spark,
+                lambda: self.facts.merge(readings, keep_first(["landed_at", "line_id", "file_name"]), batch_id),
+                lambda: self.rejected.insert_missing(verdicts.where("verdict != 'accepted'"), ["file_name"]),
+            )
 
     def read(self) -> DataFrame:
         return self.facts.read().drop("landed_at", "line_id")

@@ -23,13 +23,10 @@ class AnomalyAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, split: Split = OPEN_ENDED):
         super().__init__(spark, folder)
         self.split = split
-        self.fences = self.table("fences", "square_id bigint, lower_fence double, upper_fence double")
+        point, fences = "hour_ts timestamp_ntz, mean_traffic double", "lower_fence double, upper_fence double"
+        self.fences = self.table("fences", f"square_id bigint, {fences}")
         self.hours = self.table("hours", HOURLY_SUMS, "hour_ts")
-        self.alerts = self.table(
-            "alerts",
-            "square_id bigint, hour_ts timestamp_ntz, mean_traffic double, lower_fence double, upper_fence double, side string",
-            "hour_ts",
-        )
+        self.alerts = self.table("alerts", f"square_id bigint, {point}, {fences}, side string", "hour_ts")
         if not self.fences.exists():
             self.fences.replace(iqr_fences(hourly_means(history.where(split.is_train("ts")))))
 

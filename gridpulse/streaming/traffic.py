@@ -37,9 +37,8 @@ class SquareTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = self.table(
-            "totals", "square_id bigint, whole double, fraction double, n_rows bigint, n_missing bigint, last_ts timestamp_ntz"
-        )
+        sums = "whole double, fraction double, n_rows bigint, n_missing bigint"
+        self.totals = self.table("totals", f"square_id bigint, {sums}, last_ts timestamp_ntz")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         traffic = finite("traffic")
@@ -52,8 +51,8 @@ class SquareTotals(StreamJob):
             F.max("ts").alias("last_ts"),
         )
         sums = [F.sum(name).alias(name) for name in ("whole", "fraction", "n_rows", "n_missing")]
-        merged = self.totals.read().unionByName(arrived).groupBy("square_id").agg(*sums, F.max("last_ts").alias("last_ts"))
-        self.totals.replace(merged, batch_id=batch_id)
+        both = self.totals.read().unionByName(arrived)
+        self.totals.replace(both.groupBy("square_id").agg(*sums, F.max("last_ts").alias("last_ts")), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         totals = self.totals.read().selectExpr(

@@ -24,6 +24,10 @@ def train_and_test(series: pd.Series, test_end=None) -> tuple[np.ndarray, pd.Ser
     return series[series.index < SPLIT].to_numpy(), series[SPLIT:test_end]
 
 
+def status(train: np.ndarray, min_train: int) -> str:
+    return "too_short" if len(train) < min_train else "ok" if np.ptp(train) else "constant"
+
+
 def partial_autocorrelations(values: np.ndarray) -> list[float]:
     n, z = len(values), values - values.mean()
     r = np.array([z[k:] @ z[: n - k] for k in range(min(73, n))]) / (z @ z)
@@ -36,7 +40,8 @@ def dickey_fuller(y: np.ndarray) -> tuple | None:
 
     def regression(lags, first):
         times = np.arange(first + 1, len(y))
-        design = np.column_stack([np.ones(len(times)), y[times - 1], *[y[times - j] - y[times - j - 1] for j in range(1, lags + 1)]])
+        changes = [y[times - j] - y[times - j - 1] for j in range(1, lags + 1)]
+        design = np.column_stack([np.ones(len(times)), y[times - 1], *changes])
         target = y[times] - y[times - 1]
         if np.linalg.matrix_rank(np.column_stack([design, target])) <= design.shape[1]:
             return None

@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB results or with expected rows, whatever their order."""
 
 import csv
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -60,6 +62,14 @@ def in_order(tuples) -> list[tuple]:
     return sorted(tuples, key=sort_key)
 
 
+def executed_plan(frame) -> str:
+    """Run the frame and return its final plan, with the row counts that were seen."""
+    frame.toArrow()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def csv_lines(folder) -> list[dict]:
     """The lines of a CSV export in file order, read without Spark."""
     parts = sorted(Path(folder).glob("*.csv"))

@@ -32,7 +32,8 @@ ARROW_TYPES = {
 def arrow_table(schema: str, rows) -> pa.Table:
     fields = [field.split() for field in SCHEMAS.get(schema, schema).split(", ")]
     rows = list(rows)
-    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    columns = {name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)}
+    return pa.table(columns)
 
 
 def write_tables(folder: Path, tables: dict) -> str:
@@ -69,7 +70,8 @@ def small_city() -> dict[str, list]:
     """One daily file with a square that can be forecast, one that is too short and one without values."""
     cycle = daily_cycle(96, seed=0)
     readings = [*around_split(4159, cycle[:72], cycle[72:]), *around_split(1, [1, 2], [3]), (2, SPLIT, "")]
-    return {"activity-2013-12-16.csv": [EPOCH_HEADER, *[f"{square},{millis(ts)},{value}" for square, ts, value in readings]]}
+    lines = [f"{square},{millis(ts)},{value}" for square, ts, value in readings]
+    return {"activity-2013-12-16.csv": [EPOCH_HEADER, *lines]}
 
 
 def awkward_readings() -> list[tuple]:
@@ -143,7 +145,7 @@ def awkward_files() -> dict[str, list]:
             *[f"2013-11-03 00:00:00,{square},0,1" for square in ("", "1.0", "1e3", "sq-1", "9" * 20)],
             *[f"{ts},1,0,1" for ts in ("2013-11-31 00:00:00", "2013-11-03 24:00:00", "2013-11-03", "2013-11-3 0:0:0")],
             *[f"{ts},1,0,1" for ts in ("0000-01-01 00:00:00", "2013-11-03T00:00:00", "2013-11-03 00:00:60")],
-            *[f"2013-11-03 00:00:00,1,0,{number}" for number in ("NaN", "inf", "Infinity", "1e999", "1.5f", "0x1p3", ".")],
+            *[f"2013-11-03 00:00:00,1,0,{x}" for x in ("NaN", "inf", "Infinity", "1e999", "1.5f", "0x1p3", ".")],
         ],
         "activity-2013-11-04.csv": [TEXT_HEADER, "2013-11-04 00:00:00,1,0,1", "2013-11-04 00:00:00,1,39,1,"],
         "activity-2013-11-05.csv": ["datetime,cellid,countrycode,internet", "2013-11-05 00:00:00,1,0,1"],
@@ -171,7 +173,8 @@ def awkward_files() -> dict[str, list]:
 def awkward_feeds() -> tuple[list, list]:
     day, moment = date(2013, 12, 1), datetime(2013, 11, 30, 23)
     later, ms = day + timedelta(days=9), millis(moment)
-    bad_times = [None, "", "unknown", "2013-11-31 00:00:00", "2013-11-05 25:00:00", "12/11/2013", f" {moment}", f"{moment}\n"]
+    impossible = ["2013-11-31 00:00:00", "2013-11-05 25:00:00"]
+    bad_times = [None, "", "unknown", *impossible, "12/11/2013", f" {moment}", f"{moment}\n"]
     text = [
         (later, str(moment), 1, 0, None),
         (day, str(moment), 1, 0, 2.5),
@@ -238,7 +241,10 @@ def awkward_tables() -> dict[str, list]:
         "landing_lines": [(2 * i + 5, *line) for i, line in enumerate(lines)][::-1],
         "text_feed": text_feed,
         "epoch_feed": epoch_feed,
-        "watch_squares": [(4159, "b"), (4159, "Città, \"Alta\" "), (4159, None), (199, None), (18, "x"), (777, "y"), (777, "y")],
+        "watch_squares": [
+            *[(4159, name) for name in ("b", 'Città, "Alta" ', None)],
+            *[(199, None), (18, "x"), (777, "y"), (777, "y")],
+        ],
         "forecast_runs": awkward_runs(),
         "lag_models": [
             *[(square, 0.02, weights) for square in (199, 4159, 1, 5, 6, 7, -5, 777)],

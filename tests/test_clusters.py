@@ -13,6 +13,10 @@ def peak_at(hour, volume=1.0):
     return volume * (1 + 8 * (np.arange(24) == hour))
 
 
+def one_square_each(days):
+    return [row for square, day in enumerate(days) for row in spaced(square, SPLIT, day)]
+
+
 def test_every_square_is_nearest_to_its_own_cluster(spark, data_dir):
     found = city.cluster_daily_profiles(spark, data_dir).toPandas().set_index("square_id").sort_index()
     readings = finite_readings(data_dir)
@@ -32,7 +36,7 @@ def test_every_square_is_nearest_to_its_own_cluster(spark, data_dir):
 def test_shapes_are_found_whatever_the_volume_or_partitioning(table):
     rng = np.random.default_rng(0)
     days = [peak_at(5 * (square % 4), 1 + square) * rng.uniform(0.9, 1.1, 24) for square in range(40)]
-    readings = table("readings", [row for square, day in enumerate(days) for row in spaced(square, SPLIT, day)])
+    readings = table("readings", one_square_each(days))
     for layout in (readings, readings.repartition(5)):
         members, clusters = cluster_profiles(daily_profiles(layout))
         assert rows(members, "square_id", "cluster_id") == [(square, square % 4) for square in range(40)]
@@ -41,6 +45,6 @@ def test_shapes_are_found_whatever_the_volume_or_partitioning(table):
 
 @pytest.mark.parametrize("peaks", [[], [3], [3, 3, 3], [3, 7, 3, 7, 7], [1] * 300 + [2, 3, 4]])
 def test_few_distinct_profiles_each_get_a_cluster(table, peaks):
-    readings = table("readings", [row for square, hour in enumerate(peaks) for row in spaced(square, SPLIT, peak_at(hour))])
+    readings = table("readings", one_square_each(map(peak_at, peaks)))
     members, _ = cluster_profiles(daily_profiles(readings))
-    assert rows(members, "square_id", "cluster_id") == [(square, peaks.index(hour)) for square, hour in enumerate(peaks)]
+    assert rows(members, "square_id", "cluster_id") == list(enumerate(map(peaks.index, peaks)))

@@ -20,7 +20,8 @@ def test_pacf_solves_the_yule_walker_equations(spark, data_dir):
 
 def test_adf_equals_one_regression_per_lag(spark, data_dir):
     found = {row[0]: row[1:] for row in rows(diagnostics.adf_test(spark, data_dir))}
-    testable = {square: s for square, s in brute_force.hourly_series(data_dir).items() if len(s) >= 48 and s.nunique() > 1}
+    hourly = brute_force.hourly_series(data_dir)
+    testable = {square: series for square, series in hourly.items() if len(series) >= 48 and series.nunique() > 1}
     assert found.keys() == testable.keys()
     for square, series in testable.items():
         expected = brute_force.dickey_fuller(series.to_numpy())
@@ -40,6 +41,7 @@ def test_adf_tells_noise_from_random_walks(table):
     rng = np.random.default_rng(0)
     noise = [row for square in range(20) for row in spaced(square, SPLIT, rng.normal(size=300))]
     walks = [row for square in range(100, 160) for row in spaced(square, SPLIT, rng.normal(size=300).cumsum())]
-    stationary = [square for (square,) in rows(adf_test(table(HOURLY, noise + walks)).where("p_value < 0.05"), "square_id")]
+    rejected = adf_test(table(HOURLY, noise + walks)).where("p_value < 0.05")
+    stationary = [square for (square,) in rows(rejected, "square_id")]
     assert stationary[:20] == list(range(20))
     assert len(stationary[20:]) <= 9

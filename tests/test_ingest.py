@@ -7,10 +7,10 @@ import pytest
 
 from gridpulse.operators import daily_files
 from gridpulse.plans.ingest import NoUsableFiles, ingest_folder, read_deliveries
-from gridpulse.queries.landing import FILE_MANIFEST_SQL, INGEST_DAILY_FILES_SQL, SCHEMA_CENSUS_SQL
+from gridpulse.queries.landing import FILE_MANIFEST_SQL, INGEST_DAILY_FILES_SQL, SCHEMA_CENSUS_SQL, storage_footprint
 from gridpulse.sources.files import Entry, list_entries
 from gridpulse.sources.landing import TEXT_TIME, read_landing_folder
-from tests.compare import assert_matches_sql, csv_lines, rows
+from tests.compare import assert_matches_sql, csv_lines, rows, run_sql
 from tests.made_up import EPOCH_HEADER, TEXT_HEADER, awkward_files, write_landing_folder
 
 
@@ -32,7 +32,11 @@ def test_ingest_writes_its_reports(spark, table, tmp_path, caplog):
             "2013-11-01 00:10:00,1,0,",
             "2013-11-01 00:10:00,1,0,7.0",
         ],
-        "activity-2013-12-01.csv": [EPOCH_HEADER, "7,1385852400000,", *[f"4159,{1385852400000 + i},1" for i in range(197)]],
+        "activity-2013-12-01.csv": [
+            EPOCH_HEADER,
+            "7,1385852400000,",
+            *[f"4159,{1385852400000 + i},1" for i in range(197)],
+        ],
         # Made-up damage: one bad number rejects this whole file.
         "activity-2013-12-02.csv": [EPOCH_HEADER, "9,0,1", "", "9,1,ERR"],
         "activity-2013-12-03.csv": [None],
@@ -47,7 +51,8 @@ def test_ingest_writes_its_reports(spark, table, tmp_path, caplog):
         ("02.csv", "bad_lines"),
         ("03.csv", "no_header"),
     ]
-    assert rows(spark.read.parquet(f"{output}/quarantine"), "line_id", "problem", "line_text") == [(4, "bad_traffic", "9,1,ERR")]
+    quarantine = spark.read.parquet(f"{output}/quarantine")
+    assert rows(quarantine, "line_id", "problem", "line_text") == [(4, "bad_traffic", "9,1,ERR")]
     (quality,) = csv_lines(output / "quality_report")
     assert [quality[name] for name in ("n_rows", "n_squares", "n_days", "missing_traffic")] == ["200", "3", "30", "1"]
     assert int(quality["stored_bytes"]) > 0
@@ -66,8 +71,9 @@ def test_ingest_writes_its_reports(spark, table, tmp_path, caplog):
 
 @pytest.mark.parametrize("files", [{}, {"notes.txt": ["remark"], "activity-2013-11-01.csv": ["wrong,header", "1,2"]}])
 def test_nothing_is_written_without_a_usable_file(spark, table, tmp_path, files):
+    landing = write_landing_folder(tmp_path / "landing", files)
     with pytest.raises(NoUsableFiles):
-        ingest_folder(spark, write_landing_folder(tmp_path / "landing", files), f"{tmp_path}/out", table("watch_squares", []))
+        ingest_folder(spark, landing, f"{tmp_path}/out", table("watch_squares", []))
     assert not (tmp_path / "out").exists()
 
 
@@ -82,7 +88,7 @@ def test_line_numbers_hold_when_many_tasks_read_one_file(spark, settings, tmp_pa
 
 
 def test_layouts_can_be_adapted(spark, tmp_path):
-    text = f"﻿{TEXT_HEADER}\r\n2013-11-01 00:00:00,1,0,1\r\n2013-11-01 00:00:00,1,39,2"
+    text = f"\ufeff{TEXT_HEADER}\r\n2013-11-01 00:00:00,1,0,1\r\n2013-11-01 00:00:00,1,39,2"
     (tmp_path / "city[a]-01.txt").write_bytes(text.encode())
     layouts = [replace(TEXT_TIME, file_pattern="city[a]-*.txt", kept_country=39, source_zone="Europe/Rome")]
     parsed = daily_files.parse_lines(read_deliveries(spark, str(tmp_path), layouts), layouts)
@@ -96,3 +102,11 @@ def test_an_unreadable_file_is_reported_without_stopping(spark, tmp_path, monkey
     census = daily_files.schema_census(read_landing_folder(spark, folder))
     assert rows(census, "file_name", "status") == [("good.csv", "ok"), ("vanished.csv", "no_header")]
     assert "Cannot read" in caplog.text
+
+
+def test_storage_footprint_compares_the_files_with_the_table(spark, sample_dir):
+    footprint = storage_footprint(spark, sample_dir).first()
+    files = run_sql(FILE_MANIFEST_SQL, sample_dir).to_pandas().query("layout != 'ignored'")
+    n_rows = len(run_sql(INGEST_DAILY_FILES_SQL, sample_dir))
+    assert footprint[:4] == (len(files), files.n_lines.sum(), files.n_bytes.sum(), n_rows)
+    assert 0 < footprint.size_reduction == 1 - footprint.stored_bytes / footprint.raw_bytes < 1

@@ -28,7 +28,8 @@ def test_exploration_tables_agree_with_the_findings(awkward, tmp_path):
     written = {folder.name: pd.read_parquet(folder) for folder in tmp_path.iterdir()}
     assert set(written["first_two_weeks"].square_id) == {findings.busiest_square, 199, 4159}
     assert len(written["rolling_stats"]) == findings.n_hours
-    assert (len(written["anomalies"]), written["anomalies"].mean_traffic.max()) == (findings.n_anomalies, findings.peak_value)
+    assert len(written["anomalies"]) == findings.n_anomalies
+    assert written["anomalies"].mean_traffic.max() == findings.peak_value
     sizes = {"total_density": 50, "log_total_density": 50, "grid": 10_000, "hotspots": 10, "hour_profile": 24}
     assert {name: len(written[name]) for name in sizes} == sizes
     assert written["top_squares_daily"].square_id.nunique() == 5
@@ -38,7 +39,8 @@ def test_exploration_tables_agree_with_the_findings(awkward, tmp_path):
 def test_exploration_decomposes_the_first_three_days_or_says_why_not(table, tmp_path, caplog, n, hole, status):
     values = made_up.daily_cycle(n, seed=0, period=144)
     values[hole] = np.nan
-    explore(table("readings", made_up.spaced(1, made_up.SPLIT, values, made_up.SLOT)), str(tmp_path), table("watch_squares", []))
+    readings = table("readings", made_up.spaced(1, made_up.SPLIT, values, made_up.SLOT))
+    explore(readings, str(tmp_path), table("watch_squares", []))
     parts = pd.read_parquet(tmp_path / "decomposition")
     assert (len(parts), set(parts.status), parts.seasonal.notna().any()) == (min(n, 432), {status}, status == "ok")
     assert (f"Decomposition skipped: {status}" in caplog.text) == (status != "ok")
@@ -49,7 +51,8 @@ def test_exploration_decomposes_the_first_three_days_or_says_why_not(table, tmp_
 @pytest.mark.parametrize("study", [MLP_STUDY, TREES_STUDY, BRIEF_RECURRENT_STUDY], ids=lambda study: study.name)
 def test_a_study_scores_every_square_and_model(awkward, awkward_dir, tmp_path, study):
     results = run_study(awkward("readings"), str(tmp_path), study, awkward("watch_squares")).collect()
-    splits = {s: brute_force.train_and_test(v, study.split.test_end) for s, v in brute_force.hourly_series(awkward_dir).items()}
+    hourly = brute_force.hourly_series(awkward_dir)
+    splits = {square: brute_force.train_and_test(series, study.split.test_end) for square, series in hourly.items()}
     expected = [(square, model) for square, (_, test) in splits.items() if len(test) for model in study.models]
     assert sorted((row.square_id, row.model_name) for row in results) == sorted(expected)
 
@@ -59,15 +62,16 @@ def test_a_study_scores_every_square_and_model(awkward, awkward_dir, tmp_path, s
     steps = pd.read_parquet(folder / "forecasts").sort_values("step").groupby(["square_id", "model_name"])
     for row in results:
         key, (train, test) = (row.square_id, row.model_name), splits[row.square_id]
-        status = "too_short" if len(train) < MIN_TRAIN.get(row.model_name, 48) else "ok" if np.ptp(train) else "constant"
+        status = brute_force.status(train, MIN_TRAIN.get(row.model_name, 48))
         assert (row.status, row.n_train, row.n_test) == (status, len(train), len(test))
         assert list(steps.get_group(key).hour_ts) == list(test.index)
         assert (key in focus) == (study.focus_hour in test.index)
         if status != "ok":
-            assert (row.predictions, row.mae, row.rmse, row.mape, performance[key]["mae"]) == (None, None, None, None, "")
+            assert [row.predictions, row.mae, row.rmse, row.mape] == [None] * 4 and performance[key]["mae"] == ""
             continue
         errors = (test - row.predictions).abs()
-        assert (row.mae, row.rmse, row.mape) == approx((errors.mean(), (errors**2).mean() ** 0.5, 100 * (errors / (test + 1e-6)).abs().mean()))
+        assert (row.mae, row.rmse) == approx((errors.mean(), (errors**2).mean() ** 0.5))
+        assert row.mape == approx(100 * (errors / (test + 1e-6)).abs().mean())
         assert list(steps.get_group(key).prediction) == row.predictions
         assert performance[key]["mae"] == f"{row.mae:.2f}" and performance[key]["mape"].endswith("%")
         assert float(performance[key]["train_seconds"]) >= 0
@@ -75,17 +79,19 @@ def test_a_study_scores_every_square_and_model(awkward, awkward_dir, tmp_path, s
             assert float(focus[key]["abs_error"]) == approx(errors[study.focus_hour])
 
     if study.tuning_square:
-        log = {line["params"]: (bool(line["aic"]), bool(line["val_mae"])) for line in csv_lines(folder / "experiment_log")}
+        trials = csv_lines(folder / "experiment_log")
+        log = {trial["params"]: (bool(trial["aic"]), bool(trial["val_mae"])) for trial in trials}
         assert sorted(log.values()) == [(False, True)] * 10 + [(True, False)] * 18
         assert {"(5,1,3)", "hidden=64-32-16 l2=0.0001"} < log.keys()
 
 
 def test_the_main_study_predicts_like_the_single_forecasts(spark, awkward_dir):
-    study = forecasts.forecast_study_mlp(spark, awkward_dir).selectExpr("*", "posexplode(predictions) AS (place, prediction)")
+    study = forecasts.forecast_study_mlp(spark, awkward_dir)
+    steps = study.selectExpr("*", "posexplode(predictions) AS (place, prediction)")
     for model in MLP_STUDY.models:
         single = getattr(forecasts, f"forecast_{model}")(spark, awkward_dir).where("status = 'ok'")
-        own = study.where(f"model_name = '{model}'")
-        assert rows(own.selectExpr("square_id", "place + 1", "prediction")) == rows(single, "square_id", "step", "prediction")
+        own = steps.where(f"model_name = '{model}'").selectExpr("square_id", "place + 1", "prediction")
+        assert rows(own) == rows(single, "square_id", "step", "prediction")
 
 
 def test_a_stopped_run_resumes_with_the_unfinished_stage(spark, table, tmp_path, monkeypatch):

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpulse.operators.joins import attach_summary, salted_join
-from tests.compare import rows
+from tests.compare import executed_plan, rows
 from tests.made_up import SLOT, SPLIT, spaced
 
 
@@ -21,7 +21,7 @@ def summary_of(readings):
 def test_a_summary_too_large_to_broadcast_spreads_the_heavy_square(skewed):
     joined = attach_summary(skewed, summary_of(skewed), broadcast_rows=10, rows_per_lane=50)
     assert rows(joined) == rows(skewed.join(summary_of(skewed), "square_id"))
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in executed_plan(joined)
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1600
 
 

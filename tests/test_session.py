@@ -1,8 +1,9 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from gridpulse.session import CHECKPOINT_SETTING, materialize, run_together, stage, work_folder, work_root
+from gridpulse.session import CHECKPOINT_SETTING, materialize, run_together, staged, work_folder, work_root
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -10,7 +11,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert work_folder(spark, "x").startswith(shared) and work_folder(spark, "x") != work_folder(spark, "x")
     assert materialize(spark.range(3)).count() == 3
     assert shared in spark.sparkContext.getCheckpointDir()
-    assert all(shared in path for path in stage(spark.range(3), "x").inputFiles())
+    with staged(spark.range(3), "short-lived") as frame:
+        assert frame.count() == 3 and list(Path(shared).glob("short-lived-*"))
+    assert not list(Path(shared).glob("short-lived-*"))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

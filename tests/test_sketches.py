@@ -25,8 +25,10 @@ def test_approximate_fences(spark, data_dir):
     for square, values in squares.items():
         row = found[square]
         assert within_one_percent_of_ranks(row.q1, 0.25, values) and within_one_percent_of_ranks(row.q3, 0.75, values)
-        assert (row.lower_fence, row.upper_fence) == (row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1))
-        assert (row.n_values, row.n_outliers) == (len(values), (~values.between(row.lower_fence, row.upper_fence)).sum())
+        reach = 1.5 * (row.q3 - row.q1)
+        assert (row.lower_fence, row.upper_fence) == (row.q1 - reach, row.q3 + reach)
+        assert row.n_values == len(values)
+        assert row.n_outliers == (~values.between(row.lower_fence, row.upper_fence)).sum()
 
 
 def test_approximate_daily_quality(spark, data_dir):
@@ -38,7 +40,8 @@ def test_approximate_daily_quality(spark, data_dir):
         row, values = found[day], of_day.traffic[np.isfinite(of_day.traffic)]
         assert (row.n_rows, row.n_missing) == (len(of_day), len(of_day) - len(values))
         assert row.approx_squares == approx(of_day.square_id.nunique(), rel=0.05, abs=2)
-        assert all(within_one_percent_of_ranks(*pair, values) for pair in [(row.p05, 0.05), (row.p50, 0.5), (row.p95, 0.95)])
+        for estimate, level in [(row.p05, 0.05), (row.p50, 0.5), (row.p95, 0.95)]:
+            assert within_one_percent_of_ranks(estimate, level, values)
 
 
 def test_sketches_merged_from_many_tasks_keep_their_accuracy(spark):

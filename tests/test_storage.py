@@ -43,7 +43,8 @@ def test_one_day_is_read_without_the_others(spark, table, tmp_path):
 
 def test_csv_export_returns_exactly_what_was_written(table, tmp_path):
     names = ["plain", "", None, " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash\\", "#β 遅延", '""']
-    original = table("name string, x double, ts timestamp_ntz", [(name, 0.1 + 10.0**i, MONDAY) for i, name in enumerate(names)])
+    records = [(name, 0.1 + 10.0**i, MONDAY) for i, name in enumerate(names)]
+    original = table("name string, x double, ts timestamp_ntz", records)
     assert rows(write_csv(original, str(tmp_path))) == rows(original)
 
 
@@ -104,3 +105,13 @@ def test_only_superseded_folders_are_stale(stored, table):
     stale = stored.stale_folders()
     assert len(stale) == 2 and any(folder in first_file for folder in stale)
     assert not any(folder in path for folder in stale for path in stored.read().inputFiles())
+
+
+def test_a_writer_removes_only_its_own_superseded_folders(spark, stored, table, monkeypatch):
+    monkeypatch.setattr("gridpulse.sources.versioned.READABLE_COMMITS", 1)
+    from_earlier_run, writer = stored.read(), VersionedTable(spark, stored.path, SCHEMAS["readings"], "ts")
+    for value in range(5):
+        previous = stored.read()
+        writer.replace(table("readings", [(1, MONDAY, float(value))]))
+    assert len(writer.stale_folders()) == 2
+    assert (from_earlier_run.count(), rows(previous, "traffic"), rows(stored.read(), "traffic")) == (3, [(3,)], [(4,)])

@@ -59,11 +59,13 @@ def test_hourly_means(interrupted, awkward):
 
 def test_square_totals(interrupted, awkward):
     totals = interrupted(SquareTotals, "totals", made_up.awkward_readings()).read()
-    assert_same_table(totals.toArrow(), rank_squares(square_totals(awkward("readings"))).select(*totals.columns).toArrow())
+    in_one_go = rank_squares(square_totals(awkward("readings")))
+    assert_same_table(totals.toArrow(), in_one_go.select(*totals.columns).toArrow())
 
 
 def test_rolling_windows(interrupted, awkward_dir):
-    found = {row.square_id: row for row in interrupted(RollingWindows, "windows", made_up.awkward_readings()).read().collect()}
+    job = interrupted(RollingWindows, "windows", made_up.awkward_readings())
+    found = {row.square_id: row for row in job.read().collect()}
     expected = {square: series.tail(24) for square, series in hourly_series(awkward_dir).items()}
     assert found.keys() == expected.keys()
     for square, recent in expected.items():
@@ -95,8 +97,8 @@ def test_late_rows_withdraw_an_alert_and_fences_stay_fixed(spark, table, deliver
 
 @pytest.mark.parametrize("stop_at", ["square_errors", "scores"])
 def test_a_late_hour_shifts_the_pairs_after_it(spark, table, deliver, stopped_before_commit, tmp_path, stop_at):
-    forecasts = [(1, [0.0, 0.0]), (1, [10.0, 20.0]), (2, [7.0])]
-    runs = table("forecast_runs", [(i, square, "m", "p", values, None, None) for i, (square, values) in enumerate(forecasts)])
+    forecasts = [(50, 1, [0.0, 0.0]), (51, 1, [10.0, 20.0]), (52, 2, [7.0])]
+    runs = table("forecast_runs", [(run, square, "m", "p", values, None, None) for run, square, values in forecasts])
     job, day = ForecastErrors(spark, str(tmp_path / "job"), runs), 24 * HOUR
 
     def by_day(scores):

@@ -71,7 +71,8 @@ def test_quartiles_are_interpolated(hourly):
 
 def test_a_point_on_a_fence_is_no_anomaly(hourly):
     summary = anomalies.anomaly_summary(hourly([-1, 2, 3, 4, 7]))
-    assert rows(summary, "lower_fence", "upper_fence", "n_anomalies", "peak_value", "peak_ts") == [(-1, 7, 0, None, None)]
+    assert rows(summary, "lower_fence", "upper_fence") == [(-1, 7)]
+    assert rows(summary, "n_anomalies", "peak_value", "peak_ts") == [(0, None, None)]
 
 
 def test_rolling_statistics_need_a_full_window(hourly):
