@@ -19,15 +19,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def not_yet_in(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """The materialized ``rows``, unique on ``key``, whose key a much larger table does not have.
+def filter_by_keys(large: DataFrame, rows: DataFrame, key: list[str], how: str = "left_semi") -> DataFrame:
+    """The rows of ``large`` whose key is (or, with ``left_anti``, is not) in the materialized ``rows``. Nulls match.
 
-    A plain anti-join would shuffle and sort the large table. Here it only streams past a hash table of the new keys,
-    and if those are counted to be few, it is not shuffled at all.
+    The large table only streams past a hash table of the keys, so it is never sorted. If the keys are counted to be
+    few, it is not shuffled either.
     """
     strategy = "broadcast" if rows.count() <= BROADCAST_ROWS else "shuffle_hash"
-    found = stored.select(*key).join(rows.select(*key).hint(strategy), key, "left_semi").distinct()
-    return rows.join(found.hint(strategy), key, "left_anti")
+    keys = rows.selectExpr(*[f"{name} AS wanted_{name}" for name in key]).hint(strategy)
+    return large.join(keys, F.expr(" AND ".join(f"{name} <=> wanted_{name}" for name in key)), how)
 
 
 def salted_join(

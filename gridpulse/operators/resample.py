@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.times import EPOCH, calendar_date, clock_time, interval_start
 from gridpulse.functions.values import finite, is_finite
-from gridpulse.session import task_count
 
 
 def in_time_order(time_column: str = "hour_ts") -> WindowSpec:
@@ -75,7 +74,7 @@ def square_arrays(
     """
     in_order = F.sort_array(F.collect_list(F.struct(time_column, value_column))).alias("points")
     return (
-        points.repartition(task_count(points.sparkSession), "square_id")
+        points.repartition("square_id")
         .groupBy("square_id")
         .agg(in_order, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
         .selectExpr("square_id", f"points.{time_column} AS times", f"points.{value_column} AS values", *aggregates)

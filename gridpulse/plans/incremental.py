@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.times import clock_time
 from gridpulse.operators import feeds
-from gridpulse.operators.dedup import READING_KEY, first_per_reading, keep_first
-from gridpulse.operators.joins import not_yet_in
+from gridpulse.operators.dedup import READING_KEY, first_per_reading
+from gridpulse.operators.joins import filter_by_keys
 from gridpulse.operators.resample import hourly_sums
 from gridpulse.session import materialize, run_together
 from gridpulse.sources.fact_table import clean_facts
@@ -109,7 +109,7 @@ class ResumableLoad:
         pending = deliveries.join(F.broadcast(unfinished), BATCH_KEY, "left_semi")
         run_together(
             self.facts.spark,
-            lambda: self.facts.merge(feeds.usable(pending), keep_first(["batch_date", *feeds.feed_precedence()])),
+            lambda: self.facts.keep_first(feeds.usable(pending), ["batch_date", *feeds.feed_precedence()]),
             lambda: self.quarantine.insert_missing(feeds.quarantined(pending), ROW_KEY),
         )
         self.ledger.append(unfinished)
@@ -143,9 +143,9 @@ class HourlyTable:
         if earliest is None:
             return
         same_period = readings.where(F.col("ts").between(clock_time(earliest), clock_time(latest)))
+        known = materialize(filter_by_keys(same_period, first, READING_KEY).select(*READING_KEY))
+        self.late.keep_first(filter_by_keys(first, known, READING_KEY, "left_anti"), ["row_id"])
         days = self.late.days_of(first)
-        unseen = not_yet_in(first, same_period, READING_KEY)
-        self.late.replace(first_per_reading(self.late.read(days).unionByName(unseen), ["row_id"]), days)
         refreshed = (
             self.hours.read(days)
             .join(hourly_sums(self.late.read(days)), ["square_id", "hour_ts"], "full")

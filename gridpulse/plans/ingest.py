@@ -93,13 +93,9 @@ def storage_footprint(landing: Landing, output: str, layouts: Sequence[Layout] =
 
 
 def _report_rejections(verdicts: DataFrame) -> None:
-    """Log every rejected file, and stop if that is all of them. There is one verdict per listed file."""
-    any_accepted = False
-    for file in verdicts.toLocalIterator():
-        if file.verdict == "accepted":
-            any_accepted = True
-        else:
-            where = f" (first at line {file.first_bad_line})" if file.n_bad else ""
-            log.warning("Rejected %s: %s%s", file.file_name, file.verdict, where)
-    if not any_accepted:
+    """Log every rejected file, and stop if no other is left."""
+    for file in verdicts.where("verdict != 'accepted'").toLocalIterator():
+        where = f" (first at line {file.first_bad_line})" if file.n_bad else ""
+        log.warning("Rejected %s: %s%s", file.file_name, file.verdict, where)
+    if verdicts.where("verdict = 'accepted'").isEmpty():
         raise NoUsableFiles("The landing area holds no usable file.")

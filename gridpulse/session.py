@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Resampled series are small for the work done on them, so even small shuffles are worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression costs more than planning the query does.
@@ -79,12 +81,12 @@ def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a stage that is heavy on CPU but light on bytes.
+def task_count(spark: SparkSession, waves: int = 1) -> int:
+    """How many tasks to give a stage that is heavy on CPU but light on bytes: at least ``waves`` for every slot.
 
     Adaptive execution sizes stages by bytes and would pack such a stage into very few tasks.
     """
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), waves * spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.times import calendar_date
 from gridpulse.functions.values import stored_traffic
-from gridpulse.sources.files import stored_bytes
+from gridpulse.sources.files import check_replaceable, stored_bytes
 from gridpulse.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -19,6 +19,7 @@ DAY_COLUMN = "reading_date"
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a plain Parquet output and return it as stored."""
+    check_replaceable(frame.sparkSession, path)
     frame.write.parquet(path, mode="overwrite", compression="snappy")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -43,6 +44,7 @@ def clean_facts(readings: DataFrame) -> DataFrame:
 
 def write_facts(readings: DataFrame, path: str) -> int:
     """Overwrite the fact table and return its size in bytes."""
+    check_replaceable(readings.sparkSession, path)
     write_by_day(clean_facts(readings), path, "ts", "overwrite")
     n_bytes = stored_bytes(readings.sparkSession, path)
     log.info("Stored %d bytes of readings in %s", n_bytes, path)

@@ -6,6 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# What a finished or stopped Spark write leaves directly inside its folder.
+SPARK_OUTPUT = re.compile(r"part-\d+-|reading_date=|_SUCCESS$|_temporary$|\.spark-staging-")
+
 
 class Entry(NamedTuple):
     """One item in a folder. ``uri_name`` is the name as Spark's ``_metadata.file_name`` spells it."""
@@ -78,6 +81,13 @@ def publish_line(spark: SparkSession, path: str, line: str) -> None:
         raise FileExistsError(path)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but earlier Spark output, which an overwrite would destroy."""
+    foreign = [name for name in list_names(spark, path) if not SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"Will not overwrite {path}: {foreign[0]} is not the output of an earlier run.")
+
+
 class OwnFolder:
     """A uniquely named folder that this run makes for itself, and so the only kind that it ever removes."""
 

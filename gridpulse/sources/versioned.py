@@ -12,15 +12,16 @@ for some commits; ``stale_folders`` lists those left by earlier runs.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridpulse.functions.times import calendar_date
-from gridpulse.operators.joins import not_yet_in
+from gridpulse.operators.dedup import READING_KEY, first_per_reading
+from gridpulse.operators.joins import filter_by_keys
 from gridpulse.session import materialize
 from gridpulse.sources.fact_table import DAY_COLUMN, write_by_day
 from gridpulse.sources.files import OwnFolder, exists, list_names, publish_line, read_first_line
@@ -32,6 +33,9 @@ WHOLE_TABLE = "all"
 # A reader may lag this many commits behind the writer before its files disappear.
 READABLE_COMMITS = 20
 
+# A day that appends have spread over this many folders is gathered into one by the next change.
+FOLDERS_PER_DAY = 32
+
 
 class Commit(NamedTuple):
     """``folders`` lists, per day, the folders under ``data`` that hold it. ``batch_id`` is a stream's last batch."""
@@ -85,7 +89,11 @@ class VersionedTable:
             return
         change = OwnFolder(self.spark, f"{self.path}/data", "change")
         folders = {day: kept for day, kept in latest.folders.items() if days is not None and day not in days}
-        for day, folder in self._write(rows.to(self.schema), change).items():
+        rows = rows.to(self.schema)
+        if crowded := [day for day, kept in folders.items() if len(kept) >= FOLDERS_PER_DAY]:
+            rows = rows.unionByName(self.read(crowded))
+            folders = {day: kept for day, kept in folders.items() if day not in crowded}
+        for day, folder in self._write(rows, change).items():
             folders[day] = [*folders.get(day, []), folder]
         commit = Commit(latest.version + 1, latest.batch_id if batch_id is None else batch_id, folders)
         publish_line(self.spark, self._commit_path(commit.version), json.dumps(commit._asdict()))
@@ -100,9 +108,30 @@ class VersionedTable:
         """Append the rows whose key is not stored yet, reading only their days. Repeating it changes nothing."""
         if self.exists():
             rows = materialize(rows)
-            rows = not_yet_in(rows, self.read(self.days_of(rows)), key)
+            known = filter_by_keys(self.read(self.days_of(rows)), rows, key).select(*key)
+            rows = filter_by_keys(rows, materialize(known), key, "left_anti")
         self.append(rows)
 
+    def keep_first(self, rows: DataFrame, precedence: Sequence[Column | str], batch_id: int | None = None) -> None:
+        """Merge readings so that each square and time keeps its first row by ``precedence``, stored or new.
+
+        Neither the order of such merges nor repeating one matters. Winners are appended; a day is rewritten only if
+        one of its stored rows loses its place, which never happens while deliveries come in order.
+        """
+        rows = first_per_reading(rows.to(self.schema), precedence)
+        if not self.exists():
+            self.append(rows, batch_id)
+            return
+        rows = materialize(rows)
+        rivals = filter_by_keys(self.read(self.days_of(rows)), rows, READING_KEY)
+        entrants = rivals.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
+        winners = materialize(first_per_reading(entrants, [*precedence, "is_new"], n=F.count("*")).where("is_new"))
+        upset_days = self.days_of(winners.where("n > 1"))
+        changes = winners.drop("is_new", "n")
+        if upset_days:
+            changes = filter_by_keys(self.read(upset_days), winners, READING_KEY, "left_anti").unionByName(changes)
+        self.replace(changes, upset_days, batch_id)
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
     ) -> list[str]:

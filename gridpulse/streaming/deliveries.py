@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import daily_files, feeds
-from gridpulse.operators.dedup import keep_first
 from gridpulse.plans.incremental import quarantine_table
 from gridpulse.session import materialize, run_together, staged
 from gridpulse.sources.files import Entry
@@ -24,10 +23,9 @@ class FeedDeduplication(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         deliveries = feeds.epoch_deliveries(batch)
-        readings = feeds.usable(deliveries).drop("feed", "batch_date")
         run_together(
             self.spark,
-            lambda: self.facts.merge(readings, keep_first(["row_id"]), batch_id),
+            lambda: self.facts.keep_first(feeds.usable(deliveries), ["row_id"], batch_id),
             lambda: self.quarantine.append(feeds.quarantined(deliveries), batch_id),
         )
 
@@ -70,7 +68,7 @@ class LandingIngest(StreamJob):
             readings = daily_files.accepted_readings(parsed, verdicts)
             run_together(
                 self.spark,
-                lambda: self.facts.merge(readings, keep_first(["landed_at", "line_id", "file_name"]), batch_id),
+                lambda: self.facts.keep_first(readings, ["landed_at", "line_id", "file_name"], batch_id),
                 lambda: self.rejected.insert_missing(verdicts.where("verdict != 'accepted'"), ["file_name"]),
             )
 

@@ -183,6 +183,8 @@ def awkward_feeds() -> tuple[list, list]:
         (later, str(moment), 3, 0, NAN),
         (day, str(moment), 4, 0, -4.0),
         (day, str(moment), 4, 44, 4.0),
+        (day, str(moment), 23, 0, 1e14),
+        (day, str(moment), 23, 0, 0.001),
         (day, str(moment), None, 0, 1.0),
         (day, "2013-10-20 00:30:00", 15, 0, 1.0),
         (day, "0001-01-01 00:00:00", 5, 0, 1.0),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators.totals import rank_squares
 from gridpulse.sources.csv_export import write_csv
-from gridpulse.sources.fact_table import clean_facts, read_facts, write_facts
+from gridpulse.sources.fact_table import clean_facts, read_facts, write_facts, write_parquet
 from gridpulse.sources.files import publish_line
 from gridpulse.sources.tables import SCHEMAS
 from gridpulse.sources.versioned import VersionedTable
@@ -55,6 +55,15 @@ def test_ranking_is_exported_in_rank_order(table, settings, tmp_path):
     assert [int(line["total_rank"]) for line in csv_lines(tmp_path)] == list(range(1, 501))
 
 
+@pytest.mark.parametrize("write", [write_facts, write_parquet, write_csv])
+def test_only_earlier_output_is_overwritten(table, tmp_path, write):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    for path in (tmp_path, tmp_path / "thesis.txt"):
+        with pytest.raises(FileExistsError, match="thesis.txt"):
+            write(table("readings", []), str(path))
+    assert (tmp_path / "thesis.txt").read_text() == "the only copy"
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     publish_line(spark, f"{tmp_path}/marker", "first")
     with pytest.raises(FileExistsError):
@@ -79,6 +88,23 @@ def test_a_merge_rewrites_only_the_days_it_touches(stored, table):
     assert before.count() == 3
 
 
+def test_a_day_is_rewritten_only_when_a_stored_row_loses_its_place(stored, table):
+    before = set(stored.read().inputFiles())
+    stored.keep_first(table("readings", [(1, None, 0.0), (1, MONDAY, 5.0), (2, MONDAY, 6.0)]), ["traffic"])
+    assert before < set(stored.read().inputFiles())
+    stored.keep_first(table("readings", [(1, None, -1.0), (3, TUESDAY, 7.0)]), ["traffic"])
+    assert len(before - set(stored.read().inputFiles())) == 1
+    assert [traffic for (traffic,) in rows(stored.read(), "traffic")] == [-1, 1, 2, 6, 7]
+
+
+def test_appends_do_not_pile_up_folders(stored, table, monkeypatch):
+    monkeypatch.setattr("gridpulse.sources.versioned.FOLDERS_PER_DAY", 3)
+    for square in range(2, 6):
+        stored.append(table("readings", [(square, MONDAY, 1.0)]))
+    monday = stored.read(["2013-12-16"])
+    assert rows(monday) == [(square, MONDAY, 1.0) for square in range(1, 6)] and len(monday.inputFiles()) == 2
+
+
 def test_a_day_can_be_replaced_by_nothing(stored, table):
     stored.replace(table("readings", []), ["2013-12-16"])
     assert rows(stored.read()) == [(1, None, 0.0), (1, TUESDAY, 2.0)]
