@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from gridpulse.operators.evaluation import by_step
 from gridpulse.operators.splits import ModelFamily, training_status
@@ -50,8 +50,9 @@ def fit_each(tasks: DataFrame, fit: Fit, keep: tuple[str, ...], waves: int = 3)
             yield pa.record_batch([*batch.columns[:-1], *results.columns], names=[*keep, *arrow_schema.names])
 
     inputs = F.struct(*[column.alias(name) for name, column in fit.inputs.items()]).alias("inputs")
-    identity = [name for name in keep if not isinstance(tasks.schema[name].dataType, ArrayType)]
-    spread = tasks.repartitionByRange(waves * task_count(tasks.sparkSession), F.desc("n_train"), *identity)
+    # Only whole numbers place a row, so a stage that is recomputed after a lost executor places it the same way.
+    identity = [name for name in keep if isinstance(tasks.schema[name].dataType, IntegralType)]
+    spread = tasks.repartitionByRange(task_count(tasks.sparkSession, waves), F.desc("n_train"), *identity)
     prepared = spread.select(*keep, inputs)
     return prepared.mapInArrow(run, StructType([*prepared.schema.fields[:-1], *added.fields]))
 

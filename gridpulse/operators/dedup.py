@@ -17,6 +17,9 @@ def first_per_reading(
     aggregation, not a window, so however many copies a reading has, each task passes on only one.
     """
     keep = [name for name in rows.columns if name not in READING_KEY] if keep is None else keep
-    first = F.min_by(F.struct(*keep), F.struct(*precedence)).alias("first")
-    chosen = rows.groupBy(*READING_KEY).agg(first, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
-    return chosen.select(*READING_KEY, "first.*", *aggregates)
+    ranks = [rank if isinstance(rank, str) else rank.alias(f"rank_{place}") for place, rank in enumerate(precedence)]
+    named = {rank for rank in ranks if isinstance(rank, str)}
+    first = F.min(F.struct(*ranks, *[name for name in keep if name not in named])).alias("first")
+    # Spark sorts by the grouping columns here. With time first, a writer that follows finds its rows nearly in order.
+    chosen = rows.groupBy("ts", "square_id").agg(first, *[column.alias(name) for name, column in aggregates.items()])
+    return chosen.select(*READING_KEY, *[f"first.{name}" for name in keep], *aggregates)

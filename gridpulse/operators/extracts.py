@@ -7,7 +7,7 @@ from gridpulse.functions.times import calendar_date
 from gridpulse.functions.values import finite
 from gridpulse.operators.joins import attach_summary
 from gridpulse.operators.resample import in_time_order
-from gridpulse.operators.totals import top_squares
+from gridpulse.operators.totals import busiest_squares
 
 
 def _timed(readings: DataFrame) -> DataFrame:
@@ -21,12 +21,8 @@ def select_squares(frame: DataFrame, squares: DataFrame) -> DataFrame:
 
 def watched_series(readings: DataFrame, totals: DataFrame, watched: DataFrame) -> DataFrame:
     """The timed readings of the busiest square and of the watched ones, each once, with the reason."""
-    reasons = (
-        top_squares(totals, 1)
-        .select("square_id", F.lit(True).alias("busiest"))
-        .limit(1)
-        .unionByName(watched.select("square_id", F.lit(False).alias("busiest")))
-    )
+    busiest = busiest_squares(totals, 1).select("square_id", F.lit(True).alias("busiest"))
+    reasons = busiest.unionByName(watched.select("square_id", F.lit(False).alias("busiest")))
     chosen = reasons.groupBy("square_id").agg(
         F.bool_or("busiest").alias("is_busiest"), F.bool_or(~F.col("busiest")).alias("is_watched")
     )

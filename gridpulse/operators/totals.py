@@ -35,14 +35,19 @@ def rank_squares(totals: DataFrame) -> DataFrame:
     return global_rank(totals, _busiest_first(), "total_rank")
 
 
+def busiest_squares(totals: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows with the largest totals. Each task passes on only its own ``k``."""
+    return totals.orderBy(*_busiest_first()).limit(k)
+
+
 def busiest_square(totals: DataFrame) -> Column:
     """The busiest square's id, as a scalar subquery that Spark can push down into a scan."""
-    return totals.orderBy(*_busiest_first()).limit(1).select("square_id").scalar()
+    return busiest_squares(totals, 1).select("square_id").scalar()
 
 
 def top_squares(totals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest squares with their rank and share of all traffic."""
-    top = totals.orderBy(*_busiest_first()).limit(k)
+    top = busiest_squares(totals, k)
     podium = top.agg(F.sort_array(F.collect_list(F.struct(-F.col("total"), "square_id", "total"))).alias("podium"))
     city_total = totals.agg(F.sum("total")).scalar()
     return podium.select(F.posexplode("podium").alias("place", "square")).select(

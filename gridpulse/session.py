@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     # Resampled series are small for the work done on them, so even small shuffles are worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # One job or micro-batch generates more classes than the default 100, which would all be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
