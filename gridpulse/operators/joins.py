@@ -39,7 +39,7 @@ def salted_join(
     lanes as it needs, by a hash of ``spread_by``, and its lookup row is copied to each lane. Other squares
     join as usual, so salting costs nothing where there is no skew.
     """
-    heavy = sizes.where(F.col("n_rows") > rows_per_lane).select("square_id", "n_rows")
+    heavy = sizes.where(F.col("n_rows") > rows_per_lane).select("square_id", "n_rows").dropna()
     heavy = heavy.orderBy(F.desc("n_rows")).limit(HEAVY_SQUARES).collect()
     if not heavy:
         return rows.join(lookup.hint("shuffle_hash"), "square_id", how)

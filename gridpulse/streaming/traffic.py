@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.statistics import split_sums
 from gridpulse.functions.values import finite
+from gridpulse.operators.extracts import select_squares
 from gridpulse.operators.resample import add_hourly_sums, hourly_sums, means_of_sums
 from gridpulse.operators.totals import rank_squares
 from gridpulse.sources.versioned import VersionedTable
@@ -65,6 +66,7 @@ class RollingWindows(StreamJob):
     """Each square's latest ``width`` hourly points and their statistics, ready for the next forecast.
 
     Only those hours are stored. Hours are never removed, so one that has left the window cannot come back into it.
+    A batch recomputes the squares it has rows for and stamps them with its id.
     """
 
     def __init__(self, spark: SparkSession, folder: str, width: int = 24):
@@ -73,30 +75,38 @@ class RollingWindows(StreamJob):
         self.windows = self.table(
             "windows",
             "square_id bigint, hours array<struct<hour_ts: timestamp_ntz, total: double, n_values: bigint>>, "
-            "rolling_mean double, rolling_std double",
+            "rolling_mean double, rolling_std double, batch_id bigint",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hours = add_hourly_sums(self.windows.read().selectExpr("square_id", "inline(hours)"), hourly_sums(batch))
+        stored, touched = self.windows.read(), batch.select("square_id").distinct()
+        earlier = select_squares(stored, touched).selectExpr("square_id", "inline(hours)")
         age = F.row_number().over(Window.partitionBy("square_id").orderBy(F.desc("hour_ts")))
         mean, full = F.col("total") / F.col("n_values"), F.count("*") == self.width
-        windows = (
-            hours.withColumn("age", age)
+        changed = (
+            add_hourly_sums(earlier, hourly_sums(batch))
+            .withColumn("age", age)
             .where(F.col("age") <= self.width)
             .groupBy("square_id")
             .agg(
                 F.sort_array(F.collect_list(F.struct("hour_ts", "total", "n_values"))).alias("hours"),
                 F.when(full, F.avg(mean)).alias("rolling_mean"),
                 F.when(full, F.stddev_samp(mean)).alias("rolling_std"),
+                F.lit(batch_id).alias("batch_id"),
             )
         )
-        self.windows.replace(windows, batch_id=batch_id)
-
-    def read(self) -> DataFrame:
-        return self.windows.read().selectExpr(
-            "square_id",
-            "array_max(hours.hour_ts) AS last_hour",
-            "transform(hours, hour -> hour.total / hour.n_values) AS recent",
-            "rolling_mean",
-            "rolling_std",
+        self.windows.replace(stored.join(touched, "square_id", "left_anti").unionByName(changed), batch_id=batch_id)
+
+    def read(self, changed_since: int = 0) -> DataFrame:
+        """All squares, or only those touched from the batch ``changed_since`` on."""
+        return (
+            self.windows.read()
+            .where(F.col("batch_id") >= changed_since)
+            .selectExpr(
+                "square_id",
+                "array_max(hours.hour_ts) AS last_hour",
+                "transform(hours, hour -> hour.total / hour.n_values) AS recent",
+                "rolling_mean",
+                "rolling_std",
+            )
         )
