@@ -63,6 +63,8 @@ def _census(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of daily CSV files into a fact table and its reports."""
     ingest_folder(spark, args.landing, args.output, _watched(spark, args), _layouts(args))
+    for report in ("quality_report", "watched_squares", "busiest_preview"):
+        spark.read.csv(f"{args.output}/{report}", header=True).show(truncate=False)
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:

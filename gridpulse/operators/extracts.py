@@ -7,7 +7,7 @@ from gridpulse.functions.times import calendar_date
 from gridpulse.functions.values import finite
 from gridpulse.operators.joins import attach_summary
 from gridpulse.operators.resample import in_time_order
-from gridpulse.operators.totals import busiest_squares
+from gridpulse.operators.totals import busiest_square
 
 
 def _timed(readings: DataFrame) -> DataFrame:
@@ -15,18 +15,20 @@ def _timed(readings: DataFrame) -> DataFrame:
 
 
 def select_squares(frame: DataFrame, squares: DataFrame) -> DataFrame:
-    """The rows of the listed squares, once each however often a square is listed."""
+    """The rows of the listed squares in a table that has few rows per square."""
     return frame.join(squares.select("square_id"), "square_id", "left_semi")
 
 
 def watched_series(readings: DataFrame, totals: DataFrame, watched: DataFrame) -> DataFrame:
     """The timed readings of the busiest square and of the watched ones, each once, with the reason."""
-    busiest = busiest_squares(totals, 1).select("square_id", F.lit(True).alias("busiest"))
-    reasons = busiest.unionByName(watched.select("square_id", F.lit(False).alias("busiest")))
-    chosen = reasons.groupBy("square_id").agg(
-        F.bool_or("busiest").alias("is_busiest"), F.bool_or(~F.col("busiest")).alias("is_watched")
+    listed = watched.select("square_id", F.lit(True).alias("listed")).distinct()
+    reasons = totals.join(listed, "square_id", "left").select(
+        "square_id",
+        "n_rows",
+        (F.col("square_id") == busiest_square(totals)).alias("is_busiest"),
+        F.col("listed").isNotNull().alias("is_watched"),
     )
-    return _timed(readings).join(chosen, "square_id")
+    return attach_summary(_timed(readings), reasons.where("is_busiest OR is_watched")).drop("n_rows")
 
 
 def head_per_series(readings: DataFrame, n: int = 10) -> DataFrame:

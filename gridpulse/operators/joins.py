@@ -12,11 +12,17 @@ BROADCAST_ROWS = 250_000
 
 # Only the heaviest squares need splitting: any square beyond these holds under 1/500 of the rows.
 HEAVY_SQUARES = 500
+READINGS_PER_LANE = 2_000_000
+
+
+def is_small(table: DataFrame) -> bool:
+    """May this table of narrow rows be broadcast? It is counted, so it should be stored or materialized."""
+    return table.count() <= BROADCAST_ROWS
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table of narrow rows for broadcast if its count allows; else it joins by shuffle."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    """Mark a table for broadcast if ``is_small``. Else it joins by a shuffle, whose skew adaptive execution splits."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def filter_by_keys(large: DataFrame, rows: DataFrame, key: list[str], how: str = "left_semi") -> DataFrame:
@@ -25,7 +31,7 @@ def filter_by_keys(large: DataFrame, rows: DataFrame, key: list[str], how: str =
     The large table only streams past a hash table of the keys, so it is never sorted. If the keys are counted to be
     few, it is not shuffled either.
     """
-    strategy = "broadcast" if rows.count() <= BROADCAST_ROWS else "shuffle_hash"
+    strategy = "broadcast" if is_small(rows) else "shuffle_hash"
     keys = rows.selectExpr(*[f"{name} AS wanted_{name}" for name in key]).hint(strategy)
     return large.join(keys, F.expr(" AND ".join(f"{name} <=> wanted_{name}" for name in key)), how)
 
@@ -50,15 +56,13 @@ def salted_join(
     return dealt.join(copied.hint("shuffle_hash"), ["square_id", "lane"], how).drop("lane")
 
 
-def attach_summary(
-    readings: DataFrame, summary: DataFrame, *, broadcast_rows: int = BROADCAST_ROWS, rows_per_lane: int = 2_000_000
-) -> DataFrame:
+def attach_summary(readings: DataFrame, summary: DataFrame) -> DataFrame:
     """Put a narrow per-square ``summary``, which includes the square's ``n_rows``, back on its readings.
 
     A summary that is counted to be small is broadcast and the readings stay where they are. A larger one joins
     by a salted shuffle.
     """
     summary = materialize(summary)
-    if summary.count() <= broadcast_rows:
+    if is_small(summary):
         return readings.join(F.broadcast(summary), "square_id")
-    return salted_join(readings, summary, summary, spread_by="ts", rows_per_lane=rows_per_lane)
+    return salted_join(readings, summary, summary, spread_by="ts", rows_per_lane=READINGS_PER_LANE)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.statistics import stable_sum
 from gridpulse.functions.values import finite
+from gridpulse.operators.joins import is_small
 from gridpulse.operators.ranking import global_rank
 from gridpulse.operators.resample import daily_sums
 
@@ -26,6 +27,16 @@ def square_totals(readings: DataFrame) -> DataFrame:
     )
 
 
+def totals_covering(readings: DataFrame, squares: DataFrame) -> DataFrame:
+    """``square_totals`` of at least the listed squares.
+
+    A short list filters the readings where they are. For a long one, totalling every square beats shuffling readings.
+    """
+    if is_small(squares):
+        readings = readings.join(F.broadcast(squares.select("square_id")), "square_id", "left_semi")
+    return square_totals(readings)
+
+
 def _busiest_first() -> list[Column]:
     return [F.desc("total"), F.asc("square_id")]
 
@@ -35,19 +46,19 @@ def rank_squares(totals: DataFrame) -> DataFrame:
     return global_rank(totals, _busiest_first(), "total_rank")
 
 
-def busiest_squares(totals: DataFrame, k: int) -> DataFrame:
+def _top(totals: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows with the largest totals. Each task passes on only its own ``k``."""
     return totals.orderBy(*_busiest_first()).limit(k)
 
 
 def busiest_square(totals: DataFrame) -> Column:
     """The busiest square's id, as a scalar subquery that Spark can push down into a scan."""
-    return busiest_squares(totals, 1).select("square_id").scalar()
+    return _top(totals, 1).select("square_id").scalar()
 
 
 def top_squares(totals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest squares with their rank and share of all traffic."""
-    top = busiest_squares(totals, k)
+    top = _top(totals, k)
     podium = top.agg(F.sort_array(F.collect_list(F.struct(-F.col("total"), "square_id", "total"))).alias("podium"))
     city_total = totals.agg(F.sum("total")).scalar()
     return podium.select(F.posexplode("podium").alias("place", "square")).select(

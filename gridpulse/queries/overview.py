@@ -77,8 +77,7 @@ def top_squares_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def required_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is every watched square in the fact table?"""
     watched = inputs.watched(spark, data_dir)
-    readings = extracts.select_squares(inputs.readings(spark, data_dir), watched)
-    return totals.required_squares(totals.square_totals(readings), watched)
+    return totals.required_squares(totals.totals_covering(inputs.readings(spark, data_dir), watched), watched)
 
 
 REQUIRED_SQUARES_SQL = f"""

@@ -7,8 +7,10 @@ from gridpulse.functions.statistics import fence_side
 from gridpulse.operators import evaluation
 from gridpulse.operators.anomalies import ALERT_COLUMNS, iqr_fences
 from gridpulse.operators.extracts import select_squares
+from gridpulse.operators.joins import broadcast_if_small
 from gridpulse.operators.resample import hourly_means, means_of_sums
 from gridpulse.operators.splits import OPEN_ENDED, Split
+from gridpulse.session import materialize
 from gridpulse.streaming.job import StreamJob
 from gridpulse.streaming.traffic import HOURLY_SUMS, add_to_hours
 
@@ -49,7 +51,7 @@ class ForecastErrors(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, runs: DataFrame, split: Split = OPEN_ENDED):
         super().__init__(spark, folder)
-        self.runs, self.split = runs, split
+        self.runs, self.split = materialize(evaluation.latest_runs(runs)), split
         day = "model_name string, protocol string, reading_date date, n_pairs bigint"
         self.hours = self.table("hours", HOURLY_SUMS, "hour_ts")
         self.sums = self.table("square_errors", f"square_id bigint, {day}, absolute double, squared double")
@@ -59,9 +61,9 @@ class ForecastErrors(StreamJob):
         arrived = batch.where(~self.split.is_train("ts"))
         if not add_to_hours(self.hours, arrived, batch_id):
             return
-        touched = arrived.select("square_id").distinct()
+        touched = broadcast_if_small(materialize(arrived.select("square_id").distinct()))
         actuals = evaluation.actuals(means_of_sums(select_squares(self.hours.read(), touched)), self.split)
-        runs = evaluation.latest_runs(select_squares(self.runs, touched))
+        runs = select_squares(self.runs, touched)
         rescored = evaluation.daily_error_sums(evaluation.pair_runs(runs, actuals))
         unchanged = self.sums.read().join(touched, "square_id", "left_anti")
         self.sums.replace(unchanged.unionByName(rescored), batch_id=batch_id)

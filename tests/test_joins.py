@@ -7,9 +7,8 @@ from tests.made_up import SLOT, SPLIT, spaced
 
 
 @pytest.fixture
-def skewed(table, settings):
+def skewed(table, nothing_is_small):
     """Square -7 holds half of all rows."""
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     others = [row for square in range(100) for row in spaced(square, SPLIT, range(40))]
     return table("readings", [*spaced(-7, SPLIT, range(3999), SLOT), (-7, None, 1.0), *others])
 
@@ -19,7 +18,7 @@ def summary_of(readings):
 
 
 def test_a_summary_too_large_to_broadcast_spreads_the_heavy_square(skewed):
-    joined = attach_summary(skewed, summary_of(skewed), broadcast_rows=10, rows_per_lane=50)
+    joined = attach_summary(skewed, summary_of(skewed))
     assert rows(joined) == rows(skewed.join(summary_of(skewed), "square_id"))
     assert "Broadcast" not in executed_plan(joined)
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1600
