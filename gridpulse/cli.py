@@ -32,7 +32,9 @@ from gridpulse.streaming.traffic import HourlyMeans, RollingWindows, SquareTotal
 
 log = logging.getLogger(__name__)
 
+# The squares that reports cover unless told otherwise.
 DEFAULT_WATCH_LIST = [4159, 4556]
+
 READING_STREAMS = {"hourly-means": HourlyMeans, "square-totals": SquareTotals, "rolling-stats": RollingWindows}
 
 

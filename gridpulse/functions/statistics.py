@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.values import as_column
 
+# How many interquartile ranges the fences lie beyond the quartiles.
 FENCE_WIDTH = 1.5
+
+# Added to the actual value in the denominator of the percentage error.
 MAPE_OFFSET = 1e-6
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators.resample import interval_means, square_arrays
 
+# Below this detrended variance a series has nothing for a season to explain.
 FLAT_VARIANCE = 1e-12
 
 

@@ -25,8 +25,12 @@ MULTI_STEP, ONE_STEP = "multi_step", "one_step"
 # The city-wide surge that failure analysis looks at unless told otherwise.
 SURGE_HOUR = datetime(2013, 12, 16, 15)
 
+# Errors this close to a square's lowest count as a shared win.
 WIN_MARGIN = 1e-6
+
+# A square with more runs than this is spread over several tasks.
 RUNS_PER_LANE = 2_000
+
 RUN_COLUMNS = ("run_id", "square_id", "model_name", "protocol", "train_seconds", "infer_seconds")
 
 

@@ -10,6 +10,7 @@ from gridpulse.functions.statistics import minmax, minmax_inverse
 from gridpulse.functions.times import calendar_features
 from gridpulse.operators.splits import OPEN_ENDED, Split
 
+# How many earlier points the feed-forward and tree models see, and how many the recurrent ones.
 LAGS = 24
 RECURRENT_WINDOW = 144
 

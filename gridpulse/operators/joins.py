@@ -10,6 +10,9 @@ from gridpulse.session import materialize
 # Largest table of narrow rows that is sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 250_000
 
+# A join's hash table cannot spill to disk, so a task builds one only up to this many keys.
+HASHED_ROWS_PER_TASK = 1_000_000
+
 # Only the heaviest squares need splitting: any square beyond these holds under 1/500 of the rows.
 HEAVY_SQUARES = 500
 READINGS_PER_LANE = 2_000_000
@@ -28,10 +31,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def filter_by_keys(large: DataFrame, rows: DataFrame, key: list[str], how: str = "left_semi") -> DataFrame:
     """The rows of ``large`` whose key is (or, with ``left_anti``, is not) in the materialized ``rows``. Nulls match.
 
-    The large table only streams past a hash table of the keys, so it is never sorted. If the keys are counted to be
-    few, it is not shuffled either.
+    The keys are counted to spare the large table what it can: it is not shuffled if they can be broadcast, and not
+    sorted if each task's share of them fits a hash table.
     """
-    strategy = "broadcast" if is_small(rows) else "shuffle_hash"
+    n_keys, n_partitions = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n_keys <= BROADCAST_ROWS:
+        strategy = "broadcast"
+    else:
+        strategy = "shuffle_hash" if n_keys <= n_partitions * HASHED_ROWS_PER_TASK else "merge"
     keys = rows.selectExpr(*[f"{name} AS wanted_{name}" for name in key]).hint(strategy)
     return large.join(keys, F.expr(" AND ".join(f"{name} <=> wanted_{name}" for name in key)), how)
 
@@ -43,17 +50,18 @@ def salted_join(
 
     ``sizes`` gives each square's ``n_rows`` in ``rows``. A square above ``rows_per_lane`` is dealt over as many
     lanes as it needs, by a hash of ``spread_by``, and its lookup row is copied to each lane. Other squares
-    join as usual, so salting costs nothing where there is no skew.
+    join as usual, so salting costs nothing where there is no skew. Both sides grow with the data, so neither is
+    left to be broadcast on an estimate.
     """
     heavy = sizes.where(F.col("n_rows") > rows_per_lane).select("square_id", "n_rows").dropna()
     heavy = heavy.orderBy(F.desc("n_rows")).limit(HEAVY_SQUARES).collect()
     if not heavy:
-        return rows.join(lookup.hint("shuffle_hash"), "square_id", how)
+        return rows.join(lookup.hint("merge"), "square_id", how)
     lanes_of = ", ".join(f"{square}L, {math.ceil(n_rows / rows_per_lane)}L" for square, n_rows in heavy)
     n_lanes = F.expr(f"coalesce(try_element_at(map({lanes_of}), square_id), 1L)")
     dealt = rows.withColumn("lane", F.pmod(F.xxhash64(spread_by), n_lanes))
     copied = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1)))
-    return dealt.join(copied.hint("shuffle_hash"), ["square_id", "lane"], how).drop("lane")
+    return dealt.join(copied.hint("merge"), ["square_id", "lane"], how).drop("lane")
 
 
 def attach_summary(readings: DataFrame, summary: DataFrame) -> DataFrame:

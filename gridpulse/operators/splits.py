@@ -26,6 +26,7 @@ class Split:
         return started if self.test_end is None else started & (F.col(time_column) <= clock_time(self.test_end))
 
 
+# The two standard test periods. The week ends with its last day's first hour, so it has at most 145 points.
 OPEN_ENDED = Split(datetime(2013, 12, 16))
 ONE_WEEK = Split(datetime(2013, 12, 16), datetime(2013, 12, 22))
 

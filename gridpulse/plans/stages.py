@@ -33,7 +33,8 @@ def run_stages(
     """Run the stages up to ``until`` that have not finished in ``output`` yet, and return their names.
 
     A stage counts as finished only once its marker exists, and the marker is published after all its outputs.
-    Whatever a stopped stage left behind is overwritten by the next run. Later stages read the written fact table.
+    Whatever a stopped stage left behind is overwritten by the next run. Later stages read the written fact table,
+    and each study finishes on its own, so another can be added to a finished run.
     """
     jobs = {
         "ingest": lambda folder: ingest(read_landing(), folder, watched, layouts),
@@ -42,7 +43,7 @@ def run_stages(
     }
     ran = []
     for stage in STAGES[: STAGES.index(until) + 1]:
-        marker = f"{output}/finished/{stage}"
+        marker = f"{output}/finished/{stage}" + (f"-{study.name}" if stage == "forecast" else "")
         if exists(spark, marker):
             log.info("Skipping %s: already finished", stage)
             continue

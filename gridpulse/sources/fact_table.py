@@ -33,7 +33,8 @@ def write_by_day(frame: DataFrame, path: str, time_column: str, mode: str) -> No
         frame.withColumn(DAY_COLUMN, calendar_date(time_column))
         .hint("rebalance", DAY_COLUMN)
         .sortWithinPartitions(DAY_COLUMN, time_column, "square_id")
-        .write.parquet(path, mode=mode, partitionBy=DAY_COLUMN, compression="snappy")
+        .write.option("partitionOverwriteMode", "static")
+        .parquet(path, mode=mode, partitionBy=DAY_COLUMN, compression="snappy")
     )
 
 

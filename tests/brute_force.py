@@ -67,6 +67,29 @@ def arma_errors(series: np.ndarray, ar, ma, constant: float = 0.0) -> np.ndarray
     return np.array(errors[len(ma) :])
 
 
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
+
+
+def lstm_layer(weights: np.ndarray, inputs) -> list[np.ndarray]:
+    cell, outputs = 0, [np.zeros(len(weights) // 4)]
+    for x in inputs:
+        output_gate, input_gate, forget_gate, candidate = np.split(weights @ [*x, 1, *outputs[-1]], 4)
+        cell = sigmoid(forget_gate) * cell + sigmoid(input_gate) * np.tanh(candidate)
+        outputs.append(sigmoid(output_gate) * np.tanh(cell))
+    return outputs[1:]
+
+
+def gru_layer(weights: np.ndarray, inputs) -> list[np.ndarray]:
+    *gate_weights, candidate_weights = np.split(weights, 3)
+    outputs = [np.zeros(len(candidate_weights))]
+    for x in inputs:
+        update, reset = (sigmoid(gate @ [*x, 1, *outputs[-1]]) for gate in gate_weights)
+        candidate = np.tanh(candidate_weights @ [*x, 1, *(reset * outputs[-1])])
+        outputs.append(update * outputs[-1] + (1 - update) * candidate)
+    return outputs[1:]
+
+
 def regions(squares, width: int) -> dict[int, int]:
     labels, left = {}, set(squares)
     for seed in sorted(squares):

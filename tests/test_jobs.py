@@ -107,6 +107,7 @@ def test_a_stopped_run_resumes_with_the_unfinished_stage(spark, table, tmp_path,
         run()
     assert run() == ["explore", "forecast"]
     assert run() == []
+    assert run(study=TREES_STUDY) == ["forecast"]
     assert len(pd.read_parquet(f"{output}/explore/grid")) == 10_000
 
     best = pd.read_parquet(f"{output}/forecast/multi_step/mlp/scores").sort_values("mae").iloc[0]

@@ -19,7 +19,8 @@ from tests.made_up import TOTALS
 MONDAY, TUESDAY = datetime(2013, 12, 16), datetime(2013, 12, 17)
 
 
-def test_fact_table_is_overwritten_whole_in_sorted_daily_files(spark, awkward, table, tmp_path):
+def test_fact_table_is_overwritten_whole_in_sorted_daily_files(spark, awkward, table, settings, tmp_path):
+    settings("spark.sql.sources.partitionOverwriteMode", "dynamic")
     write_facts(table("readings", [(1, datetime(2000, 1, 1), 1.0)]), str(tmp_path))
     n_bytes = write_facts(awkward("readings"), str(tmp_path))
     assert rows(read_facts(spark, str(tmp_path))) == rows(clean_facts(awkward("readings")))
