@@ -13,9 +13,9 @@ from gridpulse.plans import stages
 from gridpulse.plans.explore import explore
 from gridpulse.plans.ingest import NoUsableFiles, read_deliveries
 from gridpulse.plans.studies import MLP_STUDY, RECURRENT_STUDY, TREES_STUDY, run_study
-from gridpulse.queries import forecasts
+from gridpulse.queries import forecasts, landing
 from tests import brute_force, made_up
-from tests.compare import csv_lines, rows
+from tests.compare import csv_lines, rows, run_sql
 
 ONE_EPOCH = Schedule(batch_size=32, max_epochs=1, patience=1)
 BRIEF_NETWORKS = {cell: partial(RECURRENT_STUDY.models[cell], schedule=ONE_EPOCH) for cell in ("lstm", "gru")}
@@ -95,8 +95,8 @@ def test_the_main_study_predicts_like_the_single_forecasts(spark, awkward_dir):
 
 
 def test_a_stopped_run_resumes_with_the_unfinished_stage(spark, table, tmp_path, monkeypatch):
-    landing, output = made_up.write_landing_folder(tmp_path / "landing", made_up.small_city()), str(tmp_path / "out")
-    run = partial(stages.run_stages, spark, lambda: read_deliveries(spark, landing), output, table("watch_squares", []))
+    raw, output = made_up.write_landing_folder(tmp_path / "landing", made_up.small_city()), str(tmp_path / "out")
+    run = partial(stages.run_stages, spark, lambda: read_deliveries(spark, raw), output, table("watch_squares", []))
 
     def half_written(readings, folder, watched):
         readings.limit(1).write.parquet(f"{folder}/grid")
@@ -118,8 +118,22 @@ def test_a_stopped_run_resumes_with_the_unfinished_stage(spark, table, tmp_path,
     ]
 
 
+def test_a_whole_run_names_a_best_model_for_every_square_that_can_be_fitted(spark, sample_dir, tmp_path):
+    summary = landing.run_all_stages(spark, sample_dir).collect()
+    ingested = run_sql(landing.INGEST_DAILY_FILES_SQL, sample_dir).to_pandas()
+    ingested.to_parquet(tmp_path / "readings.parquet")
+    squares, hourly = dict(list(ingested.groupby("square_id").traffic)), brute_force.hourly_series(tmp_path)
+    assert sorted(row.square_id for row in summary) == sorted(squares)
+    for row in summary:
+        traffic = squares[row.square_id].astype(float)
+        train, test = brute_force.train_and_test(hourly[row.square_id]) if row.square_id in hourly else ([], [])
+        assert row[1:5] == (len(traffic), approx(traffic.sum()), len(train), len(test))
+        fitted = len(test) > 0 and brute_force.status(train, 48) == "ok"
+        assert (row.best_model in MLP_STUDY.models, row.best_mae is not None) == (fitted, fitted)
+
+
 def test_a_run_without_usable_files_finishes_no_stage(spark, table, tmp_path):
-    landing = made_up.write_landing_folder(tmp_path / "landing", {})
+    raw = made_up.write_landing_folder(tmp_path / "landing", {})
     with pytest.raises(NoUsableFiles):
-        stages.run_stages(spark, lambda: read_deliveries(spark, landing), f"{tmp_path}/out", table("watch_squares", []))
+        stages.run_stages(spark, lambda: read_deliveries(spark, raw), f"{tmp_path}/out", table("watch_squares", []))
     assert not (tmp_path / "out").exists()
