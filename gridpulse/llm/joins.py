@@ -1,0 +1,47 @@
+"""Joining per-key results back to their rows, when one key may own a large share of them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridpulse.session import task_count
+
+# Only the heaviest keys are dealt over lanes: any key beyond these holds under a thousandth of the rows.
+HEAVY_KEYS = 1000
+MIN_ROWS_PER_LANE = 250
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, *, size: str, spread_by: str) -> DataFrame:
+    """Inner join of ``rows`` to the materialized ``lookup``, which has one row per ``key``.
+
+    The lookup's column ``size`` tells how many rows have the key. A heavy key's rows are dealt over several lanes by
+    a hash of ``spread_by``, and its lookup row is copied to each. Only the lane counts of ``HEAVY_KEYS`` keys are
+    broadcast.
+    """
+    n_lanes = F.least(F.ceil(F.col(size) / MIN_ROWS_PER_LANE), F.lit(task_count(rows.sparkSession)))
+    heavy = (
+        lookup.where(F.col(size) > MIN_ROWS_PER_LANE)
+        .select(F.xxhash64(key).alias("heavy_key"), size)
+        .orderBy(F.desc(size), "heavy_key")
+        .limit(HEAVY_KEYS)
+        .groupBy("heavy_key")
+        .agg(F.max(n_lanes).alias("n_lanes"))
+    )
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        marked = side.join(F.broadcast(heavy), F.xxhash64(key) == F.col("heavy_key"), "left")
+        return marked.withColumn("lane", lane).drop("heavy_key", "n_lanes")
+
+    dealt = with_lane(rows, F.pmod(F.xxhash64(spread_by), F.expr("coalesce(n_lanes, 1)")))
+    copied = with_lane(lookup, F.expr("explode(sequence(0L, coalesce(n_lanes, 1) - 1))"))
+    return dealt.join(copied.hint("merge"), [key, "lane"]).drop("lane")
+
+
+def row_key() -> Column:
+    """Names a document even where ids are null or repeated. Rows share it only if they share both id and text."""
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
+def annotate(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
+    """Set column ``name`` of ``docs`` from ``notes``, which has it once per ``row_key``; null where there is none."""
+    notes = notes.select(F.col("row_key").alias("noted_key"), name)
+    return docs.drop(name).join(notes, row_key() == notes["noted_key"], "left").drop(notes["noted_key"])
