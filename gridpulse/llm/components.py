@@ -1,0 +1,45 @@
+"""Connected components of a graph whose nodes are 64-bit integers."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridpulse.llm.joins import look_up
+from gridpulse.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From links between ``node`` and ``other``, give each ``node`` its ``root``, the smallest node it can reach.
+
+    Roots themselves get no row. Large-star and small-star steps alternate (Kiveris et al. 2014), so even a long chain
+    takes few passes. Neighbours are only ever aggregated or joined in lanes, never gathered.
+    """
+    edges = links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    while True:
+        edges = materialize(edges.distinct())
+        upward = edges.selectExpr("other AS node", "node AS other")
+        around = _neighbourhoods(edges.union(upward))
+        if around.where("smallest < node AND degree > 1").isEmpty():
+            return edges.withColumnRenamed("other", "root")
+        # Large star: a node hands its larger neighbours to the smallest node it knows.
+        handed = look_up(upward, around, "node", size="degree", spread_by="other")
+        edges = materialize(handed.selectExpr("other AS node", "least(node, smallest) AS other"))
+        # Small star: it then hands its smaller neighbours, and itself, to the smallest of them.
+        handed = look_up(edges, _neighbourhoods(edges), "node", size="degree", spread_by="other")
+        edges = handed.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other")
+
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("node").agg(F.min("other").alias("smallest"), F.count("*").alias("degree")))
+
+
+def spanning_links(links: np.ndarray) -> np.ndarray:
+    """Replace the links in one task, given as two rows, by at most one for each node that connect the same nodes."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+        ends = roots[ends]
+    return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
