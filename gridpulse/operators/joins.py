@@ -1,11 +1,11 @@
-"""Joins that check a size before they broadcast, and hold up when one square owns a large share of the rows."""
+"""Joins that check a size before they broadcast, and hold up when one key owns a large share of the rows."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.session import materialize
+from gridpulse.session import materialize, task_count
 
 # Largest table of narrow rows that is sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 250_000
@@ -13,9 +13,10 @@ BROADCAST_ROWS = 250_000
 # A join's hash table cannot spill to disk, so a task builds one only up to this many keys.
 HASHED_ROWS_PER_TASK = 1_000_000
 
-# Only the heaviest squares need splitting: any square beyond these holds under 1/500 of the rows.
-HEAVY_SQUARES = 500
+# Only the heaviest keys need splitting: any key beyond these holds under a thousandth of the rows.
+HEAVY_KEYS = 1000
 READINGS_PER_LANE = 2_000_000
+MIN_ROWS_PER_LANE = 250
 
 
 def is_small(table: DataFrame) -> bool:
@@ -54,7 +55,7 @@ def salted_join(
     left to be broadcast on an estimate.
     """
     heavy = sizes.where(F.col("n_rows") > rows_per_lane).select("square_id", "n_rows").dropna()
-    heavy = heavy.orderBy(F.desc("n_rows")).limit(HEAVY_SQUARES).collect()
+    heavy = heavy.orderBy(F.desc("n_rows")).limit(HEAVY_KEYS).collect()
     if not heavy:
         return rows.join(lookup.hint("merge"), "square_id", how)
     lanes_of = ", ".join(f"{square}L, {math.ceil(n_rows / rows_per_lane)}L" for square, n_rows in heavy)
@@ -74,3 +75,29 @@ def attach_summary(readings: DataFrame, summary: DataFrame) -> DataFrame:
     if is_small(summary):
         return readings.join(F.broadcast(summary), "square_id")
     return salted_join(readings, summary, summary, spread_by="ts", rows_per_lane=READINGS_PER_LANE)
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, *, size: str, spread_by: str) -> DataFrame:
+    """Inner join of ``rows`` to the materialized ``lookup``, which has one row per ``key``.
+
+    The lookup's column ``size`` tells how many rows have the key. A heavy key's rows are dealt over several lanes by
+    a hash of ``spread_by``, and its lookup row is copied to each. Only the lane counts of ``HEAVY_KEYS`` keys are
+    broadcast.
+    """
+    n_lanes = F.least(F.ceil(F.col(size) / MIN_ROWS_PER_LANE), F.lit(task_count(rows.sparkSession)))
+    heavy = (
+        lookup.where(F.col(size) > MIN_ROWS_PER_LANE)
+        .select(F.xxhash64(key).alias("heavy_key"), size)
+        .orderBy(F.desc(size), "heavy_key")
+        .limit(HEAVY_KEYS)
+        .groupBy("heavy_key")
+        .agg(F.max(n_lanes).alias("n_lanes"))
+    )
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        marked = side.join(F.broadcast(heavy), F.xxhash64(key) == F.col("heavy_key"), "left")
+        return marked.withColumn("lane", lane).drop("heavy_key", "n_lanes")
+
+    dealt = with_lane(rows, F.pmod(F.xxhash64(spread_by), F.expr("coalesce(n_lanes, 1)")))
+    copied = with_lane(lookup, F.expr("explode(sequence(0L, coalesce(n_lanes, 1) - 1))"))
+    return dealt.join(copied.hint("merge"), [key, "lane"]).drop("lane")
