@@ -40,7 +40,7 @@ class Template:
     def __post_init__(self):
         firsts = {control[:1] for control in self.controls}
         if any(len(control) < 2 or "\\" in control or firsts & set(control[1:]) for control in self.controls):
-            raise ValueError("Control strings need two characters, no backslash, and no other's first character inside.")
+            raise ValueError("A control string needs two characters, and no backslash or first character inside.")
 
     @property
     def controls(self) -> tuple[str, ...]:
@@ -64,7 +64,7 @@ class Template:
 
     def read_masked(self, rendered: Column, spans: Column) -> Column:
         """The unescaped text under each span of a loss mask."""
-        return F.transform(spans, lambda span: self.unescape(rendered.substr(span["start"] + 1, span["end"] - span["start"])))
+        return F.transform(spans, lambda at: self.unescape(rendered.substr(at["start"] + 1, at["end"] - at["start"])))
 
     def _first_characters(self) -> str:
         return "|".join(rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in self.controls)
@@ -146,6 +146,5 @@ def segment_of(turn: Column, turns_per_segment: int = TURNS_PER_SEGMENT) -> Colu
 
 def as_events(turns: DataFrame) -> DataFrame:
     """The log of a stored table of finished turns (``conv_id``, ``turn``, ``role``, ``text``): one message per row."""
-    return turns.selectExpr(
-        "conv_id", "turn", "monotonically_increasing_id() AS message_id", "turn AS seq", "'message' AS kind", "role", "text"
-    )
+    numbered = turns.withColumn("message_id", F.monotonically_increasing_id())
+    return numbered.selectExpr("conv_id", "turn", "message_id", "turn AS seq", "'message' AS kind", "role", "text")

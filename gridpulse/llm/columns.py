@@ -24,9 +24,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def reach_back(partial: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own)))
+        return F.transform(partial, lambda x, at: F.when(at < reach, x).otherwise(combine(partial[at - reach], x)))
 
     def scan(bound: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.greatest(F.size(bound), F.lit(1))).cast("int")), bound, reach_back)
+        last_power = F.log2(F.greatest(F.size(bound), F.lit(1))).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_power), bound, reach_back)
 
     return let(values, scan)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.llm.columns import let, whole_text
-from gridpulse.llm.joins import look_up
+from gridpulse.operators.joins import look_up
 from gridpulse.session import materialize
 
 # A phrase runs up to the next sentence mark, or for 1,024 characters. Phrases cover a text without gaps.
@@ -74,7 +74,7 @@ def digest(chunk: Column) -> Column:
 
 
 def chunk_store(docs: DataFrame) -> DataFrame:
-    """Every distinct ``chunk`` with its identifier: its ``digest``, and a ``variant`` that is 0 unless that collides."""
+    """Every distinct ``chunk`` with its identifier: its ``digest`` and a ``variant``, 0 unless digests collide."""
     cut = docs.select(F.explode(chunks(normalized())).alias("chunk"))
     by_digest = cut.groupBy(digest(F.col("chunk")).alias("digest")).agg(F.collect_set("chunk").alias("spellings"))
     return by_digest.selectExpr("digest", "posexplode(sort_array(spellings)) AS (variant, chunk)")

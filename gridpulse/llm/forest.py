@@ -13,7 +13,7 @@ PILOT_QUERIES = 64
 
 
 class Forest(NamedTuple):
-    """Complete binary trees. Node 1 is a root, node ``n`` has children ``2n`` and ``2n + 1``, and the last level is leaves.
+    """Complete binary trees. Node 1 is a root, and node ``n`` has the children ``2n`` and ``2n + 1``.
 
     ``planes[tree, node]`` is a unit normal followed by minus its offset. ``leaves[tree, leaf]`` are row numbers.
     """

@@ -79,7 +79,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def train_language_model(
     labelled: DataFrame, max_examples: int = MAX_EXAMPLES, false_rejections: float = 0.001
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``max_examples`` rows; null labels and texts without letters are skipped.
+    """Learn from at most ``max_examples`` of the rows that have a ``lang`` and a ``text`` with letters.
 
     The threshold is set to reject the share ``false_rejections`` of the calibration texts that were identified
     rightly. The model depends on neither the row order nor the cluster.

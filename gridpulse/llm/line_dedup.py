@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.values import as_column
 from gridpulse.llm.columns import let, whole_text
-from gridpulse.llm.joins import annotate, look_up, row_key
+from gridpulse.llm.row_keys import annotate, row_key
+from gridpulse.operators.joins import look_up
 from gridpulse.session import materialize
 
 MIN_SITES = 10
@@ -28,7 +29,7 @@ PADDING = " \t\x0b\x0c\r"
 def remove_boilerplate(
     docs: DataFrame, site: Column | str = "source", min_sites: int = MIN_SITES, keep_first: bool = False
 ) -> DataFrame:
-    """Take out of ``text`` each line that occurs on ``min_sites`` or more sites; add their numbers as ``removed_lines``.
+    """Take out of ``text`` each line that ``min_sites`` or more sites have; add their numbers as ``removed_lines``.
 
     Lines end at line feeds and are compared without their padding. Blank lines stay, and so do lines that only repeat
     within a few sites. All null sites count as one. Every row is returned: a text that loses nothing is unchanged,

@@ -124,9 +124,8 @@ def measure_recall(index: DataFrame, queries: DataFrame, k: int = N_NEIGHBOURS)
 
 def _search_shard(shard: dict, block: pa.StructArray, k: int, exhaustive: bool) -> pa.RecordBatch:
     shape = shard["n_trees"], shard["n_leaves"], -1
-    forest = Forest(
-        np.frombuffer(shard["planes"], np.float32).reshape(shape), np.frombuffer(shard["leaves"], np.int32).reshape(shape)
-    )
+    planes, leaves = np.frombuffer(shard["planes"], np.float32), np.frombuffer(shard["leaves"], np.int32)
+    forest = Forest(planes.reshape(shape), leaves.reshape(shape))
     vectors = np.frombuffer(shard["vectors"]).reshape(-1, shard["width"])
     ids, id_bounds = (np.frombuffer(shard[name], np.int64) for name in ("ids", "id_bounds"))
     largest, matches = np.abs(vectors).max(), []
@@ -134,7 +133,7 @@ def _search_shard(shard: dict, block: pa.StructArray, k: int, exhaustive: bool)
         rows = np.arange(len(vectors)) if exhaustive else forest.candidates(query, shard["n_visits"])
         if len(rows) > k + 1:
             # A matrix product rounds in its own order, so it only picks the finalists, with room for that rounding.
-            rough = np.concatenate([vectors.take(rows[at : at + 512], axis=0) @ query for at in range(0, len(rows), 512)])
+            rough = np.concatenate([vectors.take(rows[at : at + 512], 0) @ query for at in range(0, len(rows), 512)])
             rows = rows[rough >= np.partition(rough, -k - 1)[-k - 1] - 1e-12 * largest * np.abs(query).sum()]
         # Of equal vectors only the first k + 1 ids can be among the k nearest.
         counts = np.minimum(id_bounds[rows + 1] - id_bounds[rows], k + 1)

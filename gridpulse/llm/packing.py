@@ -29,7 +29,7 @@ RUNS_PER_SHARD = 4
 
 
 class OpenBins:
-    """Online best fit with at most ``limit`` open bins. Bit ``n`` of ``rooms`` is set if a bin has ``n`` places free."""
+    """Online best fit with at most ``limit`` open bins. Bit ``n`` of ``rooms`` is set if one has room for ``n``."""
 
     def __init__(self, capacity: int, limit: int):
         self.capacity, self.limit = capacity, limit
@@ -85,7 +85,8 @@ def cut_into_pieces(
 
     def cut_batch(texts: pa.Array) -> pa.Array:
         ended = (ids + ending for ids in as_uint32_bytes(encoder(texts)).to_pylist())
-        return pa.array([[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended], pa.list_(pa.binary()))
+        pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended]
+        return pa.array(pieces, pa.list_(pa.binary()))
 
     cut = docs.select("doc_id", per_batch(cut_batch, whole_text(), "array<binary>").alias("pieces"))
     return cut.selectExpr("doc_id", "posexplode(pieces) AS (piece, ids)").selectExpr(
@@ -122,7 +123,7 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = CAPACITY, open_bin
     n_shards = max(1, math.ceil(n_documents / DOCUMENTS_PER_SHARD))
     run = f"pmod(xxhash64(doc_id, piece), {n_shards * RUNS_PER_SHARD})"
     # Rows that share an id are ordered by their other plain columns, so that a repeated task places them alike.
-    plain = [F.col("row")[field.name] for field in pieces.schema if isinstance(field.dataType, (NumericType, BinaryType))]
+    plain = [F.col("row")[f.name] for f in pieces.schema if isinstance(f.dataType, (NumericType, BinaryType))]
     arriving = (
         pieces.selectExpr("struct(*) AS row", f"{run} div {RUNS_PER_SHARD} AS shard", f"{run} AS run", "length")
         .repartition(task_count(spark), "shard")

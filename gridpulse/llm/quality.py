@@ -33,6 +33,9 @@ SHORT_WORD = 3
 # How far a class's covariance is pulled towards the pooled one, and then towards the overall variances alone.
 POOLING, RIDGE = 0.05, 0.01
 
+# Added to the overall variances, so that a statistic that was constant in training cannot decide alone.
+LEAST_VARIANCE = 1e-4
+
 KEEP_FROM = 0.7
 
 
@@ -55,7 +58,7 @@ class QualityModel(NamedTuple):
 
 
 def text_statistics() -> Column:
-    """The transformed statistics of the whole ``text``, as an array. They are finite for any text, even an empty one."""
+    """The transformed statistics of the whole ``text``, as an array. They are finite even for an empty text."""
     classes = _character_classes()
 
     def measure_batch(texts: pa.Array) -> pa.Array:
@@ -113,7 +116,7 @@ def _discriminant(
 ) -> QualityModel:
     n_rows = max(counts.sum(), 1)
     centre = sums.sum(axis=0) / n_rows
-    variances = np.maximum(products.sum(axis=0).diagonal() / n_rows - centre**2, 0) + 1e-4
+    variances = np.maximum(products.sum(axis=0).diagonal() / n_rows - centre**2, 0) + LEAST_VARIANCE
     means = [total / count if count else centre for count, total in zip(counts, sums)]
     scatters = [product - count * np.outer(mean, mean) for count, mean, product in zip(counts, means, products)]
     pooled, classes = sum(scatters) / n_rows, []

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.values import as_column
 from gridpulse.llm.columns import let, running, whole_text
-from gridpulse.llm.joins import annotate, look_up, row_key
-from gridpulse.operators.joins import is_small
+from gridpulse.llm.row_keys import annotate, row_key
+from gridpulse.operators.joins import is_small, look_up
 from gridpulse.session import materialize
 
 
@@ -153,7 +153,8 @@ def _all_matches(text: Column) -> Column:
             touched = (F.get(reach, at - 1) > match["start"]) | (F.get(matches, at + 1)["start"] < match["end"])
             return (match["rule_no"] < len(BASE_RULES)) | ~touched.eqNullSafe(True)
 
-        return let(running(matches["end"], F.greatest), lambda reach: F.filter(matches, lambda m, at: stays(reach, m, at)))
+        reaches = running(matches["end"], F.greatest)
+        return let(reaches, lambda reach: F.filter(matches, lambda match, at: stays(reach, match, at)))
 
     opaque = F.filter(_matches(text, OPAQUE_RULE), is_mixed)
     return let(F.sort_array(F.concat(*[_matches(text, rule) for rule in BASE_RULES], opaque)), unexplained)
@@ -170,8 +171,8 @@ def _matches(text: Column, rule: Rule) -> Column:
             return running(F.transform(matches, lambda match, at: measure(gaps[at]) + measure(match)), operator.add)
 
         values = extracted(rule.group) if rule.group else matches
-        columns = {"match": matches, "value": values, "end": ends(F.length), "end_byte": ends(F.octet_length)}
-        zipped = F.arrays_zip(*columns.values()).cast("array<struct<match string, value string, end int, end_byte int>>")
+        named = "array<struct<match string, value string, end int, end_byte int>>"
+        zipped = F.arrays_zip(matches, values, ends(F.length), ends(F.octet_length)).cast(named)
         return F.transform(F.filter(zipped, lambda found: F.length(found["value"]) >= rule.min_chars), described)
 
     def described(found: Column) -> Column:

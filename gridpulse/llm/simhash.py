@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from gridpulse.llm import golay
 from gridpulse.llm.batches import bound_batches, elements_of, per_batch
 from gridpulse.llm.columns import whole_text
-from gridpulse.llm.components import connected_components, spanning_links
-from gridpulse.llm.joins import look_up
+from gridpulse.operators.components import connected_components
+from gridpulse.operators.joins import look_up
 from gridpulse.session import materialize, task_count
 
 SHINGLE_WORDS = 3
@@ -60,7 +60,8 @@ def drop_near_duplicates(
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     winners = _with_roots(distinct, max_distance).groupBy("root").agg(F.min("first").alias("first"))
     wanted = winners.select(F.struct("first.doc_id", "first.row_hash").alias("identity"))
-    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", _row_hash(docs).alias("row_hash")).alias("identity"))
+    identity = F.struct("doc_id", _row_hash(docs).alias("row_hash"))
+    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
     return rows.join(wanted.hint("merge"), "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
 
 
@@ -93,27 +94,33 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``. Equal fingerprints are searched as one."""
     prints = materialize(prints.select("doc_id", "fingerprint"))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows")))
+    distinct = _first_and_count(prints, "fingerprint", "doc_id", "n_rows")
     rooted = materialize(_with_roots(distinct, max_distance))
-    named = materialize(rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n_prints")))
+    named = _first_and_count(rooted, "root", "first", "n_prints").withColumnRenamed("first", "component_id")
     classes = materialize(look_up(rooted, named, "root", size="n_prints", spread_by="fingerprint"))
     members = look_up(prints, classes, "fingerprint", size="n_rows", spread_by="doc_id")
     return members.select("doc_id", "fingerprint", "component_id")
 
 
+def _first_and_count(rows: DataFrame, key: str, ids: str, count: str) -> DataFrame:
+    return materialize(rows.groupBy(key).agg(F.min(ids).alias("first"), F.count("*").alias(count)))
+
+
 def _with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
     roots = connected_components(find_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    return distinct.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def fuzzy_keys(prints: DataFrame) -> DataFrame:
     """One row for each ``fingerprint`` and each ``key`` of it. A key's two lowest bits tell its form."""
     segments = [F.expr(f"shiftrightunsigned(fingerprint, {low}) & {(1 << width) - 1}") for low, width in SEGMENTS]
-    decoded = prints.select("fingerprint", *[golay.indices_within_two(s).alias(f"near_{n}") for n, s in enumerate(segments)])
-    near = [F.col(f"near_{number}") for number in range(len(segments))]
+    indices = {f"near_{number}": golay.indices_within_two(segment) for number, segment in enumerate(segments)}
+    decoded, near = prints.withColumns(indices), list(map(F.col, indices))
 
-    def extended(keys: Column, indices: Column) -> Column:
-        return F.flatten(F.transform(keys, lambda key: F.transform(indices, lambda i: F.shiftleft(key, golay.INDEX_BITS) + i)))
+    def extended(keys: Column, endings: Column) -> Column:
+        shifted = F.transform(keys, lambda key: F.shiftleft(key, golay.INDEX_BITS))
+        return F.flatten(F.transform(shifted, lambda key: F.transform(endings, lambda index: key + index)))
 
     def marked(keys: Column, form: int) -> Column:
         return F.transform(keys, lambda key: 4 * key + form)
@@ -177,3 +184,15 @@ def _blocks(lists: pa.Array) -> Iterator[np.ndarray]:
 def _forest(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     links = np.stack([np.concatenate(side) for side in zip(*held)]).view(np.int64)
     return pa.record_batch([pa.array(side) for side in spanning_links(links)], names=["node", "other"])
+
+
+def spanning_links(links: np.ndarray) -> np.ndarray:
+    """Replace the links in one task, given as two rows, by at most one for each node that connect the same nodes."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+        ends = roots[ends]
+    return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
