@@ -126,13 +126,14 @@ def fold_events(events: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -
         .withColumn("segment", segment_of(F.col("turn"), turns_per_segment))
         .repartition("conv_id", "segment")
         .withColumns({"place": F.row_number().over(in_order), "first_delivery": F.rank().over(in_order)})
+        .where("place = first_delivery")
     )
     standing = numbered.withColumns(
         {
             "restart": F.max(F.when(is_restart, F.struct("place", "kind"))).over(all_events),
             "last_role": F.last("role", ignorenulls=True).over(all_events),
         }
-    ).where("place = first_delivery AND (restart IS NULL OR place >= restart.place AND restart.kind != 'delete')")
+    ).where("restart IS NULL OR place >= restart.place AND restart.kind != 'delete'")
     return standing.groupBy(*message).agg(
         whole_text(F.first("last_role")).alias("role"),
         F.expr("concat_ws('', sort_array(collect_list(struct(place, text))).text)").alias("text"),
