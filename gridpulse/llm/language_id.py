@@ -35,8 +35,8 @@ GLIMPSES = (8, 16, 32, 64)
 # One example in this many is kept from training to calibrate with.
 CALIBRATION_EVERY = 5
 
-# Whatever calibration finds, a text is rejected below the first probability and accepted from the second on.
-THRESHOLD_RANGE = (0.5, 0.9)
+# A text is rejected if its likeliest language has a calibrated probability below this (Chow 1970).
+MIN_CONFIDENCE = 0.6
 
 
 class LanguageModel(NamedTuple):
@@ -47,19 +47,18 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
     sharpness: float = 1.0
     damping: float = 1.0
-    threshold: float = 0.0
 
     def probabilities(self, means: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
         return _softmax(means @ self.weights * (self.sharpness * n_subwords / (n_subwords + self.damping))[:, None])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability as ``score``, and whether the text is ``rejected`` as doubtful.
 
     Only ``text`` is read. A null text or one without letters is ``und``, scores 0 and is rejected. Ties go to the
     language that sorts first. A model that saw no labels calls every text ``und`` but rejects none with letters.
     """
-    names = np.array([*model.languages, UNDETERMINED], object)
+    names, threshold = np.array([*model.languages, UNDETERMINED], object), min_confidence if model.languages else 0
     shared = docs.sparkSession.sparkContext.broadcast(model._replace(embeddings=np.asfortranarray(model.embeddings)))
 
     def identify_batch(texts: pa.Array) -> pa.Array:
@@ -68,7 +67,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         probabilities = fitted.probabilities(means, n_subwords) if fitted.languages else np.zeros((len(texts), 1))
         best = np.where(n_subwords > 0, probabilities.argmax(axis=1), -1)
         score = np.where(n_subwords > 0, probabilities.max(axis=1), 0.0)
-        columns = [pa.array(names[best], pa.string()), score, (n_subwords == 0) | (score < fitted.threshold)]
+        columns = [pa.array(names[best], pa.string()), score, (n_subwords == 0) | (score < threshold)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
 
     verdict = per_batch(identify_batch, whole_text(), "lang_pred string, score double, rejected boolean")
@@ -76,13 +75,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("lang_pred", verdict).withColumns(added)
 
 
-def train_language_model(
-    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, false_rejections: float = 0.001
-) -> LanguageModel:
+def train_language_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> LanguageModel:
     """Learn from at most ``max_examples`` of the rows that have a ``lang`` and a ``text`` with letters.
 
-    The threshold is set to reject the share ``false_rejections`` of the calibration texts that were identified
-    rightly. The model depends on neither the row order nor the cluster.
+    A fifth of them is kept from the descent to calibrate the probabilities. The model depends on neither the row
+    order nor the cluster.
     """
     sample = _sample(labelled, max_examples)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -100,7 +97,7 @@ def train_language_model(
     _descend(model, buckets, bounds, labels, np.flatnonzero(~spare), rng)
     rows = np.flatnonzero(spare) if spare.any() else np.arange(len(labels))
     means = np.array([embeddings[buckets[bounds[row] : bounds[row + 1]]].mean(axis=0) for row in rows])
-    return _calibrate(model, means, np.diff(bounds)[rows], labels[rows], false_rejections)
+    return _calibrate(model, means, np.diff(bounds)[rows], labels[rows])
 
 
 class Subwords(NamedTuple):
@@ -185,21 +182,15 @@ def _descend(
         model.weights[:] -= means.T @ blame * (rate / BATCH_SIZE)
 
 
-def _calibrate(
-    model: LanguageModel, means: np.ndarray, n_subwords: np.ndarray, labels: np.ndarray, false_rejections: float
-) -> LanguageModel:
-    """Fit the scale of the logits, then the threshold. Platt's (1999) soft targets keep the scale finite."""
+def _calibrate(model: LanguageModel, means: np.ndarray, n_subwords: np.ndarray, labels: np.ndarray) -> LanguageModel:
+    """Scale the logits for the least cross-entropy on unseen texts. Platt's (1999) soft targets keep that finite."""
     n_languages = len(model.languages)
     targets = (len(labels) * np.eye(n_languages)[labels] + 1) / (len(labels) + n_languages)
     scales = product(np.geomspace(0.25, 8, 16).tolist(), (1.0, 4.0, 16.0, 64.0, 256.0))
-    model = min(
+    return min(
         (model._replace(sharpness=sharpness, damping=damping) for sharpness, damping in scales),
         key=lambda trial: -np.sum(targets * np.log(trial.probabilities(means, n_subwords) + 1e-300)),
     )
-    probabilities = model.probabilities(means, n_subwords)
-    right = probabilities.max(axis=1)[probabilities.argmax(axis=1) == labels]
-    threshold = np.quantile(right, false_rejections, method="lower") if false_rejections * len(right) >= 1 else 0.0
-    return model._replace(threshold=float(np.clip(threshold, *THRESHOLD_RANGE)))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
