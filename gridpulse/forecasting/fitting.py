@@ -44,6 +44,7 @@ def fit_each(tasks: DataFrame, fit: Fit, keep: tuple[str, ...], waves: int = 3)
     train, report = fit.train, fit.report
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _keep_freed_memory()
         for batch in batches:
             outcomes = [_attempt(train, report, inputs) for inputs in batch["inputs"]]
             results = pa.RecordBatch.from_pylist(outcomes, arrow_schema)
@@ -57,6 +58,11 @@ def fit_each(tasks: DataFrame, fit: Fit, keep: tuple[str, ...], waves: int = 3)
     return prepared.mapInArrow(run, StructType([*prepared.schema.fields[:-1], *added.fields]))
 
 
+def _keep_freed_memory() -> None:
+    """Once a large block has been freed, glibc reuses smaller ones instead of faulting in new pages for every batch."""
+    np.empty(31 << 20, np.uint8)
+
+
 def _attempt(train: Callable, report: Callable, inputs: pa.StructScalar) -> dict:
     task = SimpleNamespace(**{name: _to_numpy(value) for name, value in inputs.items()})
     try:
