@@ -67,6 +67,16 @@ def arma_errors(series: np.ndarray, ar, ma, constant: float = 0.0) -> np.ndarray
     return np.array(errors[len(ma) :])
 
 
+def least_first_order_variance(values: np.ndarray, d: int, skip: int) -> float:
+    """The smallest mean squared error of ARIMA(1, d, 1) over a grid of both coefficients, with the best constant."""
+    series, (ar, ma) = np.diff(values, d), np.meshgrid(*[np.linspace(-0.99, 0.99, 100)] * 2)
+    error, unit, sums = 0, 0, np.zeros((3, *ar.shape))
+    for previous, value in zip(series[skip - 1 :], series[skip:]):
+        error, unit = value - ar * previous - ma * error, 1 - ma * unit
+        sums += [error * error, error * unit, unit * unit]
+    return (sums[0] - (d == 0) * sums[1] ** 2 / sums[2]).min() / (len(series) - skip)
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
