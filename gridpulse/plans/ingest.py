@@ -20,6 +20,9 @@ from gridpulse.sources.landing import LAYOUTS, Landing, Layout, read_landing_fol
 
 log = logging.getLogger(__name__)
 
+# The log names this many rejected files. The report has them all.
+LOGGED_REJECTIONS = 100
+
 
 class NoUsableFiles(RuntimeError):
     """No file in the landing area was accepted, so nothing was written."""
@@ -93,8 +96,8 @@ def storage_footprint(landing: Landing, output: str, layouts: Sequence[Layout] =
 
 
 def _report_rejections(verdicts: DataFrame) -> None:
-    """Log every rejected file, and stop if no other is left."""
-    for file in verdicts.where("verdict != 'accepted'").toLocalIterator():
+    """Log the first rejected files, and stop if none was accepted."""
+    for file in verdicts.where("verdict != 'accepted'").orderBy("file_name").take(LOGGED_REJECTIONS):
         where = f" (first at line {file.first_bad_line})" if file.n_bad else ""
         log.warning("Rejected %s: %s%s", file.file_name, file.verdict, where)
     if verdicts.where("verdict = 'accepted'").isEmpty():

@@ -11,12 +11,12 @@ SPARK_OUTPUT = re.compile(r"part-\d+-|reading_date=|_SUCCESS$|_temporary$|\.spar
 
 
 class Entry(NamedTuple):
-    """One item in a folder. ``uri_name`` is the name as Spark's ``_metadata.file_name`` spells it."""
+    """One item in a folder. ``uri_name`` is the folder's name and its own, as ``_metadata.file_path`` spells them."""
 
     name: str
     uri_name: str
     is_file: bool
-    n_bytes: int
+    n_bytes: int | None
     modified_ms: int
 
 
@@ -50,11 +50,17 @@ def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
     entries = []
     for status in system.listStatus(location):
         path = status.getPath()
-        uri_name = path.toUri().getRawPath().rpartition("/")[2]
+        uri_name = "/".join(path.toUri().getRawPath().split("/")[-2:])
         entries.append(Entry(path.getName(), uri_name, status.isFile(), status.getLen(), status.getModificationTime()))
     return sorted(entries)
 
 
+def find_entry(spark: SparkSession, folder: str, name: str) -> Entry:
+    """One file of a folder, without listing the others. A file that is gone has no size."""
+    path = f"{folder}/{name}"
+    return list_entries(spark, path)[0] if exists(spark, path) else Entry(name, name, True, None, 0)
+
+
 def read_first_line(spark: SparkSession, path: str) -> str | None:
     """A UTF-8 file's first line without byte-order mark or line end, or None for a zero-byte file."""
     system, location = _locate(spark, path)

@@ -1,5 +1,6 @@
 """Ingest from real CSV files."""
 
+import gzip
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,7 +10,7 @@ from gridpulse.operators import daily_files
 from gridpulse.plans.ingest import NoUsableFiles, ingest_folder, read_deliveries
 from gridpulse.queries.landing import FILE_MANIFEST_SQL, INGEST_DAILY_FILES_SQL, SCHEMA_CENSUS_SQL, storage_footprint
 from gridpulse.sources.files import Entry, list_entries
-from gridpulse.sources.landing import TEXT_TIME, read_landing_folder
+from gridpulse.sources.landing import QUOTED_LAYOUTS, TEXT_TIME, read_landing_folder
 from tests.compare import assert_matches_sql, csv_lines, rows, run_sql
 from tests.made_up import EPOCH_HEADER, TEXT_HEADER, awkward_files, write_landing_folder
 
@@ -100,10 +101,58 @@ def test_an_unreadable_file_is_reported_without_stopping(spark, tmp_path, monkey
     listing = [*list_entries(spark, folder), Entry("vanished.csv", "vanished.csv", True, 4, 0)]
     monkeypatch.setattr("gridpulse.sources.landing.list_entries", lambda *_: listing)
     census = daily_files.schema_census(read_landing_folder(spark, folder))
-    assert rows(census, "file_name", "status") == [("good.csv", "ok"), ("vanished.csv", "no_header")]
+    (_, good), (_, vanished) = rows(census, "file_name", "status")
+    assert good == "ok" and vanished.startswith("unreadable: java.io.FileNotFoundException")
     assert "Cannot read" in caplog.text
 
 
+def test_files_that_spark_cannot_read_are_reported_truthfully(spark, table, tmp_path):
+    names = ["_x.csv", ".x.csv", "activity-2013-12-02T06:00.csv"]
+    files = dict.fromkeys([*names, "activity-2013-12-01.csv"], [EPOCH_HEADER, "1,0,2"])
+    folder = write_landing_folder(tmp_path / "in", files)
+    # Made-up damage: this archive is cut off half-way.
+    packed = gzip.compress("\n".join(map(str, range(100_000))).encode())
+    (tmp_path / "in/cut.csv.gz").write_bytes(packed[:100_000])
+    landing = read_landing_folder(spark, folder)
+    sizes = {name: rest for name, *rest in rows(daily_files.file_manifest(landing), "file_name", "n_lines", "n_bytes")}
+    assert sizes == {name: [None if name in names else 1, 41] for name in files} | {"cut.csv.gz": [None, 100_000]}
+    status = dict(rows(daily_files.schema_census(landing), "file_name", "status"))
+    assert all(status[name].startswith("unreadable: ") for name in names) and "EOFException" in status["cut.csv.gz"]
+
+    assert rows(ingest_folder(spark, folder, f"{tmp_path}/out", table("watch_squares", [])), "traffic") == [(2.0,)]
+    (rejected,) = csv_lines(tmp_path / "out/rejected_files")
+    assert (rejected["file_name"], rejected["verdict"]) == (names[2], status[names[2]])
+
+
+def test_headers_are_read_by_executors_and_a_folder_of_parts_is_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridpulse.sources.landing.read_first_line", None)
+    write_landing_folder(tmp_path, {"plain.csv": ["a", "2"]})
+    parts = {"part-0": [None], "part-1": ["b", "2"], "part-2": ["3", "4"], "_SUCCESS": [None]}
+    write_landing_folder(tmp_path / "in parts.csv", parts)
+    write_landing_folder(tmp_path / "unrelated", {"notes.txt": ["remark"]})
+    landing = read_landing_folder(spark, str(tmp_path))
+    joined = landing.files.join(landing.lines, "file_id", "left")
+    assert rows(joined, "file_name", "header_line", "line_id", "line_text") == [
+        *[("in parts.csv", "b", number, str(number)) for number in (2, 3, 4)],
+        ("plain.csv", "a", 2, "2"),
+    ]
+
+
+def test_quotes_and_missing_markers_are_understood_only_on_request(spark, tmp_path):
+    header = '"note","SquareID", "Timestamp" ,InternetTraffic'
+    lines = ['"a,""b""","1",0," 2.5"', 'x,2,NA,"NaN"', '"",3,0,""', 'say "hi",4,0,<NA>']
+    # Made-up damage: a marker in the wrong case, text after a quote, and a quote that is never closed.
+    lines += ["x,5,0,na", 'x,6,0,"7"x', '"x,7,0,1,']
+    landing = read_landing_folder(spark, write_landing_folder(tmp_path, {"activity-2013-12-01.csv": [header, *lines]}))
+    assert rows(daily_files.bind_headers(landing.files), "header_problem") == [("missing_column",)]
+    parsed = daily_files.parse_lines(landing, QUOTED_LAYOUTS)
+    assert [row[1:] for row in rows(parsed, "line_id", "square_id", "traffic", "problem")] == [
+        (1, 2.5, None),
+        *[(square, None, None) for square in (2, 3, 4)],
+        *[(None, None, problem) for problem in ("bad_traffic", "bad_traffic", "surplus_fields")],
+    ]
+
+
 def test_storage_footprint_compares_the_files_with_the_table(spark, sample_dir):
     footprint = storage_footprint(spark, sample_dir).first()
     files = run_sql(FILE_MANIFEST_SQL, sample_dir).to_pandas().query("layout != 'ignored'")
