@@ -75,7 +75,7 @@ class CorrectedFacts:
     @staticmethod
     def _upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
         wins = "row_id >= coalesce(last_row_id, row_id)"
-        return stored.join(changes.hint("shuffle_hash"), READING_KEY, "full").selectExpr(
+        return stored.join(changes, READING_KEY, "full").selectExpr(
             *READING_KEY,
             f"if({wins}, new_traffic, traffic) AS traffic",
             f"if({wins} AND outcome = 'untouched', 'updated', coalesce(outcome, 'inserted')) AS outcome",
@@ -145,7 +145,7 @@ class HourlyTable:
         same_period = readings.where(F.col("ts").between(clock_time(earliest), clock_time(latest)))
         known = materialize(filter_by_keys(same_period, first, READING_KEY).select(*READING_KEY))
         self.late.keep_first(filter_by_keys(first, known, READING_KEY, "left_anti"), ["row_id"])
-        days = self.late.days_of(first)
+        days = self.late.partitions_of(first)
         refreshed = (
             self.hours.read(days)
             .join(hourly_sums(self.late.read(days)), ["square_id", "hour_ts"], "full")

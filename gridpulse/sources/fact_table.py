@@ -2,12 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.functions.times import calendar_date
+from gridpulse.functions.times import calendar_date, clock_time
 from gridpulse.functions.values import stored_traffic
 from gridpulse.sources.files import check_replaceable, stored_bytes
 from gridpulse.sources.tables import SCHEMAS
@@ -52,9 +52,19 @@ def write_facts(readings: DataFrame, path: str) -> int:
     return n_bytes
 
 
-def read_facts(spark: SparkSession, path: str, days: Sequence[date] | None = None) -> DataFrame:
-    """Read the fact table. With ``days``, the folders of all other days are left unread."""
+def read_facts(
+    spark: SparkSession,
+    path: str,
+    days: Sequence[date] | None = None,
+    since: datetime | None = None,
+    before: datetime | None = None,
+) -> DataFrame:
+    """Read the fact table, or only some ``days`` or a time range. The folders of all other days are left unread."""
     facts = spark.read.schema(f"{SCHEMAS['readings']}, {DAY_COLUMN} date").parquet(path)
     if days is not None:
         facts = facts.where(F.col(DAY_COLUMN).isin(*days))
+    if since is not None:
+        facts = facts.where((F.col(DAY_COLUMN) >= since.date()) & (F.col("ts") >= clock_time(since)))
+    if before is not None:
+        facts = facts.where((F.col(DAY_COLUMN) <= before.date()) & (F.col("ts") < clock_time(before)))
     return facts.drop(DAY_COLUMN)

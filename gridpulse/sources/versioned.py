@@ -38,7 +38,7 @@ FOLDERS_PER_DAY = 32
 
 
 class Commit(NamedTuple):
-    """``folders`` lists, per day, the folders under ``data`` that hold it. ``batch_id`` is a stream's last batch."""
+    """``folders`` lists each partition's folders under ``data``. ``batch_id`` is a stream's last batch."""
 
     version: int
     batch_id: int
@@ -48,39 +48,51 @@ class Commit(NamedTuple):
         return {folder.partition("/")[0] for of_day in self.folders.values() for folder in of_day}
 
 
+def bucket_of(n_buckets: int) -> Column:
+    """The bucket of a row's square."""
+    return F.pmod(F.xxhash64("square_id"), F.lit(n_buckets))
+
+
 class VersionedTable:
-    """A table that is changed day by day, by the date of ``time_column``, or as a whole if there is none."""
+    """A table that is changed partition by partition, or as a whole if it has none.
+
+    The partitions are the dates of ``time_column``, or else ``n_buckets`` buckets of squares.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str | None = None, n_buckets: int = 0):
         self.spark, self.path, self.schema, self.time_column = spark, path, StructType.fromDDL(schema), time_column
+        self.n_buckets, self.partition_name = n_buckets, f"bucket_of_{n_buckets}" if n_buckets else DAY_COLUMN
         self._seen = Commit(version=0, batch_id=-1, folders={})
         self._last_used_in: dict[OwnFolder, int] = {}
+        if n_buckets and any(f"/{self.partition_name}=" not in own[0] for own in self._latest().folders.values()):
+            raise ValueError(f"{path} was not written with {n_buckets} buckets.")
 
     def exists(self) -> bool:
         return self._latest().version > 0
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows of the latest commit, of all days or only the given ones."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the latest commit, of all partitions or only the given ones."""
         folders = [
             f"{self.path}/data/{folder}"
-            for day, of_day in self._latest().folders.items()
-            if days is None or day in days
-            for folder in of_day
+            for partition, own in self._latest().folders.items()
+            if partitions is None or partition in partitions
+            for folder in own
         ]
         if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days that ``rows`` belong to. The calendar bounds their number."""
-        if self.time_column is None:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to. The calendar or ``n_buckets`` bounds their number."""
+        if not (self.time_column or self.n_buckets):
             return [WHOLE_TABLE]
-        days = rows.select(calendar_date(self.time_column).alias("day")).distinct()
-        return [row.day or NO_DAY for row in days.select(F.col("day").cast("string")).collect()]
+        partition = calendar_date(self.time_column) if self.time_column else bucket_of(self.n_buckets)
+        found = rows.select(partition.alias("name")).distinct()
+        return [row.name or NO_DAY for row in found.select(F.col("name").cast("string")).collect()]
 
-    def replace(self, rows: DataFrame, days: Collection[str] | None = None, batch_id: int | None = None) -> None:
-        """Swap the given days, or the whole table, for ``rows``.
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None) -> None:
+        """Swap the given partitions, or the whole table, for ``rows``.
 
         A stream passes its ``batch_id``; a batch that is already committed is then ignored when it is replayed.
         """
@@ -88,13 +100,14 @@ class VersionedTable:
         if batch_id is not None and batch_id <= latest.batch_id:
             return
         change = OwnFolder(self.spark, f"{self.path}/data", "change")
-        folders = {day: kept for day, kept in latest.folders.items() if days is not None and day not in days}
+        replaced = latest.folders if partitions is None else set(partitions)
+        folders = {name: kept for name, kept in latest.folders.items() if name not in replaced}
         rows = rows.to(self.schema)
-        if crowded := [day for day, kept in folders.items() if len(kept) >= FOLDERS_PER_DAY]:
+        if crowded := [name for name, kept in folders.items() if len(kept) >= FOLDERS_PER_DAY]:
             rows = rows.unionByName(self.read(crowded))
-            folders = {day: kept for day, kept in folders.items() if day not in crowded}
-        for day, folder in self._write(rows, change).items():
-            folders[day] = [*folders.get(day, []), folder]
+            folders = {name: kept for name, kept in folders.items() if name not in crowded}
+        for name, folder in self._write(rows, change).items():
+            folders[name] = [*folders.get(name, []), folder]
         commit = Commit(latest.version + 1, latest.batch_id if batch_id is None else batch_id, folders)
         publish_line(self.spark, self._commit_path(commit.version), json.dumps(commit._asdict()))
         self._seen, self._last_used_in[change] = commit, commit.version
@@ -108,7 +121,7 @@ class VersionedTable:
         """Append the rows whose key is not stored yet, reading only their days. Repeating it changes nothing."""
         if self.exists():
             rows = materialize(rows)
-            known = filter_by_keys(self.read(self.days_of(rows)), rows, key).select(*key)
+            known = filter_by_keys(self.read(self.partitions_of(rows)), rows, key).select(*key)
             rows = filter_by_keys(rows, materialize(known), key, "left_anti")
         self.append(rows)
 
@@ -123,10 +136,10 @@ class VersionedTable:
             self.append(rows, batch_id)
             return
         rows = materialize(rows)
-        rivals = filter_by_keys(self.read(self.days_of(rows)), rows, READING_KEY)
+        rivals = filter_by_keys(self.read(self.partitions_of(rows)), rows, READING_KEY)
         entrants = rivals.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
         winners = materialize(first_per_reading(entrants, [*precedence, "is_new"], n=F.count("*")).where("is_new"))
-        upset_days = self.days_of(winners.where("n > 1"))
+        upset_days = self.partitions_of(winners.where("n > 1"))
         changes = winners.drop("is_new", "n")
         if upset_days:
             changes = filter_by_keys(self.read(upset_days), winners, READING_KEY, "left_anti").unionByName(changes)
@@ -135,11 +148,11 @@ class VersionedTable:
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
     ) -> list[str]:
-        """Rewrite the days that ``changes`` touch as ``combine(stored, changes)``, and return those days."""
-        days = self.days_of(changes)
-        if days:
-            self.replace(combine(self.read(days), changes), days, batch_id)
-        return days
+        """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``, and return them."""
+        touched = self.partitions_of(changes)
+        if touched:
+            self.replace(combine(self.read(touched), changes), touched, batch_id)
+        return touched
 
     def stale_folders(self) -> list[str]:
         """Folders of superseded or abandoned changes, which can be purged once no job is using the table."""
@@ -157,12 +170,17 @@ class VersionedTable:
         return f"{self.path}/commits/{version:010d}.json"
 
     def _write(self, rows: DataFrame, change: OwnFolder) -> dict[str, str]:
-        """Write rows to a new folder and return where each of their days went."""
-        if self.time_column is None:
+        """Write rows to a new folder and return where each of their partitions went."""
+        if self.time_column:
+            write_by_day(rows, change.path, self.time_column, "errorifexists")
+        elif self.n_buckets:
+            name = self.partition_name
+            dealt = rows.withColumn(name, bucket_of(self.n_buckets)).hint("rebalance", name)
+            dealt.write.parquet(change.path, partitionBy=name, compression="snappy")
+        else:
             rows.write.parquet(change.path, compression="snappy")
             return {WHOLE_TABLE: change.name}
-        write_by_day(rows, change.path, self.time_column, "errorifexists")
-        prefix = f"{DAY_COLUMN}="
+        prefix = f"{self.partition_name}="
         names = [name for name in list_names(self.spark, change.path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{change.name}/{name}" for name in names}
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Readings may come days late and still have to count, so no watermark could ever release Spark's state. The stored
-tables are the state instead: each micro-batch is pre-aggregated and merged into the days it touches, in a commit
-that records the batch id. A batch that is replayed after a stop is recognised and not applied twice.
+tables are the state instead: each micro-batch is pre-aggregated and merged into the days or buckets it touches, in a
+commit that records the batch id. A batch that is replayed after a stop is recognised and not applied twice.
 """

@@ -1,17 +1,24 @@
 """Continuous ingest. Stored rows keep the rank that won them their place, so arrival order does not matter."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.operators import daily_files, feeds
 from gridpulse.plans.incremental import quarantine_table
 from gridpulse.session import materialize, run_together, staged
-from gridpulse.sources.files import Entry
-from gridpulse.sources.landing import LAYOUTS, Layout, read_landing_folder
+from gridpulse.sources.files import Entry, escape_glob, find_entry, list_entries
+from gridpulse.sources.landing import HIDDEN_NAME, LAYOUTS, Landing, Layout, archived, read_entries
 from gridpulse.sources.tables import SCHEMAS
 from gridpulse.streaming.job import StreamJob, file_source
 
+# A batch tries this many unreadable files again, and after so many batches the inbox is searched for unseen files.
+RETRIED_FILES = 100
+SWEEP_EVERY = 100
+
 
 class FeedDeduplication(StreamJob):
     """The epoch feed as a fact table with the lowest ``row_id`` per square and time, however late a repeat comes."""
@@ -33,11 +40,10 @@ class FeedDeduplication(StreamJob):
         return self.facts.read()
 
 
-class LandingIngest(StreamJob):
-    """Ingests the daily CSV files that appear in ``inbox``, validating each as a whole.
+class FileIngest(StreamJob):
+    """Ingests the daily files that appear in ``inbox``, validating each as a whole.
 
-    The stream carries only the files' paths; their lines are read by an ordinary, splittable scan. Among repeats the
-    file that landed first (by modification time) wins. Files must be moved into the inbox complete.
+    Among repeats, the first by ``landed_at`` and then by ``line_id`` wins.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inbox: str, layouts: Sequence[Layout] = LAYOUTS):
@@ -48,29 +54,70 @@ class LandingIngest(StreamJob):
         verdict = "file_name string, verdict string, n_bad bigint, first_bad_line bigint"
         self.rejected = self.table("rejected_files", verdict)
 
+    def merge(self, landing: Landing) -> None:
+        """Store the accepted rows and then the rejections, which replace earlier ones. Repeating it changes nothing."""
+        with staged(daily_files.parse_lines(landing, self.layouts), "parsed-lines") as parsed:
+            verdicts = materialize(daily_files.file_verdicts(landing.files, parsed, self.layouts))
+            readings = daily_files.accepted_readings(parsed, verdicts)
+            self.facts.keep_first(readings, ["landed_at", "line_id", "file_name"])
+        others = self.rejected.read().join(verdicts, "file_name", "left_anti")
+        self.rejected.replace(others.unionByName(verdicts.where("verdict != 'accepted'").drop("file_id")))
+
+    def read(self) -> DataFrame:
+        return self.facts.read().drop("landed_at", "line_id")
+
+
+class LandingIngest(FileIngest):
+    """For CSV files, which must be moved into the inbox complete. A file landed at its modification time.
+
+    The stream carries only the files' paths; their lines are read by an ordinary, splittable scan. A file that could
+    not be read is tried again with later batches.
+    """
+
     def arrivals(self, files_per_batch: int = 100) -> DataFrame:
         """The stream to start this job on."""
         listing = "path string, modificationTime timestamp, length bigint, content binary"
         return file_source(self.spark, files_per_batch).load(self.inbox, "binaryFile", listing).select("path")
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._sweep()
+        return super().start(stream, every)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        unread = self.rejected.read().where(F.col("verdict").startswith(daily_files.UNREADABLE))
+        retried = unread.orderBy(F.hash("file_name", F.lit(batch_id))).take(RETRIED_FILES)
         # A batch has at most files_per_batch rows.
-        names = {row.path.rpartition("/")[2] for row in batch.collect()}
+        names = {row.path.rpartition("/")[2] for row in batch.collect()} | {row.file_name for row in retried}
+        self._merge_claimed(find_entry(self.spark, self.inbox, name) for name in sorted(names))
+        if (batch_id + 1) % SWEEP_EVERY == 0:
+            self._sweep()
 
-        def wanted(entry: Entry) -> bool:
-            # A zero-byte file starts a batch but yields no row in it.
-            arrived = entry.name in names or entry.n_bytes == 0
-            return arrived and any(layout.claims(entry.name) for layout in self.layouts)
+    def _sweep(self) -> None:
+        """Report the files for which the stream yields no row: those of zero bytes or with hidden names."""
+        entries = list_entries(self.spark, self.inbox)
+        self._merge_claimed(e for e in entries if e.is_file and (e.n_bytes == 0 or HIDDEN_NAME.search(e.name)))
 
-        landing = read_landing_folder(self.spark, self.inbox, wanted)
-        with staged(daily_files.parse_lines(landing, self.layouts), "parsed-lines") as parsed:
-            verdicts = materialize(daily_files.file_verdicts(landing.files, parsed, self.layouts))
-            readings = daily_files.accepted_readings(parsed, verdicts)
-            run_together(
-                self.spark,
-                lambda: self.facts.keep_first(readings, ["landed_at", "line_id", "file_name"], batch_id),
-                lambda: self.rejected.insert_missing(verdicts.where("verdict != 'accepted'"), ["file_name"]),
-            )
+    def _merge_claimed(self, entries: Iterable[Entry]) -> None:
+        if claimed := [entry for entry in entries if any(layout.claims(entry.name) for layout in self.layouts)]:
+            self.merge(read_entries(self.spark, self.inbox, claimed))
 
-    def read(self) -> DataFrame:
-        return self.facts.read().drop("landed_at", "line_id")
+
+class ParcelIngest(FileIngest):
+    """For files that a collector hands on in parcels, with their true arrival times and line ids.
+
+    A parcel is a folder with the tables ``landing_files`` and ``landing_lines`` for some whole files. It must be moved
+    into the inbox complete, and no ``file_id`` may occur in two parcels.
+    """
+
+    def arrivals(self, files_per_batch: int = 100) -> DataFrame:
+        """The stream to start this job on: the rows of every parcel's ``landing_files``."""
+        source = file_source(self.spark, files_per_batch).schema(SCHEMAS["landing_files"])
+        parcel = F.regexp_extract("_metadata.file_path", r"(.*)/landing_files\.parquet", 1).alias("parcel")
+        return source.parquet(f"{escape_glob(self.inbox)}/*/landing_files.parquet").select("*", parcel)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A batch touches at most files_per_batch parcels.
+        if parcels := [escape_glob(unquote(row.parcel)) for row in batch.select("parcel").distinct().collect()]:
+            tables = [f"{parcel}/landing_lines.parquet" for parcel in parcels]
+            lines = self.spark.read.schema(SCHEMAS["landing_lines"]).parquet(*tables)
+            self.merge(archived(batch.drop("parcel"), lines))

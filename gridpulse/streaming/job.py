@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from gridpulse.sources.tables import SCHEMAS
 from gridpulse.sources.versioned import VersionedTable
 
+# State that is kept per square is cut into this many buckets, and a batch reads and rewrites only those it touches.
+N_BUCKETS = 32
+
 
 def file_source(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader for new files in a folder. By default Spark would ignore one that is a week older than the newest."""
@@ -25,8 +28,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def table(self, name: str, schema: str, time_column: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, time_column)
+    def table(self, name: str, schema: str, time_column: str | None = None, n_buckets: int = 0) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, time_column, n_buckets)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from gridpulse.functions.statistics import fence_side
 from gridpulse.operators import evaluation
 from gridpulse.operators.anomalies import ALERT_COLUMNS, iqr_fences
-from gridpulse.operators.extracts import select_squares
-from gridpulse.operators.joins import broadcast_if_small
 from gridpulse.operators.resample import hourly_means, means_of_sums
 from gridpulse.operators.splits import OPEN_ENDED, Split
-from gridpulse.session import materialize
-from gridpulse.streaming.job import StreamJob
+from gridpulse.sources.versioned import bucket_of
+from gridpulse.streaming.job import N_BUCKETS, StreamJob
 from gridpulse.streaming.traffic import HOURLY_SUMS, add_to_hours
 
 
@@ -45,27 +43,35 @@ class AnomalyAlerts(StreamJob):
 class ForecastErrors(StreamJob):
     """The daily error of each model's latest ``runs``, as actual readings come in.
 
-    Predictions pair with points by position, so one late hour shifts all later pairs of its square. Error sums are
-    therefore kept per square; a batch scores only the squares it touches again, and the city's table adds them up.
+    Predictions pair with points by position, so one late hour shifts all later pairs of its square. Hours and runs
+    are therefore stored in buckets of squares. A batch scores only the buckets it touches again, and the city's table
+    adds up the buckets' error sums. The runs are stored when the job is first set up, and then stay fixed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, runs: DataFrame, split: Split = OPEN_ENDED):
+    def __init__(
+        self, spark: SparkSession, folder: str, runs: DataFrame, split: Split = OPEN_ENDED, n_buckets: int = N_BUCKETS
+    ):
         super().__init__(spark, folder)
-        self.runs, self.split = materialize(evaluation.latest_runs(runs)), split
-        day = "model_name string, protocol string, reading_date date, n_pairs bigint"
-        self.hours = self.table("hours", HOURLY_SUMS, "hour_ts")
-        self.sums = self.table("square_errors", f"square_id bigint, {day}, absolute double, squared double")
+        self.split, self.bucket = split, bucket_of(n_buckets).cast("string").alias("bucket")
+        model = "model_name string, protocol string"
+        run, day = f"run_id bigint, square_id bigint, {model}", f"{model}, reading_date date, n_pairs bigint"
+        self.runs = self.table("runs", f"{run}, predictions array<double>", n_buckets=n_buckets)
+        self.hours = self.table("hours", HOURLY_SUMS, n_buckets=n_buckets)
+        self.sums = self.table("bucket_errors", f"bucket string, {day}, absolute double, squared double")
         self.scores = self.table("scores", f"{day}, mae double, rmse double")
+        if not self.runs.exists():
+            self.runs.replace(evaluation.latest_runs(runs))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where(~self.split.is_train("ts"))
-        if not add_to_hours(self.hours, arrived, batch_id):
+        if not (buckets := add_to_hours(self.hours, batch.where(~self.split.is_train("ts")), batch_id)):
             return
-        touched = broadcast_if_small(materialize(arrived.select("square_id").distinct()))
-        actuals = evaluation.actuals(means_of_sums(select_squares(self.hours.read(), touched)), self.split)
-        runs = select_squares(self.runs, touched)
-        rescored = evaluation.daily_error_sums(evaluation.pair_runs(runs, actuals))
-        unchanged = self.sums.read().join(touched, "square_id", "left_anti")
+        actuals = evaluation.actuals(means_of_sums(self.hours.read(buckets)), self.split)
+        rescored = (
+            evaluation.daily_error_sums(evaluation.pair_runs(self.runs.read(buckets), actuals))
+            .groupBy(self.bucket, "model_name", "protocol", "reading_date")
+            .agg(*[F.sum(name).alias(name) for name in ("n_pairs", "absolute", "squared")])
+        )
+        unchanged = self.sums.read().where(~F.col("bucket").isin(buckets))
         self.sums.replace(unchanged.unionByName(rescored), batch_id=batch_id)
 
         n_pairs = F.sum("n_pairs")

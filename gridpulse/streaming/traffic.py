@@ -9,7 +9,7 @@ from gridpulse.operators.extracts import select_squares
 from gridpulse.operators.resample import add_hourly_sums, hourly_sums, means_of_sums
 from gridpulse.operators.totals import rank_squares
 from gridpulse.sources.versioned import VersionedTable
-from gridpulse.streaming.job import StreamJob
+from gridpulse.streaming.job import N_BUCKETS, StreamJob
 
 HOURLY_SUMS = "square_id bigint, hour_ts timestamp_ntz, total double, n_values bigint"
 
@@ -36,10 +36,10 @@ class HourlyMeans(StreamJob):
 class SquareTotals(StreamJob):
     """Every square's total, published after each batch, with when the square was last heard from."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = N_BUCKETS):
         super().__init__(spark, folder)
         sums = "whole double, fraction double, n_rows bigint, n_missing bigint"
-        self.totals = self.table("totals", f"square_id bigint, {sums}, last_ts timestamp_ntz")
+        self.totals = self.table("totals", f"square_id bigint, {sums}, last_ts timestamp_ntz", n_buckets=n_buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         traffic = finite("traffic")
@@ -51,9 +51,12 @@ class SquareTotals(StreamJob):
             F.count_if(traffic.isNull()).alias("n_missing"),
             F.max("ts").alias("last_ts"),
         )
+        self.totals.merge(arrived, self._added, batch_id)
+
+    @staticmethod
+    def _added(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("whole", "fraction", "n_rows", "n_missing")]
-        both = self.totals.read().unionByName(arrived)
-        self.totals.replace(both.groupBy("square_id").agg(*sums, F.max("last_ts").alias("last_ts")), batch_id=batch_id)
+        return stored.unionByName(arrived).groupBy("square_id").agg(*sums, F.max("last_ts").alias("last_ts"))
 
     def read(self) -> DataFrame:
         totals = self.totals.read().selectExpr(
@@ -69,17 +72,19 @@ class RollingWindows(StreamJob):
     A batch recomputes the squares it has rows for and stamps them with its id.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, width: int = 24):
+    def __init__(self, spark: SparkSession, folder: str, width: int = 24, n_buckets: int = N_BUCKETS):
         super().__init__(spark, folder)
         self.width = width
         self.windows = self.table(
             "windows",
             "square_id bigint, hours array<struct<hour_ts: timestamp_ntz, total: double, n_values: bigint>>, "
             "rolling_mean double, rolling_std double, batch_id bigint",
+            n_buckets=n_buckets,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored, touched = self.windows.read(), batch.select("square_id").distinct()
+        buckets = self.windows.partitions_of(batch)
+        stored, touched = self.windows.read(buckets), batch.select("square_id").distinct()
         earlier = select_squares(stored, touched).selectExpr("square_id", "inline(hours)")
         age = F.row_number().over(Window.partitionBy("square_id").orderBy(F.desc("hour_ts")))
         mean, full = F.col("total") / F.col("n_values"), F.count("*") == self.width
@@ -95,7 +100,7 @@ class RollingWindows(StreamJob):
                 F.lit(batch_id).alias("batch_id"),
             )
         )
-        self.windows.replace(stored.join(touched, "square_id", "left_anti").unionByName(changed), batch_id=batch_id)
+        self.windows.replace(stored.join(touched, "square_id", "left_anti").unionByName(changed), buckets, batch_id)
 
     def read(self, changed_since: int = 0) -> DataFrame:
         """All squares, or only those touched from the batch ``changed_since`` on."""

@@ -40,6 +40,9 @@ def test_one_day_is_read_without_the_others(spark, table, tmp_path):
         # Made-up damage: reading this day would fail.
         part.write_bytes(b"not parquet")
     assert rows(read_facts(spark, str(tmp_path), [date(2013, 12, 16)])) == [(1, MONDAY, 1.0)]
+    noon = MONDAY.replace(hour=12)
+    assert rows(read_facts(spark, str(tmp_path), since=MONDAY, before=noon)) == [(1, MONDAY, 1.0)]
+    assert rows(read_facts(spark, str(tmp_path), since=MONDAY.replace(second=1), before=noon)) == []
 
 
 def test_csv_export_returns_exactly_what_was_written(table, tmp_path):

@@ -1,6 +1,9 @@
 """Streams end where a batch over the same rows does, despite late rows and a stop in the middle of a batch."""
 
+import gzip
 import os
+from dataclasses import replace
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -11,7 +14,9 @@ from gridpulse.operators import feeds
 from gridpulse.operators.dedup import first_per_reading
 from gridpulse.operators.resample import hourly_means
 from gridpulse.operators.totals import rank_squares, square_totals
-from gridpulse.streaming.deliveries import FeedDeduplication, LandingIngest
+from gridpulse.sources.files import list_entries
+from gridpulse.sources.landing import EPOCH_TIME
+from gridpulse.streaming.deliveries import FeedDeduplication, LandingIngest, ParcelIngest
 from gridpulse.streaming.job import stream_table
 from gridpulse.streaming.monitoring import AnomalyAlerts, ForecastErrors
 from gridpulse.streaming.traffic import HourlyMeans, RollingWindows, SquareTotals
@@ -102,7 +107,7 @@ def test_late_rows_withdraw_an_alert_and_fences_stay_fixed(spark, table, deliver
     assert rows(deliver(job([0]))) == [(1, SPLIT + 30 * HOUR, -3.0, -1.0, 7.0, "low")]
 
 
-@pytest.mark.parametrize("stop_at", ["square_errors", "scores"])
+@pytest.mark.parametrize("stop_at", ["bucket_errors", "scores"])
 def test_a_late_hour_shifts_the_pairs_after_it(spark, table, deliver, stopped_before_commit, tmp_path, stop_at):
     forecasts = [(50, 1, [0.0, 0.0]), (51, 1, [10.0, 20.0]), (52, 2, [7.0])]
     runs = table("forecast_runs", [(run, square, "m", "p", values, None, None) for run, square, values in forecasts])
@@ -118,6 +123,56 @@ def test_a_late_hour_shifts_the_pairs_after_it(spark, table, deliver, stopped_be
     assert by_day(deliver(job)) == [(16, 2, 4, 5), (17, 1, 2, 2)]
 
 
+@pytest.mark.parametrize("job_type", [ForecastErrors, SquareTotals, RollingWindows])
+def test_a_batch_for_one_square_neither_reads_nor_writes_other_buckets(spark, table, deliver, tmp_path, job_type):
+    if job_type is ForecastErrors:
+        runs = table("forecast_runs", [(n, n, "m", "p", [0.0], None, None) for n in range(40)])
+        job_type = partial(job_type, runs=runs)
+    job = job_type(spark, str(tmp_path / "job"), n_buckets=8)
+    deliver(job, [(square, SPLIT, 1.0) for square in range(40)])
+    own = spark.sql("SELECT concat('bucket_of_8=', pmod(xxhash64(7L), 8))").first()[0]
+    parts = tmp_path.glob("job/*/data/*/bucket*/*.parquet")
+    before = {part: part.read_bytes() for part in parts if part.parent.name != own}
+    for part in before:
+        # Made-up damage: reading any other bucket would fail.
+        part.write_bytes(b"not parquet")
+    made_up.write_tables(tmp_path / "inbox", {"readings": [(7, SPLIT + SLOT, 81.0)]})
+    job.catch_up(stream_table(spark, str(tmp_path / "inbox"), "readings"))
+    for part, content in before.items():
+        part.write_bytes(content)
+    assert len(before) >= 7
+    assert {part.parent.name for part in tmp_path.glob("job/*/data/*/bucket*/*.parquet") if part not in before} == {own}
+    assert rows(job.read(), "mae") == [(2.0,)] if isinstance(job, ForecastErrors) else job.read().count() == 40
+    with pytest.raises(ValueError, match="buckets"):
+        job_type(spark, str(tmp_path / "job"), n_buckets=9)
+
+
+def test_among_files_that_landed_together_the_lowest_line_id_wins(spark, tmp_path):
+    job = ParcelIngest(spark, str(tmp_path / "job"), str(tmp_path / "inbox"))
+    for file_id, lines in enumerate([{1: "5,0,10", 3: "6,0,30"}, {2: "6,0,20"}]):
+        parcel = tmp_path / f"inbox/parcel {file_id}"
+        parcel.mkdir(parents=True)
+        files = [(file_id, f"activity-2013-12-0{file_id}.csv", EPOCH_HEADER, SPLIT)]
+        made_up.write_tables(parcel, {"landing_files": files, "landing_lines": [(n, file_id, lines[n]) for n in lines]})
+        job.catch_up(job.arrivals())
+    assert rows(job.read(), "square_id", "traffic") == [(5, 10.0), (6, 20.0)]
+
+
+def test_batches_retry_an_unreadable_file_and_never_list_the_inbox(spark, tmp_path, monkeypatch):
+    inbox, listed = tmp_path / "inbox", []
+    monkeypatch.setattr(f"{LandingIngest.__module__}.list_entries", lambda *at: listed.append(at) or list_entries(*at))
+    job = LandingIngest(spark, str(tmp_path / "job"), str(inbox), [replace(EPOCH_TIME, file_pattern="*")])
+    # Made-up damage: this file is not compressed, as its name claims.
+    made_up.write_landing_folder(inbox, {"first.gz": [EPOCH_HEADER]})
+    job.catch_up(job.arrivals())
+    assert job.rejected.read().first().verdict.startswith("unreadable: ")
+    (inbox / "first.gz").write_bytes(gzip.compress(f"{EPOCH_HEADER}\n1,0,1".encode()))
+    made_up.write_landing_folder(inbox, {f"{square}.csv": [EPOCH_HEADER, f"{square},0,1"] for square in (2, 3)})
+    job.catch_up(job.arrivals(files_per_batch=1))
+    assert rows(job.read(), "square_id") == [(1,), (2,), (3,)] and job.rejected.read().isEmpty()
+    assert len(listed) == 2, "once for each start"
+
+
 def test_the_file_that_landed_first_wins_whenever_it_is_seen(spark, stopped_before_commit, tmp_path):
     inbox = tmp_path / "inbox"
     job = LandingIngest(spark, str(tmp_path / "job"), str(inbox))
