@@ -13,20 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import gridpulse
+from gridpulse.functions.times import clock_time
 from gridpulse.operators.daily_files import file_manifest, schema_census
+from gridpulse.operators.splits import OPEN_ENDED, Split
 from gridpulse.plans.explore import explore
 from gridpulse.plans.ingest import NoUsableFiles, ingest_folder, read_deliveries
+from gridpulse.plans.next_week import HORIZON, forecast_next_week
 from gridpulse.plans.stages import STAGES, run_stages, summarize_run
 from gridpulse.plans.studies import STUDIES, Study, run_study
 from gridpulse.queries.catalog import all_queries
 from gridpulse.session import build_session
 from gridpulse.sources.csv_export import write_csv
 from gridpulse.sources.fact_table import read_facts, write_parquet
-from gridpulse.sources.landing import EPOCH_TIME, TEXT_TIME, Layout, read_landing_folder
+from gridpulse.sources.landing import EPOCH_TIME, MISSING_MARKERS, TEXT_TIME, Layout, read_landing_folder
 from gridpulse.sources.tables import SCHEMAS
 from gridpulse.sources.versioned import VersionedTable
-from gridpulse.streaming.deliveries import FeedDeduplication, LandingIngest
-from gridpulse.streaming.job import stream_table
+from gridpulse.streaming.deliveries import FeedDeduplication, LandingIngest, ParcelIngest
+from gridpulse.streaming.job import N_BUCKETS, stream_table
 from gridpulse.streaming.monitoring import AnomalyAlerts, ForecastErrors
 from gridpulse.streaming.traffic import HourlyMeans, RollingWindows, SquareTotals
 
@@ -35,7 +38,8 @@ log = logging.getLogger(__name__)
 # The squares that reports cover unless told otherwise.
 DEFAULT_WATCH_LIST = [4159, 4556]
 
-READING_STREAMS = {"hourly-means": HourlyMeans, "square-totals": SquareTotals, "rolling-stats": RollingWindows}
+FILE_STREAMS = {"landing": LandingIngest, "parcels": ParcelIngest}
+PER_SQUARE_STREAMS = {"square-totals": SquareTotals, "rolling-stats": RollingWindows}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -71,17 +75,22 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the standard analyses of a fact table and show the findings."""
-    explore(_facts(spark, args.facts), args.output, _watched(spark, args)).show(vertical=True, truncate=False)
+    explore(_facts(spark, args), args.output, _watched(spark, args)).show(vertical=True, truncate=False)
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit, score and compare a set of forecasting models."""
-    facts = _facts(spark, args.facts)
+    facts = _facts(spark, args)
     if args.squares:
         facts = facts.where(F.col("square_id").isin(args.squares))
     run_study(facts, args.output, _chosen_study(args), _watched(spark, args)).drop("predictions").show()
 
 
+def _next_week(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Choose each square's best model, refit and store it, and forecast the hours after the data ends."""
+    forecast_next_week(_facts(spark, args), args.output, Split(args.test_start), args.hours).drop("predictions").show()
+
+
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest, exploration and a study in order, skipping stages that have finished."""
     layouts, study = _layouts(args), _chosen_study(args)
@@ -93,8 +102,8 @@ def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored table current from the files that arrive in an inbox."""
-    if args.job == "landing":
-        job = LandingIngest(spark, args.output, args.inbox, _layouts(args))
+    if args.job in FILE_STREAMS:
+        job = FILE_STREAMS[args.job](spark, args.output, args.inbox, _layouts(args))
         stream = job.arrivals(args.files_per_batch)
     elif args.job == "dedup-feed":
         job = FeedDeduplication(spark, args.output)
@@ -102,11 +111,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         stream = stream_table(spark, args.inbox, "readings", args.files_per_batch)
         if args.job == "anomaly-alerts":
-            job = AnomalyAlerts(spark, args.output, _facts(spark, args.facts))
+            job = AnomalyAlerts(spark, args.output, _facts(spark, args))
         elif args.job == "forecast-errors":
-            job = ForecastErrors(spark, args.output, spark.read.schema(SCHEMAS["forecast_runs"]).parquet(args.runs))
+            runs = spark.read.schema(SCHEMAS["forecast_runs"]).parquet(args.runs)
+            job = ForecastErrors(spark, args.output, runs, n_buckets=args.buckets)
+        elif args.job == "hourly-means":
+            job = HourlyMeans(spark, args.output)
         else:
-            job = READING_STREAMS[args.job](spark, args.output)
+            job = PER_SQUARE_STREAMS[args.job](spark, args.output, n_buckets=args.buckets)
     job.start(stream, args.every).awaitTermination()
 
 
@@ -119,9 +131,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
-def _facts(spark: SparkSession, path: str) -> DataFrame:
-    maintained = VersionedTable(spark, path, SCHEMAS["readings"], "ts")
-    return maintained.read() if maintained.exists() else read_facts(spark, path)
+def _facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    maintained = VersionedTable(spark, args.facts, SCHEMAS["readings"], "ts")
+    if not maintained.exists():
+        return read_facts(spark, args.facts, since=args.since, before=args.before)
+    facts = maintained.read()
+    if args.since:
+        facts = facts.where(F.col("ts") >= clock_time(args.since))
+    return facts.where(F.col("ts") < clock_time(args.before)) if args.before else facts
 
 
 def _watched(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -132,9 +149,11 @@ def _watched(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _layouts(args: argparse.Namespace) -> tuple[Layout, ...]:
+    markers = () if args.missing is None else tuple(args.missing) or MISSING_MARKERS
+    text, epoch = (replace(layout, quoted=args.quoted, missing_markers=markers) for layout in (TEXT_TIME, EPOCH_TIME))
     return (
-        replace(TEXT_TIME, file_pattern=args.text_files, kept_country=args.country, source_zone=args.text_zone),
-        replace(EPOCH_TIME, file_pattern=args.epoch_files),
+        replace(text, file_pattern=args.text_files, kept_country=args.country, source_zone=args.text_zone),
+        replace(epoch, file_pattern=args.epoch_files),
     )
 
 
@@ -154,7 +173,11 @@ def _parser() -> argparse.ArgumentParser:
     layouts.add_argument("--epoch-files", default=EPOCH_TIME.file_pattern, help="names of epoch files (%(default)s)")
     layouts.add_argument("--country", type=int, default=TEXT_TIME.kept_country, help="country to keep (%(default)s)")
     layouts.add_argument("--text-zone", help="convert text times from this zone to UTC; else they stay as written")
+    layouts.add_argument("--quoted", action="store_true", help="fields may stand in double quotes")
+    layouts.add_argument("--missing", nargs="*", metavar="TEXT", help="texts that mean empty; alone: NA, NaN and such")
     facts.add_argument("--facts", required=True, help="fact table")
+    facts.add_argument("--since", type=datetime.fromisoformat, help="read only from this time on")
+    facts.add_argument("--before", type=datetime.fromisoformat, help="read only up to this time")
     output.add_argument("--output", required=True, help="folder to write to")
     watch.add_argument("--watch", type=int, nargs="+", default=DEFAULT_WATCH_LIST, help="watched squares (%(default)s)")
     watch.add_argument("--watch-table", help="Parquet table of watched squares and their names, instead of --watch")
@@ -182,15 +205,23 @@ def _parser() -> argparse.ArgumentParser:
     command("explore", _explore, facts, output, watch)
     study_command = command("study", _study, facts, output, study, watch)
     study_command.add_argument("--squares", type=int, nargs="+", help="only these squares instead of all")
+    ahead = command("next-week", _next_week, facts, output)
+    ahead.add_argument("--test-start", type=datetime.fromisoformat, default=OPEN_ENDED.test_start, help="(%(default)s)")
+    ahead.add_argument("--hours", type=int, default=HORIZON, help="hours to forecast (%(default)s)")
     run_all = command("run-all", _run_all, landing, output, layouts, study, watch)
     run_all.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")
 
     jobs = command("stream", _stream).add_subparsers(dest="job", required=True)
-    jobs.add_parser("landing", parents=[inbox, output, layouts])
-    for name in ("dedup-feed", *READING_STREAMS):
+    buckets = argparse.ArgumentParser(add_help=False)
+    buckets.add_argument("--buckets", type=int, default=N_BUCKETS, help="parts of the stored state (%(default)s)")
+    for name in FILE_STREAMS:
+        jobs.add_parser(name, parents=[inbox, output, layouts])
+    for name in ("dedup-feed", "hourly-means"):
         jobs.add_parser(name, parents=[inbox, output])
+    for name in PER_SQUARE_STREAMS:
+        jobs.add_parser(name, parents=[inbox, output, buckets])
     jobs.add_parser("anomaly-alerts", parents=[inbox, output, facts])
-    errors = jobs.add_parser("forecast-errors", parents=[inbox, output])
+    errors = jobs.add_parser("forecast-errors", parents=[inbox, output, buckets])
     errors.add_argument("--runs", required=True, help="Parquet table of forecast runs")
 
     query = command("query", _query)

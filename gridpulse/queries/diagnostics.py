@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.operators import anomalies, correlation, decomposition, stationarity
+from gridpulse.operators import anomalies, correlation, decomposition, drift, incidents, stationarity
 from gridpulse.operators.resample import hourly_means
 from gridpulse.operators.totals import busiest_square, square_totals
 from gridpulse.queries import inputs
@@ -153,3 +153,33 @@ FROM flagged GROUP BY hour_ts"""
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap outlier screen of the raw readings, with approximate quartiles."""
     return anomalies.approx_outlier_screen(inputs.readings(spark, data_dir))
+
+
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalous hours that touch in time or on the grid, joined into incidents with their duration and extent."""
+    return incidents.anomaly_incidents(anomalies.iqr_anomalies(inputs.hourly(spark, data_dir)))
+
+
+def traffic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each square's test period has moved from its training period, which shows where to retrain."""
+    return drift.traffic_drift(inputs.hourly(spark, data_dir))
+
+
+TRAFFIC_DRIFT_SQL = f"""
+WITH {HOURLY_CTE},
+parts AS (
+    SELECT square_id, list(mean_traffic) FILTER (hour_ts < TIMESTAMP '2013-12-16') AS train,
+           list(mean_traffic) FILTER (hour_ts >= TIMESTAMP '2013-12-16') AS test
+    FROM hourly GROUP BY square_id HAVING train IS NOT NULL AND test IS NOT NULL),
+sides AS (
+    SELECT square_id, len(train) AS n_train, len(test) AS n_test, list_avg(train) AS train_mean,
+           list_avg(test) AS test_mean, list_min(train) AS lo, list_max(train) AS hi, test
+    FROM parts),
+gaps AS (
+    SELECT square_id, x, avg((mean_traffic <= x)::INT) FILTER (hour_ts < TIMESTAMP '2013-12-16')
+                         - avg((mean_traffic <= x)::INT) FILTER (hour_ts >= TIMESTAMP '2013-12-16') AS gap
+    FROM hourly JOIN (SELECT DISTINCT square_id, mean_traffic AS x FROM hourly) USING (square_id) GROUP BY ALL)
+SELECT square_id, n_train, n_test, train_mean, test_mean, ks_distance,
+       ks_distance > 1.358 * sqrt(1 / n_train + 1 / n_test) AS is_drifted,
+       len(list_filter(test, lambda value: value < lo OR value > hi)) / n_test AS outside_share
+FROM sides JOIN (SELECT square_id, max(abs(gap)) AS ks_distance FROM gaps GROUP BY square_id) USING (square_id)"""

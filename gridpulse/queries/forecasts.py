@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridpulse.forecasting import arima, baselines, holt_winters, lag_models, mlp, recurrent, trees
 from gridpulse.forecasting.fitting import forecast_rows
 from gridpulse.operators.splits import ONE_WEEK
-from gridpulse.plans import studies
+from gridpulse.plans import next_week, studies
 from gridpulse.queries import inputs
 from gridpulse.queries.inputs import HOURLY_CTE, POINTS_CTE
 from gridpulse.session import materialize, work_folder
@@ -199,3 +199,8 @@ def forecast_study_recurrent(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_study_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week-ahead study: ARIMA and Holt-Winters against boosted trees."""
     return studies.run_study(inputs.readings(spark, data_dir), work_folder(spark, "study"), studies.TREES_STUDY)
+
+
+def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week after the data ends, from each square's best model, refitted on all its points and stored."""
+    return next_week.forecast_next_week(inputs.readings(spark, data_dir), work_folder(spark, "next-week"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridpulse.operators import extracts, quality, resample, totals
+from gridpulse.operators import extracts, gaps, quality, resample, totals
 from gridpulse.queries import inputs
 from gridpulse.queries.inputs import FACTS_CTE, HOURLY_CTE, TOTALS_CTE
 
@@ -153,3 +153,30 @@ TOP_SQUARES_DAILY_SQL = f"""
 WITH {TOTALS_CTE}
 SELECT square_id, reading_date, total_rank::INT AS total_rank, daily_total
 FROM ({RESAMPLE_DAILY_SUM_SQL}) JOIN ranking USING (square_id) WHERE total_rank <= 5"""
+
+
+def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An unbroken hourly series for every square, with its outages filled along its daily cycle."""
+    return gaps.fill_gaps(inputs.hourly(spark, data_dir))
+
+
+FILL_SERIES_GAPS_SQL = f"""
+WITH {HOURLY_CTE},
+clock AS (
+    SELECT square_id, unnest(generate_series(min(hour_ts), max(hour_ts), INTERVAL 1 HOUR)) AS hour_ts
+    FROM hourly GROUP BY square_id),
+spine AS (
+    SELECT *, coalesce(avg(mean_traffic) OVER (PARTITION BY square_id, hour(hour_ts)),
+                       avg(mean_traffic) OVER (PARTITION BY square_id)) AS usual,
+           CASE WHEN mean_traffic IS NOT NULL THEN {{'ts': hour_ts, 'shift': mean_traffic - usual}} END AS point
+    FROM clock LEFT JOIN hourly USING (square_id, hour_ts)),
+flanked AS (
+    SELECT *, last(point IGNORE NULLS) OVER (PARTITION BY square_id ORDER BY hour_ts) AS a,
+           last(point IGNORE NULLS) OVER (PARTITION BY square_id ORDER BY hour_ts DESC) AS b
+    FROM spine)
+SELECT square_id, hour_ts,
+       coalesce(mean_traffic,
+                greatest(usual + a.shift + (b.shift - a.shift) * epoch(hour_ts - a.ts) / epoch(b.ts - a.ts), 0)
+                ) AS traffic,
+       greatest(date_diff('hour', a.ts, b.ts) - 1, 0) AS gap_hours
+FROM flanked"""

@@ -18,12 +18,12 @@ OVER_READINGS = """
     density_histogram total_skewness spatial_grid rolling_stats seasonal_decompose seasonal_strength acf pacf
     anomaly_summary busiest_square_anomalies citywide_anomaly_hours approx_iqr_fences fit_status minmax_scale
     lag_features bridged_test_sequences baseline_scores recursive_forecast holt_winters_given_weights
-    model_comparison error_on_anomalies
+    model_comparison error_on_anomalies fill_series_gaps traffic_drift
 """.split()
 
 WITH_SIZE_CHECKS = """
     ingest_daily_files merge_new_readings resume_ingest refresh_hourly_table required_squares watched_series
-    first_n_days hotspot_regions forecast_metrics model_leaderboard error_at_peak_anomaly
+    first_n_days hotspot_regions forecast_metrics model_leaderboard error_at_peak_anomaly upsert_corrections
 """.split()
 
 
