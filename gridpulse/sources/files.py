@@ -36,6 +36,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file; 0 for a folder, which is not listed."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
