@@ -5,6 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpulse.sources.files import file_bytes
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -12,10 +14,17 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# A lone file of such a size is usually one row group, which one task would read, yet enough work for every core.
+LONE_FILE_BYTES = range(4 << 20, 64 << 20)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a single file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if file_bytes(spark, path) in LONE_FILE_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
+    return table
 
 
 def held_out() -> Column:

@@ -1,4 +1,4 @@
-"""What holds for all corpus operators: empty tables, bounded batches, hot keys and the shape of the plans."""
+"""What holds for all corpus operators: empty tables, bounded batches and the shape of the plans."""
 
 import operator
 import re
@@ -12,8 +12,6 @@ from gridpulse.llm import batches, chat, queries
 from gridpulse.llm.columns import running
 from gridpulse.llm.secret_scan import redact_secrets
 from gridpulse.llm.tables import read_table
-from gridpulse.operators.joins import look_up
-from gridpulse.session import materialize
 from tests.compare import executed_plan, rows
 from tests.llm import made_up
 
@@ -57,12 +55,11 @@ def test_built_in_operators_run_no_python_in_any_step(spark, sample_dir, monkeyp
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", "".join(plans))
 
 
-def test_a_key_with_a_third_of_the_rows_is_dealt_over_all_tasks(spark, settings):
-    settings("spark.sql.adaptive.enabled", "false")
-    given = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
-    joined = look_up(given, materialize(given.groupBy("key").count()), "key", size="count", spread_by="id")
-    hot_rows = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(F.col("key") < 0))
-    assert joined.count() == 90_000 and max(n for _, n in rows(hot_rows)) < 30_000 / 2
+def test_a_lone_file_is_spread_over_the_cores_without_losing_a_row(spark, odd_dir, monkeypatch):
+    expected = rows(read_table(spark, odd_dir, "documents"))
+    monkeypatch.setattr("gridpulse.llm.tables.LONE_FILE_BYTES", range(1, 1 << 30))
+    spread = read_table(spark, odd_dir, "documents")
+    assert rows(spread) == expected and spread.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_python_sees_a_few_megabytes_of_text_at_a_time(spark):

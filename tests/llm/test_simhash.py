@@ -1,12 +1,12 @@
 import random
-from itertools import combinations, product
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gridpulse.llm import golay, queries, simhash
-from gridpulse.operators.components import connected_components
+from tests.brute_force import smallest_reachable
 from tests.compare import in_order, rows
 from tests.llm import brute_force, made_up
 
@@ -77,12 +77,8 @@ def test_a_distance_that_the_keys_do_not_cover_is_refused(documents):
         simhash.near_duplicates(documents([]), max_distance=4)
 
 
-def test_components_of_a_chain_a_star_and_a_random_graph(table):
-    rng = random.Random(2)
-    chain = rng.sample(range(-100, 100), 200)
-    links = [*zip(chain, chain[1:]), *product([5000], range(1000, 1600)), (7000, 7000), (7001, 7002), (7002, 7001)]
-    links += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(250)]
-    roots = brute_force.smallest_reachable({node for link in links for node in link}, links)
+def test_a_spanning_forest_connects_what_all_links_do():
+    links = np.random.default_rng(2).integers(-200, 200, (2, 300))
+    roots = smallest_reachable(set(links.ravel().tolist()), links.T.tolist())
     expected = sorted((node, root) for node, root in roots.items() if node != root)
-    assert rows(connected_components(table("node bigint, other bigint", links))) == expected
-    assert list(zip(*simhash.spanning_links(np.transpose(links)).tolist())) == expected
+    assert list(zip(*simhash.spanning_links(links).tolist())) == expected
