@@ -29,6 +29,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
+# A hash takes 64 bytes while its bits are counted, so a long text's are counted in portions.
+VOTES_AT_ONCE = 30_000
+
 # The lowest bit and the width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
@@ -53,7 +56,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each component, with all its columns: that with the smallest ``doc_id``.
 
-    Null ids come last. Among rows that share that id, a hash of the row decides.
+    Null ids come last. Among rows that share that id, a hash of their strings decides.
     """
     prints = docs.select("doc_id", _row_hash(docs).alias("row_hash"), fingerprint(shingle_words).alias("fingerprint"))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash")
@@ -66,7 +69,7 @@ def drop_near_duplicates(
 
 
 def _row_hash(docs: DataFrame) -> Column:
-    return F.xxhash64(*[docs[place] for place, (_, kind) in enumerate(docs.dtypes) if kind == "string"])
+    return F.xxhash64(*[f"`{name.replace('`', '``')}`" for name, kind in docs.dtypes if kind == "string"])
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -81,7 +84,10 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
         words = text.lower().split()
         shingles = map(b" ".join, zip(*[words[skip:] for skip in range(min(shingle_words, len(words)))]))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        votes = np.zeros(64, np.int64)
+        for first in range(0, len(hashes), VOTES_AT_ONCE):
+            bits = np.unpackbits(hashes[first : first + VOTES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         return votes > len(hashes) // 2
 
     def fingerprint_batch(texts: pa.Array) -> pa.Array:
