@@ -22,8 +22,9 @@ N_NEIGHBOURS = 20
 TARGET_RECALL = 0.96
 N_TREES, LEAF_SIZE = 24, 128
 
-# The expected sizes of a shard and of a block of queries.
+# The expected sizes of a shard and of a block of queries. Long vectors make smaller shards, of 32 MB.
 SHARD_ROWS, BLOCK_ROWS = 16_384, 256
+SHARD_VALUES = 4 << 20
 
 # One forest. ``vectors`` are distinct, and ``ids`` lists the rows that hold each, from the place in ``id_bounds`` on.
 INDEX_SCHEMA = (
@@ -82,7 +83,8 @@ def build_index(
         return pa.Table.from_pylist([sizes | {name: array.tobytes() for name, array in arrays.items()}])
 
     vectors = materialize(usable(vectors))
-    n_shards = max(1, math.ceil(vectors.count() / shard_rows))
+    n_rows, n_values = vectors.selectExpr("count(*)", "coalesce(sum(size(embedding)), 0)").first()
+    n_shards = math.ceil(max(1, n_rows / shard_rows, n_values / SHARD_VALUES))
     dealt = vectors.selectExpr("*", f"pmod(xxhash64(vec_id), {n_shards}) AS shard", "bigint(size(embedding)) AS width")
     spread = dealt.repartition(max(n_shards, task_count(vectors.sparkSession)), "shard", "width")
     return materialize(spread.groupBy("shard", "width").applyInArrow(index_shard, INDEX_SCHEMA))
