@@ -2,8 +2,13 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns of the documents, with ``n_chars`` following any change to the text.
+
+Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,8 @@ from gridpulse.llm.queries import PACKING_TOKENIZER
 from gridpulse.llm.secret_scan import redact_secrets
 from gridpulse.llm.simhash import drop_near_duplicates
 from gridpulse.llm.tables import held_out, read_table, tokenizer_file
-from gridpulse.session import work_root
+from gridpulse.session import build_session, work_root
+from gridpulse.sources.fact_table import write_parquet
 from gridpulse.sources.files import OwnFolder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -81,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame, changed: Column) -> DataFrame:
     return docs.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(*COLUMNS)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Clean a corpus and write it as training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder to write the sequences to")
+    args = parser.parse_args(argv)
+    write_parquet(packing.assemble(run(spark or build_session(), args.data)), args.output)
+
+
+if __name__ == "__main__":
+    main()
