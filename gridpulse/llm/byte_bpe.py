@@ -29,14 +29,14 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     Rows are encoded one by one, so repeated rows and nulls in other columns pass through.
     """
     tokenizer, spellings = load_vocabulary(ranks_path)
-    encoder = BatchEncoder(tokenizer)
+    encoder = docs.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer))
     data, token_bounds = bytes_of(spellings)
     is_first_byte = (data & 0xC0) != 0x80
     chars_begun = sums_between(is_first_byte.astype(np.int32), token_bounds)
     chars_touched = chars_begun + ~is_first_byte[token_bounds[:-1]]
 
     def encode_batch(texts: pa.Array) -> pa.Array:
-        ids = encoder(texts)
+        ids = encoder.value(texts)
         flat, bounds = elements_of(ids)
         reached = bounds_of(chars_begun[flat.to_numpy()])
         ends = (reached[1:] - np.repeat(reached[bounds[:-1]], np.diff(bounds))).astype(np.int32)
@@ -103,5 +103,5 @@ def load_vocabulary(ranks_path: str) -> tuple[Tokenizer, pa.Array]:
     )
     reverse = {point: byte for byte, point in table.items()}
     spelled = {rank: token.translate(reverse).encode("latin-1") for token, rank in ranks.items()}
-    spellings = [spelled.get(rank, "�".encode()) for rank in range(max(spelled) + 2)]
+    spellings = [spelled.get(rank, "\ufffd".encode()) for rank in range(max(spelled) + 2)]
     return tokenizer, pa.array(spellings, pa.large_binary())

@@ -81,10 +81,11 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encoder, ending, step = BatchEncoder(tokenizer, by_words), end_id.to_bytes(4, "little"), 4 * capacity
+    encoder = docs.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer, by_words))
+    ending, step = end_id.to_bytes(4, "little"), 4 * capacity
 
     def cut_batch(texts: pa.Array) -> pa.Array:
-        ended = (ids + ending for ids in as_uint32_bytes(encoder(texts)).to_pylist())
+        ended = (ids + ending for ids in as_uint32_bytes(encoder.value(texts)).to_pylist())
         pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended]
         return pa.array(pieces, pa.list_(pa.binary()))
 

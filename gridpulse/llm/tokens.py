@@ -2,39 +2,53 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gridpulse.llm.batches import binary_array, bounds_of, bytes_of, elements_of
 
-# A task keeps the ids of this many distinct words, some 15 MB. Later words are encoded once in each batch.
-REMEMBERED_WORDS = 400_000
+# An encoder keeps the ids of this many distinct words, some 30 MB. Later words are encoded once in each batch.
+REMEMBERED_WORDS = 800_000
 WORDS_PER_CALL = 256
 
+# After a letter, these end the word.
+STOPS = b".,;:!?\n"
+
 
 class BatchEncoder:
     """Encodes whole texts, sending each distinct word through the tokenizer only once.
 
-    That gives the tokenizer's own ids provided that it always splits before a space that follows a visible
-    character, as byte-level and word-level tokenizers do. For any other, turn ``by_words`` off.
+    That gives the tokenizer's own ids if it always splits where ``_cut_into_words`` does, as those do that keep
+    letters, signs and white space apart. For any other, turn ``by_words`` off. Broadcast an encoder, so that a worker
+    loads it once and keeps its words from task to task; they only ever save work.
     """
 
     def __init__(self, tokenizer: Tokenizer, by_words: bool = True):
         self.tokenizer, self.by_words = tokenizer, by_words
-        self.known_words = pa.array([], pa.large_binary())
-        self.known_ids = pa.array([], pa.list_(pa.int32()))
+        self.known = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if not self.by_words:
             encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return pa.array([encoding.ids for encoding in encodings], self.known_ids.type)
+            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
         words, first_words = _cut_into_words(texts)
-        n_known = len(self.known_words)
-        numbered = pa.concat_arrays([self.known_words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self.known_ids, self._encode_words(numbered.dictionary[n_known:])])
-        self.known_words, self.known_ids = numbered.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        by_word = ids.take(numbered.indices[n_known:])
+        numbered = words.dictionary_encode()
+        by_word = self._ids_of(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        words, ids = self.known
+        # Arrow hashes the value set anew in every call, so that is the batch's side and not the larger one.
+        in_batch = pc.index_in(words, value_set=distinct).fill_null(-1).to_numpy()
+        places, recurring = np.full(len(distinct), -1), np.flatnonzero(in_batch >= 0)
+        places[in_batch[recurring]] = recurring
+        new_words = distinct.filter(places < 0)
+        places[places < 0] = len(words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([ids, self._encode_words(new_words)])
+        if len(words) < REMEMBERED_WORDS:
+            self.known = pa.concat_arrays([words, new_words]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         words = words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -47,12 +61,19 @@ class BatchEncoder:
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the spaces before it, and the bounds of the texts among them."""
+    """The words of all texts, each with the spaces before it, and the bounds of the texts among them.
+
+    A word ends before a space that follows a visible character, and before a stop that follows an ASCII letter.
+    """
     data, bounds = bytes_of(texts)
+    earlier, before, here = data[:-2], data[1:-1], data[2:]
     # A lead byte from 0xC3 on, two places back, begins a character of U+00C0 to U+07FF, none of which is white space.
-    after_visible = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | (data[:-2] >= 0xC3)
+    after_visible = ((before > 0x20) & (before < 0x7F)) | (earlier >= 0xC3)
+    after_letter = (before | 0x20) - ord("a") < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1] = (data[2:] == 0x20) & after_visible
+    is_cut[2:-1] = (here == ord(" ")) & after_visible
+    for stop in STOPS:
+        is_cut[2:-1] |= (here == stop) & after_letter
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, bounds)
