@@ -62,9 +62,8 @@ def drop_near_duplicates(
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     winners = _with_roots(distinct, max_distance).groupBy("root").agg(F.min("first").alias("first"))
-    wanted = winners.select(F.struct("first.doc_id", "first.row_hash").alias("identity"))
-    identity = F.struct("doc_id", _row_hash(docs).alias("row_hash"))
-    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
+    wanted = winners.select(F.concat_ws(":", "first.doc_id", "first.row_hash").alias("identity"))
+    rows = docs.select(F.struct("*").alias("row"), F.concat_ws(":", "doc_id", _row_hash(docs)).alias("identity"))
     return rows.join(wanted.hint("merge"), "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
 
 
