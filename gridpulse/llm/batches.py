@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Working arrays take some twenty times the bytes of the texts they describe, so Spark's default is far too large.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -26,6 +26,7 @@ def per_batch(function: Callable[[pa.Array], pa.Array], column: Column | str, re
     """
 
     def apply(values: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return function(values)
 
     bound_batches(SparkSession.active())
