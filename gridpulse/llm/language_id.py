@@ -24,9 +24,9 @@ SUBWORD_LENGTHS = (2, 3, 4)
 BUCKET_BITS = 17
 DIMENSIONS = 16
 
-# The training sample: this many texts at most, each as this many subwords drawn evenly from all of it (32 MB).
+# The training sample: this many texts at most, each as this many subwords drawn evenly from all of it (16 MB).
 MAX_EXAMPLES = 8000
-SUBWORDS_PER_EXAMPLE = 1024
+SUBWORDS_PER_EXAMPLE = 512
 
 # Each step shows the model a few subwords of each text in a batch, so that it also learns to read short texts.
 STEPS, BATCH_SIZE, LEARNING_RATE = 1200, 32, 2.0
