@@ -23,10 +23,10 @@ ODD_TEXTS = [
     "two  WORDS\n",
     "1234 5678 ... !!!",
     "nul\x00byte and\x1fseparator",
-    "no break    spaces  \u0085 here  　 ",
-    "ÀÉÎ İstanbul ΟΔΟΣ é ́x straße é  è ",
+    "no\u00a0break\u00a0 \u2003 spaces\u2028 \u0085 here  \u3000 ",
+    "ÀÉÎ İstanbul ΟΔΟΣ e\u0301 \u0301x straße é  è ",
     "日本語のテキスト。句点もある。",
-    "🙂🙃 a🙂b 👩‍👩‍👧 𝔘",
+    "🙂🙃 a🙂b 👩\u200d👩\u200d👧 𝔘",
     "it's we'll I'M  'd ' s <|endoftext|> <|startoftext|>",
     "a" * 20_000,
     "🙂a" * 3_000,

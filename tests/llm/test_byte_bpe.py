@@ -54,13 +54,13 @@ def test_ids_cut_inside_a_character_keep_their_bytes(spark, ranks_path):
     decoded = byte_bpe.decode(spark.createDataFrame(enumerate(lists), "n int, ids array<int>").coalesce(1), ranks_path)
     _, spelled, texts = zip(*rows(decoded, "n", "decoded_bytes", "decoded_text"))
     assert spelled[0] + spelled[1] == "a𝔘".encode()
-    assert texts == ("a�", "�", "a���", "", "")
+    assert texts == ("a\ufffd", "\ufffd", "a\ufffd\ufffd\ufffd", "", "")
 
 
 def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark, ranks_path):
     # Made-up damage: the byte FF occurs in no UTF-8 text.
     docs = spark.sql("SELECT string(X'61FF62') AS text")
-    assert byte_bpe.decode(byte_bpe.encode(docs, ranks_path), ranks_path).first().decoded_text == "a�b"
+    assert byte_bpe.decode(byte_bpe.encode(docs, ranks_path), ranks_path).first().decoded_text == "a\ufffdb"
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"])
@@ -70,7 +70,7 @@ def test_encoding_each_word_once_changes_no_id(name, monkeypatch):
     tokenizer = Tokenizer.from_file(path) if name.endswith(".json") else byte_bpe.load_vocabulary(path)[0]
     whole = (lambda text: tokenizer.encode(text).ids) if name.endswith(".json") else by_tiktoken(path)
     encoder = tokens.BatchEncoder(tokenizer)
-    tricky = st.text("    \n\tab'sé1.,!Σ́ \u0085  　\x1c🙂", max_size=30)
+    tricky = st.text("    \n\tab'sé1.,!Σ\u0301\u00a0\u0085\u2028\u2029\u3000\x1c🙂", max_size=30)
 
     @settings(max_examples=300, deadline=None, derandomize=True, database=None)
     @given(st.lists(tricky | st.text(st.characters(exclude_categories=["Cs", "Cn"])), max_size=6))
