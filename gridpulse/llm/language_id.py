@@ -96,8 +96,11 @@ def train_language_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES)
         spare[np.flatnonzero(labels == label)[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = True
     _descend(model, buckets, bounds, labels, np.flatnonzero(~spare), rng)
     rows = np.flatnonzero(spare) if spare.any() else np.arange(len(labels))
-    means = np.array([embeddings[buckets[bounds[row] : bounds[row + 1]]].mean(axis=0) for row in rows])
-    return _calibrate(model, means, np.diff(bounds)[rows], labels[rows])
+    texts = [buckets[bounds[row] : bounds[row + 1]] for row in rows]
+    # A glimpse of each text stands in for short texts, which the sample may lack.
+    texts += [rng.permutation(text)[: rng.choice(GLIMPSES)] for text in texts]
+    means = np.array([embeddings[text].mean(axis=0) for text in texts])
+    return _calibrate(model, means, np.array(list(map(len, texts))), np.tile(labels[rows], 2))
 
 
 class Subwords(NamedTuple):
