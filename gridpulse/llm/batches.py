@@ -1,9 +1,11 @@
 """Running NumPy and Arrow code over columns, a few megabytes at a time."""
 
+import pickle
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,19 @@ def per_batch(function: Callable[[pa.Array], pa.Array], column: Column | str, re
     return F.arrow_udf(apply, returns).asNondeterministic()(column)
 
 
+def broadcast_with_code(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of fixed size. A plain broadcast would need this package installed on the executors."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary array, and the bounds of its values in them."""
     values = values.cast(pa.large_binary())

@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from gridpulse.llm.batches import binary_array, bounds_of, bytes_of, elements_of, per_batch, sums_between
+from gridpulse.llm.batches import (
+    binary_array,
+    bounds_of,
+    broadcast_with_code,
+    bytes_of,
+    elements_of,
+    per_batch,
+    sums_between,
+)
 from gridpulse.llm.columns import whole_text
 from gridpulse.llm.tokens import BatchEncoder
 
@@ -29,7 +37,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     Rows are encoded one by one, so repeated rows and nulls in other columns pass through.
     """
     tokenizer, spellings = load_vocabulary(ranks_path)
-    encoder = docs.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer))
+    encoder = broadcast_with_code(docs.sparkSession, BatchEncoder(tokenizer))
     data, token_bounds = bytes_of(spellings)
     is_first_byte = (data & 0xC0) != 0x80
     chars_begun = sums_between(is_first_byte.astype(np.int32), token_bounds)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.llm.batches import bounds_of, elements_of, per_batch, sums_between
+from gridpulse.llm.batches import bounds_of, broadcast_with_code, elements_of, per_batch, sums_between
 from gridpulse.llm.columns import whole_text
 
 UNDETERMINED = "und"
@@ -59,7 +59,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: fl
     language that sorts first. A model that saw no labels calls every text ``und`` but rejects none with letters.
     """
     names, threshold = np.array([*model.languages, UNDETERMINED], object), min_confidence if model.languages else 0
-    shared = docs.sparkSession.sparkContext.broadcast(model._replace(embeddings=np.asfortranarray(model.embeddings)))
+    shared = broadcast_with_code(docs.sparkSession, model._replace(embeddings=np.asfortranarray(model.embeddings)))
 
     def identify_batch(texts: pa.Array) -> pa.Array:
         fitted = shared.value

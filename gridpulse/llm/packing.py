@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, NumericType, StructType
 from tokenizers import Tokenizer
 
-from gridpulse.llm.batches import bound_batches, per_batch
+from gridpulse.llm.batches import bound_batches, broadcast_with_code, per_batch
 from gridpulse.llm.columns import whole_text
 from gridpulse.llm.tokens import BatchEncoder, as_uint32_bytes
 from gridpulse.session import task_count
@@ -81,7 +81,7 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encoder = docs.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer, by_words))
+    encoder = broadcast_with_code(docs.sparkSession, BatchEncoder(tokenizer, by_words))
     ending, step = end_id.to_bytes(4, "little"), 4 * capacity
 
     def cut_batch(texts: pa.Array) -> pa.Array:
