@@ -21,26 +21,10 @@ class Forest(NamedTuple):
     planes: np.ndarray
     leaves: np.ndarray
 
-    def visit(self, query: np.ndarray) -> Iterator[int]:
-        """The leaves of all trees, counted through, most promising first.
-
-        One priority queue holds the branches not taken in any tree, keyed by how far the query lies outside them.
-        """
-        n_trees, n_leaves, _ = self.leaves.shape
-        margin = (self.planes.reshape(n_trees * n_leaves, -1) @ np.append(_unit(query), 1).astype(np.float32)).item
-        queue = [(0.0, tree * n_leaves, 1) for tree in range(n_trees)]
-        while queue:
-            distance, first, node = heapq.heappop(queue)
-            while node < n_leaves:
-                side = margin(first + node)
-                node = 2 * node + (side > 0)
-                heapq.heappush(queue, (distance + side * side, first, node ^ 1))
-            yield first + node - n_leaves
-
     def candidates(self, query: np.ndarray, n_visits: int) -> np.ndarray:
         """The distinct rows in the first leaves that the search visits."""
         is_found = np.zeros(self.leaves[0].size, bool)
-        is_found[self._rows(list(islice(self.visit(query), n_visits)))] = True
+        is_found[self._rows(list(islice(best_first(self.planes, query), n_visits)))] = True
         return np.flatnonzero(is_found)
 
     def visits_for(self, vectors: np.ndarray, k: int, recall: float, rng: np.random.Generator) -> int:
@@ -48,7 +32,7 @@ class Forest(NamedTuple):
         needed = []
         for row in rng.permutation(len(vectors))[:PILOT_QUERIES]:
             nearest = np.argsort(-(vectors @ _unit(vectors[row])))[: k + 1]
-            arrivals = self._rows(list(self.visit(vectors[row]))).ravel()
+            arrivals = self._rows(list(best_first(self.planes, vectors[row]))).ravel()
             places = np.flatnonzero(np.isin(arrivals, nearest[nearest != row], kind="table"))
             needed.extend(places[np.unique(arrivals[places], return_index=True)[1]] // self.leaves.shape[2] + 1)
         # Some tree is visited often enough to give more than k different rows.
@@ -59,6 +43,23 @@ class Forest(NamedTuple):
         return self.leaves.reshape(-1, self.leaves.shape[2])[visited]
 
 
+def best_first(planes: np.ndarray, query: np.ndarray) -> Iterator[int]:
+    """The leaves of all trees, counted through, most promising first.
+
+    One priority queue holds the branches not taken in any tree, keyed by how far the query lies outside them.
+    """
+    n_trees, n_leaves, _ = planes.shape
+    margin = (planes.reshape(n_trees * n_leaves, -1) @ np.append(_unit(query), 1).astype(np.float32)).item
+    queue = [(0.0, tree * n_leaves, 1) for tree in range(n_trees)]
+    while queue:
+        distance, first, node = heapq.heappop(queue)
+        while node < n_leaves:
+            side = margin(first + node)
+            node = 2 * node + (side > 0)
+            heapq.heappush(queue, (distance + side * side, first, node ^ 1))
+        yield first + node - n_leaves
+
+
 def grow_forest(vectors: np.ndarray, n_trees: int, leaf_size: int, rng: np.random.Generator) -> Forest:
     """Halve the vectors again and again, at the median along the line between two random groups of them.
 

@@ -1,37 +1,54 @@
 """Approximate nearest neighbours by inner product, from forests of random-projection trees.
 
-Vectors are dealt by a hash of their id into shards of bounded size, so no cluster or group of copies can crowd one.
-Each shard grows its own forest, and measures against brute force how far to search it. Blocks of queries then visit
-every shard, the candidates are scored exactly, and each query keeps its best.
+One tree parts the vectors into regions. A region is dealt by a hash of the ids into shards of bounded size, so no
+cluster or group of copies can crowd one, and each shard grows its own forest. A query visits the shards of its most
+promising regions, the candidates there are scored exactly, and it keeps the best. How many regions and leaves it takes
+to reach the wanted recall is measured against brute force when the index is built.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpulse.llm.batches import bound_batches, bounds_of
 from gridpulse.llm.forest import Forest, grow_forest
+from gridpulse.llm.regions import SAMPLE_ROWS, Router, as_matrix, drawn, fit_router
 from gridpulse.session import materialize, task_count
 
 N_NEIGHBOURS = 20
 TARGET_RECALL = 0.96
 N_TREES, LEAF_SIZE = 24, 128
 
+# The part of the allowed misses that may lie in regions not visited. The forests may cause the rest.
+ROUTING_SHARE = 0.25
+
+# This many vectors are searched for among all others, to see how many regions a query must visit.
+ROUTING_PILOTS = 200
+
 # The expected sizes of a shard and of a block of queries. Long vectors make smaller shards, of 32 MB.
 SHARD_ROWS, BLOCK_ROWS = 16_384, 256
 SHARD_VALUES = 4 << 20
 
 # One forest. ``vectors`` are distinct, and ``ids`` lists the rows that hold each, from the place in ``id_bounds`` on.
-INDEX_SCHEMA = (
-    "shard bigint, width bigint, n_trees bigint, n_leaves bigint, n_visits bigint, "
+SHARD_KEY = ("region", "shard", "width")
+SHARD_SCHEMA = (
+    "region bigint, shard bigint, width bigint, n_trees bigint, n_leaves bigint, n_visits bigint, "
     "vectors binary, ids binary, id_bounds binary, planes binary, leaves binary"
 )
-MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
+ROUTER_SCHEMA = "n_regions int, n_visits int, planes binary"
+MATCH_SCHEMA = "query_id bigint, region bigint, vec_id bigint, score double"
+
+
+class Index(NamedTuple):
+    """One row of ``shards`` per region, shard and vector length, and the ``router`` that sends queries to them."""
+
+    shards: DataFrame
+    router: Router
 
 
 def nearest_neighbours(
@@ -62,15 +79,16 @@ def build_index(
     n_trees: int = N_TREES,
     leaf_size: int = LEAF_SIZE,
     shard_rows: int = SHARD_ROWS,
-) -> DataFrame:
-    """Index every usable vector. The result has one row per shard and vector length, and can be stored and reused."""
+    sample_rows: int = SAMPLE_ROWS,
+) -> Index:
+    """Index every usable vector. Only the borders of the regions come from a sample, of at most ``sample_rows``."""
 
     def index_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
-        shard, width = rows["shard"][0].as_py(), rows["width"][0].as_py()
-        spelled = _matrix(rows["embedding"], width).view(f"V{8 * width}").ravel()
+        region, shard, width = key = [rows[name][0].as_py() for name in SHARD_KEY]
+        spelled = as_matrix(rows["embedding"], width).view(f"V{8 * width}").ravel()
         distinct, owners, counts = np.unique(spelled, return_inverse=True, return_counts=True)
-        distinct, rng = distinct.view(np.float64).reshape(-1, width), np.random.default_rng(shard)
+        distinct, rng = distinct.view(np.float64).reshape(-1, width), np.random.default_rng([region, shard])
         forest = grow_forest(distinct, n_trees, leaf_size, rng)
         arrays = {
             "vectors": distinct,
@@ -78,50 +96,97 @@ def build_index(
             "id_bounds": bounds_of(counts),
             **forest._asdict(),
         }
-        sizes = {"shard": shard, "width": width, "n_trees": n_trees, "n_leaves": forest.leaves.shape[1]}
-        sizes["n_visits"] = forest.visits_for(distinct, k, recall, rng)
+        sizes = dict(zip(SHARD_KEY, key), n_trees=n_trees, n_leaves=forest.leaves.shape[1])
+        sizes["n_visits"] = forest.visits_for(distinct, k, recall ** (1 - ROUTING_SHARE), rng)
         return pa.Table.from_pylist([sizes | {name: array.tobytes() for name, array in arrays.items()}])
 
     vectors = materialize(usable(vectors))
-    n_rows, n_values = vectors.selectExpr("count(*)", "coalesce(sum(size(embedding)), 0)").first()
-    n_shards = math.ceil(max(1, n_rows / shard_rows, n_values / SHARD_VALUES))
-    dealt = vectors.selectExpr("*", f"pmod(xxhash64(vec_id), {n_shards}) AS shard", "bigint(size(embedding)) AS width")
-    spread = dealt.repartition(max(n_shards, task_count(vectors.sparkSession)), "shard", "width")
-    return materialize(spread.groupBy("shard", "width").applyInArrow(index_shard, INDEX_SCHEMA))
+    needed = F.expr(f"ceil(greatest(count(*) / {shard_rows}, sum(size(embedding)) / {SHARD_VALUES})) AS n_shards")
+    n_rows, n_shards = vectors.agg(F.count("*"), needed).first()
+    router = fit_router(vectors, n_shards, sample_rows)
+    placed = materialize(vectors.withColumn("region", router.home()))
+    # There are at most MAX_REGIONS rows to broadcast.
+    dealt = placed.join(F.broadcast(placed.groupBy("region").agg(needed)), "region").selectExpr(
+        "vec_id", "embedding", "region", "pmod(xxhash64(vec_id), n_shards) AS shard", "size(embedding) AS width"
+    )
+    spread = dealt.repartition(max(2 * n_shards, task_count(vectors.sparkSession)), *SHARD_KEY)
+    index = Index(materialize(spread.groupBy(*SHARD_KEY).applyInArrow(index_shard, SHARD_SCHEMA)), router)
+    if router.n_regions == 1:
+        return index
+    n_visits = _regions_needed(index, materialize(drawn(vectors, n_rows, ROUTING_PILOTS)), k, recall**ROUTING_SHARE)
+    return index._replace(router=router._replace(n_visits=n_visits))
+
+
+def write_index(index: Index, folder: str) -> None:
+    """Store an index as two Parquet tables in a new folder."""
+    shards, router = index
+    shards.write.parquet(f"{folder}/shards")
+    row = router.n_regions, router.n_visits, router.planes.tobytes()
+    shards.sparkSession.createDataFrame([row], ROUTER_SCHEMA).write.parquet(f"{folder}/router")
+
+
+def read_index(spark: SparkSession, folder: str) -> Index:
+    """The index that ``write_index`` stored."""
+    n_regions, n_visits, planes = spark.read.schema(ROUTER_SCHEMA).parquet(f"{folder}/router").first()
+    router = Router(np.frombuffer(planes, np.float32).reshape(1, n_regions, -1), n_visits)
+    return Index(spark.read.schema(SHARD_SCHEMA).parquet(f"{folder}/shards"), router)
+
+
+def search(index: Index, queries: DataFrame, k: int = N_NEIGHBOURS, exhaustive: bool = False) -> DataFrame:
+    """Search an index as ``nearest_neighbours`` describes; if ``exhaustive``, by brute force."""
+    return _ranked_matches(index, usable(queries), k, exhaustive).select("query_id", "rank", "vec_id", "score")
+
+
+def measure_recall(index: Index, queries: DataFrame, k: int = N_NEIGHBOURS) -> float:
+    """The share of the true ``k`` nearest that the search finds; 1 if there are none."""
+    found = search(index, queries, k).selectExpr("query_id", "vec_id", "1 AS found")
+    truth = search(index, queries, k, exhaustive=True).join(found, ["query_id", "vec_id"], "left")
+    return truth.agg(F.expr("coalesce(avg(coalesce(found, 0)), 1)")).first()[0]
+
 
+def _regions_needed(index: Index, pilots: DataFrame, k: int, recall: float) -> int:
+    """How far along their routes the ``pilots`` must go to pass the share ``recall`` of their true ``k`` nearest."""
+    routes = {vec_id: index.router.route(np.array(embedding, float)) for vec_id, embedding in pilots.collect()}
+    nearest = _ranked_matches(index, pilots, k, exhaustive=True).select("query_id", "region").collect()
+    needed = [routes[query_id].index(region) + 1 for query_id, region in nearest]
+    return math.ceil(np.quantile(needed, recall)) if needed else index.router.n_regions
 
-def search(index: DataFrame, queries: DataFrame, k: int = N_NEIGHBOURS, exhaustive: bool = False) -> DataFrame:
-    """Search a stored or materialized index as ``nearest_neighbours`` describes; if ``exhaustive``, by brute force."""
 
+def _ranked_matches(index: Index, queries: DataFrame, k: int, exhaustive: bool) -> DataFrame:
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, block in zip(batch.drop_columns("queries").to_pylist(), batch["queries"]):
                 yield _search_shard(shard, block.values, k, exhaustive)
 
-    spark, queries = index.sparkSession, materialize(usable(queries))
-    bound_batches(spark)
-    n_shards = index.agg(F.expr("coalesce(max(shard), 0) + 1")).first()[0]
-    n_blocks = max(1, math.ceil(queries.count() / BLOCK_ROWS))
-    # While there are fewer shards than tasks, each is copied to several lanes that share the blocks.
-    n_tasks = task_count(spark, waves=2)
-    n_lanes = min(n_blocks, math.ceil(n_tasks / n_shards))
-    blocks = (
-        queries.groupBy(F.expr("bigint(size(embedding)) AS width"), F.expr(f"pmod(hash(vec_id), {n_blocks}) AS block"))
-        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-        .selectExpr("width", "queries", f"block % {n_lanes} AS lane", f"explode(sequence(0L, {n_shards - 1})) AS shard")
-    )
-    copies, tile = index.selectExpr("*", f"explode(sequence(0, {n_lanes - 1})) AS lane"), ["shard", "width", "lane"]
-    tiles = blocks.repartition(n_tasks, *tile).join(copies.repartition(n_tasks, *tile).hint("merge"), tile)
+    bound_batches(queries.sparkSession)
+    router = index.router.everywhere() if exhaustive else index.router
+    routed = materialize(queries.withColumn("route", router.routes()))
+    matches = _tiles(index.shards, routed).mapInArrow(search_tiles, MATCH_SCHEMA)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = tiles.mapInArrow(search_tiles, MATCH_SCHEMA).withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
-def measure_recall(index: DataFrame, queries: DataFrame, k: int = N_NEIGHBOURS) -> float:
-    """The share of the true ``k`` nearest that the search finds; 1 if there are none."""
-    found = search(index, queries, k).selectExpr("query_id", "vec_id", "1 AS found")
-    truth = search(index, queries, k, exhaustive=True).join(found, ["query_id", "vec_id"], "left")
-    return truth.agg(F.expr("coalesce(avg(coalesce(found, 0)), 1)")).first()[0]
+def _tiles(shards: DataFrame, routed: DataFrame) -> DataFrame:
+    """Pair every shard with each block of the ``queries`` whose ``route`` passes its region.
+
+    A shard with more than one task's share of the blocks is copied to several lanes, so a popular region spreads out.
+    """
+    visits = routed.selectExpr("vec_id", "embedding", "explode(cast(route AS array<bigint>)) AS region")
+    asked = visits.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
+    loads = materialize(asked.join(shards.groupBy("region").agg(F.expr("max(shard) + 1 AS n_shards")), "region"))
+    n_tasks, n_tiles = task_count(shards.sparkSession, waves=2), loads.selectExpr("sum(n_blocks * n_shards)").first()[0]
+    # There are at most MAX_REGIONS rows to broadcast.
+    loads = F.broadcast(loads.withColumn("n_lanes", F.ceil(F.col("n_blocks") / math.ceil((n_tiles or 1) / n_tasks))))
+    blocks = (
+        visits.join(loads, "region")
+        .selectExpr("*", "bigint(size(embedding)) AS width", "pmod(hash(vec_id), n_blocks) AS block")
+        .groupBy("region", "width", "block", "n_shards", F.expr("block % n_lanes AS lane"))
+        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+        .selectExpr("region", "width", "lane", "queries", "explode(sequence(0L, n_shards - 1)) AS shard")
+    )
+    copies = shards.join(loads, "region").selectExpr(*shards.columns, "explode(sequence(0L, n_lanes - 1)) AS lane")
+    tile = [*SHARD_KEY, "lane"]
+    return blocks.repartition(n_tasks, *tile).join(copies.repartition(n_tasks, *tile).hint("merge"), tile)
 
 
 def _search_shard(shard: dict, block: pa.StructArray, k: int, exhaustive: bool) -> pa.RecordBatch:
@@ -131,7 +196,7 @@ def _search_shard(shard: dict, block: pa.StructArray, k: int, exhaustive: bool)
     vectors = np.frombuffer(shard["vectors"]).reshape(-1, shard["width"])
     ids, id_bounds = (np.frombuffer(shard[name], np.int64) for name in ("ids", "id_bounds"))
     largest, matches = np.abs(vectors).max(), []
-    for query_id, query in zip(block.field("vec_id").to_numpy(), _matrix(block.field("embedding"), shard["width"])):
+    for query_id, query in zip(block.field("vec_id").to_numpy(), as_matrix(block.field("embedding"), shard["width"])):
         rows = np.arange(len(vectors)) if exhaustive else forest.candidates(query, shard["n_visits"])
         if len(rows) > k + 1:
             # A matrix product rounds in its own order, so it only picks the finalists, with room for that rounding.
@@ -143,9 +208,6 @@ def _search_shard(shard: dict, block: pa.StructArray, k: int, exhaustive: bool)
         scores = np.repeat(np.cumsum(vectors[rows] * query, axis=1)[:, -1], counts)
         order = np.lexsort([found, -scores])
         best = order[found[order] != query_id][:k]
-        matches.append((np.full(len(best), query_id), found[best], scores[best]))
-    return pa.record_batch([np.concatenate(column) for column in zip(*matches)], names=["query_id", "vec_id", "score"])
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.array(pc.list_flatten(lists), np.float64).reshape(-1, width)
+        matches.append((np.full(len(best), query_id), np.full(len(best), shard["region"]), found[best], scores[best]))
+    columns = [np.concatenate(column) for column in zip(*matches)]
+    return pa.record_batch(columns, names=["query_id", "region", "vec_id", "score"])
