@@ -10,7 +10,7 @@ fingerprints meet about once in ten million pairs; the twelve bits of a single i
 """
 
 from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,10 @@ VOTES_AT_ONCE = 30_000
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
 # A crowded key is cut into blocks of about this many fingerprints, and each pair of blocks is verified on its own.
-BLOCK_SIZE = 512
+BLOCK_SIZE = 8192
+
+# Groups of up to this many candidates are compared in step, a whole batch at once. Larger ones are flooded.
+SMALL_GROUP = 64
 
 # A task thins its links to a spanning forest whenever it holds this many.
 HELD_LINKS = 500_000
@@ -140,8 +143,8 @@ def fuzzy_keys(prints: DataFrame) -> DataFrame:
 def find_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links (``node``, ``other``) that connect the materialized, distinct fingerprints just as all close pairs would.
 
-    Blocks of fingerprints are joined on their key, and every candidate is verified by its bit distance. A task
-    returns a spanning forest of what it verified, so a crowd of near copies never leaves it as all its pairs.
+    Fingerprints are joined on their keys, and every link is verified by its bit distance. A task returns a spanning
+    forest of what it verified, so a crowd of near copies never leaves it as all its pairs.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The keys find all links only for distances from 0 to {MAX_DISTANCE}.")
@@ -149,10 +152,9 @@ def find_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for batch in batches:
-            for left, right in zip(_blocks(batch["left"]), _blocks(batch["right"])):
-                rows, columns = np.nonzero(np.bitwise_count(left[:, None] ^ right) <= max_distance)
-                held.append((left[rows], right[columns]))
-                n_held += len(rows) + 16
+            for links in links_within(batch["members"], max_distance):
+                held.append(links)
+                n_held += len(links[0]) + 16
                 if n_held >= HELD_LINKS:
                     yield _forest(held)
                     held, n_held = [], 0
@@ -171,19 +173,39 @@ def find_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
     # Each fingerprint goes to the pairs of blocks that its own is part of, which spreads a crowded key over tasks.
     tiles = (
         blocks.withColumn("partner", F.expr("explode(sequence(0L, n_blocks - 1))"))
+        .where("partner != block OR n_blocks = 1")
         .groupBy("key", F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(
-            F.expr("collect_list(fingerprint) FILTER (WHERE block <= partner)").alias("left"),
-            F.expr("collect_list(fingerprint) FILTER (WHERE block >= partner)").alias("right"),
-        )
+        .agg(F.collect_list("fingerprint").alias("members"))
     )
-    return tiles.select("left", "right").mapInArrow(verify, "node bigint, other bigint")
+    return tiles.select("members").mapInArrow(verify, "node bigint, other bigint")
+
+
+def links_within(groups: pa.Array, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both ends of enough links to connect, within each list of fingerprints, what all its close pairs would."""
+    flat, bounds = elements_of(groups)
+    prints, sizes = flat.to_numpy().view(np.uint64), np.diff(bounds)
+    for crowd in np.flatnonzero(sizes > SMALL_GROUP):
+        yield from _flood(prints[bounds[crowd] : bounds[crowd + 1]], max_distance)
+    places, ends = np.flatnonzero(np.repeat(sizes <= SMALL_GROUP, sizes)), np.repeat(bounds[1:], sizes)
+    for gap in range(1, SMALL_GROUP):
+        places = places[places + gap < ends[places]]
+        close = places[np.bitwise_count(prints[places] ^ prints[places + gap]) <= max_distance]
+        yield prints[close], prints[close + gap]
 
 
-def _blocks(lists: pa.Array) -> Iterator[np.ndarray]:
-    flat, bounds = elements_of(lists)
-    unsigned = flat.to_numpy().view(np.uint64)
-    return (unsigned[start:end] for start, end in pairwise(bounds.tolist()))
+def _flood(waiting: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Spread from fingerprint to fingerprint, comparing each only with those not reached yet.
+
+    Every fingerprint is linked at most once, and the denser a crowd is, the sooner none is left to compare with.
+    """
+    reached = []
+    while len(waiting):
+        source, waiting = (reached.pop(), waiting) if reached else (waiting[0], waiting[1:])
+        is_close = np.bitwise_count(waiting ^ source) <= max_distance
+        if is_close.any():
+            found, waiting = waiting[is_close], waiting[~is_close]
+            reached.extend(found)
+            yield np.full(len(found), source), found
 
 
 def _forest(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,7 @@ def test_every_pattern_of_up_to_three_flipped_bits_shares_a_key(table):
 @pytest.mark.parametrize("max_distance", [1, 3])
 def test_a_crowd_of_near_copies_cut_into_blocks_loses_no_link(table, monkeypatch, max_distance):
     monkeypatch.setattr(simhash, "BLOCK_SIZE", 8)
+    monkeypatch.setattr(simhash, "SMALL_GROUP", 12)
     monkeypatch.setattr(simhash, "HELD_LINKS", 500)
     monkeypatch.setattr("gridpulse.operators.joins.MIN_ROWS_PER_LANE", 5)
     rng, centre = random.Random(1), 0xDEAD_BEEF_0123_4567
@@ -62,6 +64,28 @@ def test_a_crowd_of_near_copies_cut_into_blocks_loses_no_link(table, monkeypatch
     assert rows(simhash.group_fingerprints(frame, max_distance), "doc_id", "component_id") == expected
 
 
+def links_within(groups, max_distance):
+    found = simhash.links_within(pa.array(groups, pa.list_(pa.int64())), max_distance)
+    return [link for ends in found for link in np.transpose(ends).view(np.int64).tolist()]
+
+
+@pytest.mark.parametrize("max_distance", range(4))
+def test_groups_of_any_size_are_connected_as_by_all_their_close_pairs(max_distance):
+    rng, groups = random.Random(3), []
+    for size in (0, 1, 2, 3, simhash.SMALL_GROUP, 400, simhash.SMALL_GROUP + 1, 9):
+        centre = rng.getrandbits(64)
+        groups.append([flipped(centre, rng.sample(range(0, 64, 3), rng.randint(0, 6))) for _ in range(size)])
+    pairs = [pair for group in groups for pair in combinations(group, 2)]
+    close = [(signed(one), signed(other)) for one, other in pairs if (one ^ other).bit_count() <= max_distance]
+    found = links_within([list(map(signed, group)) for group in groups], max_distance)
+    nodes = {signed(bits) for group in groups for bits in group}
+    assert smallest_reachable(nodes, found) == smallest_reachable(nodes, close)
+
+
+def test_a_dense_crowd_gives_one_link_for_each_fingerprint_but_the_first():
+    assert sorted(found for _, found in links_within([list(range(1 << 14))], 3)) == list(range(1, 1 << 14))
+
+
 def test_exactly_one_row_of_each_component_stays(documents, cluttered):
     given = [*made_up.odd_documents(), *[(-5, made_up.prose(70), "aa", site) for site in ("a", "a", "b")]]
     docs = cluttered(documents(given))
