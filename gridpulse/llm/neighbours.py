@@ -38,7 +38,7 @@ SHARD_VALUES = 4 << 20
 SHARD_KEY = ("region", "shard", "width")
 SHARD_SCHEMA = (
     "region bigint, shard bigint, width bigint, n_trees bigint, n_leaves bigint, n_visits bigint, "
-    "vectors binary, ids binary, id_bounds binary, planes binary, leaves binary"
+    "value_type string, vectors binary, ids binary, id_bounds binary, planes binary, leaves binary"
 )
 ROUTER_SCHEMA = "n_regions int, n_visits int, planes binary"
 MATCH_SCHEMA = "query_id bigint, region bigint, vec_id bigint, score double"
@@ -91,16 +91,17 @@ def build_index(
         distinct, rng = distinct.view(np.float64).reshape(-1, width), np.random.default_rng([region, shard])
         forest = grow_forest(distinct, n_trees, leaf_size, rng)
         arrays = {
-            "vectors": distinct,
+            "vectors": distinct.astype(value_type),
             "ids": rows["vec_id"].to_numpy()[np.argsort(owners, kind="stable")],
             "id_bounds": bounds_of(counts),
             **forest._asdict(),
         }
-        sizes = dict(zip(SHARD_KEY, key), n_trees=n_trees, n_leaves=forest.leaves.shape[1])
+        sizes = dict(zip(SHARD_KEY, key), n_trees=n_trees, n_leaves=forest.leaves.shape[1], value_type=value_type)
         sizes["n_visits"] = forest.visits_for(distinct, k, recall ** (1 - ROUTING_SHARE), rng)
         return pa.Table.from_pylist([sizes | {name: array.tobytes() for name, array in arrays.items()}])
 
     vectors = materialize(usable(vectors))
+    value_type = "float32" if ("embedding", "array<float>") in vectors.dtypes else "float64"
     needed = F.expr(f"ceil(greatest(count(*) / {shard_rows}, sum(size(embedding)) / {SHARD_VALUES})) AS n_shards")
     n_rows, n_shards = vectors.agg(F.count("*"), needed).first()
     router = fit_router(vectors, n_shards, sample_rows)
@@ -193,15 +194,13 @@ def _search_shard(shard: dict, block: pa.StructArray, k: int, exhaustive: bool)
     shape = shard["n_trees"], shard["n_leaves"], -1
     planes, leaves = np.frombuffer(shard["planes"], np.float32), np.frombuffer(shard["leaves"], np.int32)
     forest = Forest(planes.reshape(shape), leaves.reshape(shape))
-    vectors = np.frombuffer(shard["vectors"]).reshape(-1, shard["width"])
+    vectors = np.frombuffer(shard["vectors"], shard["value_type"]).reshape(-1, shard["width"])
     ids, id_bounds = (np.frombuffer(shard[name], np.int64) for name in ("ids", "id_bounds"))
-    largest, matches = np.abs(vectors).max(), []
+    coarse, matches = _coarse(vectors), []
     for query_id, query in zip(block.field("vec_id").to_numpy(), as_matrix(block.field("embedding"), shard["width"])):
         rows = np.arange(len(vectors)) if exhaustive else forest.candidates(query, shard["n_visits"])
         if len(rows) > k + 1:
-            # A matrix product rounds in its own order, so it only picks the finalists, with room for that rounding.
-            rough = np.concatenate([vectors.take(rows[at : at + 512], 0) @ query for at in range(0, len(rows), 512)])
-            rows = rows[rough >= np.partition(rough, -k - 1)[-k - 1] - 1e-12 * largest * np.abs(query).sum()]
+            rows = _finalists(coarse, rows, _coarse(query), k + 1)
         # Of equal vectors only the first k + 1 ids can be among the k nearest.
         counts = np.minimum(id_bounds[rows + 1] - id_bounds[rows], k + 1)
         found = ids[np.repeat(id_bounds[rows] - bounds_of(counts)[:-1], counts) + np.arange(counts.sum())]
@@ -211,3 +210,14 @@ def _search_shard(shard: dict, block: pa.StructArray, k: int, exhaustive: bool)
         matches.append((np.full(len(best), query_id), np.full(len(best), shard["region"]), found[best], scores[best]))
     columns = [np.concatenate(column) for column in zip(*matches)]
     return pa.record_batch(columns, names=["query_id", "region", "vec_id", "score"])
+
+
+def _finalists(coarse: np.ndarray, rows: np.ndarray, query: np.ndarray, n_best: int) -> np.ndarray:
+    """The ``rows`` that may be among the best. Single precision picks them, with room for the most that it can err."""
+    rough = np.concatenate([coarse.take(rows[at : at + 1024], 0) @ query for at in range(0, len(rows), 1024)])
+    room = 2 * (len(query) + 3) * np.finfo(np.float32).eps * np.abs(query).sum()
+    return rows[rough >= np.partition(rough, -n_best)[-n_best] - room]
+
+
+def _coarse(values: np.ndarray) -> np.ndarray:
+    return (values / np.abs(values).max()).astype(np.float32)

@@ -88,6 +88,13 @@ def test_odd_vectors_ties_and_fewer_candidates_than_wanted(embeddings, cluttered
     assert rows(found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
 
 
+def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(table):
+    rng = np.random.default_rng(4)
+    vectors = dict(enumerate((1e100 * (rng.normal(size=8) + 1e-8 * rng.normal(size=(100, 8)))).tolist()))
+    given = table("vec_id bigint, embedding array<double>", list(vectors.items()))
+    assert checked_recall(neighbours.nearest_neighbours(given.where("vec_id % 20 = 0"), given), vectors) == 1
+
+
 def test_clustered_vectors_need_only_a_small_part_of_the_forest():
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(200, 32))[rng.integers(200, size=16_000)] + 0.2 * rng.normal(size=(16_000, 32))
