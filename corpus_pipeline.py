@@ -20,8 +20,7 @@ from gridpulse.llm.secret_scan import redact_secrets
 from gridpulse.llm.simhash import drop_near_duplicates
 from gridpulse.llm.tables import held_out, read_table, tokenizer_file
 from gridpulse.session import build_session, work_root
-from gridpulse.sources.fact_table import write_parquet
-from gridpulse.sources.files import OwnFolder
+from gridpulse.sources.files import OwnFolder, exists
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -93,9 +92,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Clean a corpus and write it as training sequences."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="folder to write the sequences to")
+    parser.add_argument("output", help="new folder to write the sequences to")
     args = parser.parse_args(argv)
-    write_parquet(packing.assemble(run(spark or build_session(), args.data)), args.output)
+    spark = spark or build_session()
+    if exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    packing.assemble(run(spark, args.data)).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -70,3 +70,10 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     corpus_pipeline.main([made_up.write_corpus(tmp_path), f"{tmp_path}/out"], spark)
     written = pd.read_parquet(tmp_path / "out")
     assert written.empty and list(written) == ["sequence_id", "ids", "length", "doc_ids", "offsets"]
+
+
+def test_an_existing_output_is_refused_before_any_work(spark, tmp_path):
+    folder = made_up.write_corpus(tmp_path, documents=[(1, "Two words")])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([folder, f"{folder}/documents.parquet"], spark)
+    assert brute_force.read_rows(folder, "documents", "text") == [("Two words",)]
