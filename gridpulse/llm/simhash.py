@@ -38,6 +38,9 @@ SEGMENTS = ((0, 22), (22, 21), (43, 21))
 # A crowded key is cut into blocks of about this many fingerprints, and each pair of blocks is verified on its own.
 BLOCK_SIZE = 8192
 
+# A key that would need more blocks than this is first split into finer keys, at most this many times over.
+MOST_BLOCKS, MOST_SPLITS = 16, 8
+
 # Groups of up to this many candidates are compared in step, a whole batch at once. Larger ones are flooded.
 SMALL_GROUP = 64
 
@@ -164,20 +167,42 @@ def find_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
     spark = distinct.sparkSession
     bound_batches(spark)
     keys = fuzzy_keys(distinct.select("fingerprint").repartition(task_count(spark), "fingerprint"))
-    shared = materialize(keys.groupBy("key").agg(F.count("*").alias("n_prints")).where("n_prints > 1"))
+    return candidate_groups(keys).mapInArrow(verify, "node bigint, other bigint")
+
+
+def candidate_groups(keys: DataFrame) -> DataFrame:
+    """Lists of ``members``, of about two blocks at most. Any two close fingerprints that share a key meet in one."""
     blocks = (
-        look_up(keys, shared, "key", size="n_prints", spread_by="fingerprint")
+        _shared_keys(keys, MOST_SPLITS)
         .withColumn("n_blocks", F.ceil(F.col("n_prints") / BLOCK_SIZE))
         .withColumn("block", F.expr("pmod(hash(fingerprint), n_blocks)"))
     )
     # Each fingerprint goes to the pairs of blocks that its own is part of, which spreads a crowded key over tasks.
-    tiles = (
+    return (
         blocks.withColumn("partner", F.expr("explode(sequence(0L, n_blocks - 1))"))
         .where("partner != block OR n_blocks = 1")
         .groupBy("key", F.least("block", "partner"), F.greatest("block", "partner"))
         .agg(F.collect_list("fingerprint").alias("members"))
+        .select("members")
     )
-    return tiles.select("members").mapInArrow(verify, "node bigint, other bigint")
+
+
+def _shared_keys(keys: DataFrame, n_splits: int) -> DataFrame:
+    """The rows whose key several fingerprints have, with their number as ``n_prints``.
+
+    Pairs of blocks grow with the square of a crowd, so the largest crowds get finer keys. The 64 bits are dealt into
+    four sets, close fingerprints agree on at least one of them, and each set's bits extend the key.
+    """
+    shared = materialize(keys.groupBy("key").agg(F.count("*").alias("n_prints")).where("n_prints > 1"))
+    counted = look_up(keys, shared, "key", size="n_prints", spread_by="fingerprint")
+    is_huge = F.col("n_prints") > MOST_BLOCKS * BLOCK_SIZE
+    if not n_splits or shared.where(is_huge).isEmpty():
+        return counted
+    bit_sets = np.array_split(np.random.default_rng(n_splits).permutation(64), MAX_DISTANCE + 1)
+    masks = [F.lit(int(np.sum(1 << bits))) for bits in bit_sets]
+    finer = F.array(*[F.xxhash64("key", mask, F.col("fingerprint").bitwiseAND(mask)) for mask in masks])
+    split = materialize(counted.where(is_huge)).select("fingerprint", F.explode(finer).alias("key"))
+    return counted.where(~is_huge).unionByName(_shared_keys(split, n_splits - 1))
 
 
 def links_within(groups: pa.Array, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
