@@ -37,8 +37,8 @@ def remove_boilerplate(
     smallest ``doc_id`` that has it, so that a widely copied text survives once.
     """
     lines = materialize(hashed_lines(docs, site))
-    common = materialize(widespread_lines(lines, min_sites))
-    hits = look_up(lines.drop("site"), common, "line_hash", size="n_lines", spread_by="row_key")
+    frequent = materialize(frequent_lines(lines, min_sites))
+    hits = _occurrences(lines.drop("site"), frequent, F.col("n_sites") >= min_sites)
     if keep_first:
         hits = hits.where("NOT row_key.doc_id <=> first_doc_id")
     notes = hits.groupBy("row_key").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
@@ -71,20 +71,24 @@ def site_sketches(lines: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame
     )
 
 
-def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """The lines on ``min_sites`` or more sites, with ``n_sites`` and whether that ``is_exact`` or an estimate."""
+def frequent_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """The lines that occur ``min_sites`` times or more, with ``n_sites``, which near ``min_sites`` ``is_exact``."""
     doubt = math.ceil(DOUBTFUL_ERRORS * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
     estimated = site_sketches(lines, sketch_bits).withColumn("n_sites", F.hll_sketch_estimate("sketch")).drop("sketch")
-    candidates = materialize(estimated.where(f"n_sites >= {min_sites - doubt} AND n_lines >= {min_sites}"))
-    is_certain = F.col("n_sites") > min_sites + doubt
+    frequent = materialize(estimated.where(F.col("n_lines") >= min_sites))
+    is_doubtful = F.abs(F.col("n_sites") - min_sites) <= doubt
     recounted = (
-        look_up(lines, candidates.where(~is_certain), "line_hash", size="n_lines", spread_by="row_key")
+        _occurrences(lines, frequent, is_doubtful)
         .groupBy("line_hash", "n_lines", "first_doc_id")
         .agg(F.count_distinct("site").alias("n_sites"))
-        .where(F.col("n_sites") >= min_sites)
     )
-    certain = candidates.where(is_certain).withColumn("is_exact", F.lit(False))
-    return certain.unionByName(recounted.withColumn("is_exact", F.lit(True)))
+    trusted = frequent.where(~is_doubtful).withColumn("is_exact", F.lit(False))
+    return trusted.unionByName(recounted.withColumn("is_exact", F.lit(True)))
+
+
+def _occurrences(lines: DataFrame, frequent: DataFrame, is_wanted: Column) -> DataFrame:
+    """The choice follows the look-up so that every hot line is dealt over lanes, also one that is not wanted."""
+    return look_up(lines, frequent, "line_hash", size="n_lines", spread_by="row_key").where(is_wanted)
 
 
 def _lines() -> Column:

@@ -1,5 +1,5 @@
 from gridpulse.llm import queries
-from gridpulse.llm.line_dedup import hashed_lines, remove_boilerplate, site_sketches, widespread_lines
+from gridpulse.llm.line_dedup import frequent_lines, hashed_lines, remove_boilerplate, site_sketches
 from gridpulse.session import materialize
 from tests.compare import rows
 from tests.llm import made_up
@@ -42,5 +42,6 @@ def test_lines_near_the_threshold_are_judged_exactly_though_the_sketch_errs(spar
     lines = materialize(hashed_lines(docs))
     estimates = site_sketches(lines, sketch_bits=6).selectExpr("first_doc_id", "hll_sketch_estimate(sketch)")
     assert any((true >= 300) != (estimate >= 300) for true, estimate in rows(estimates))
-    found = rows(widespread_lines(lines, 300, sketch_bits=6), "first_doc_id", "is_exact", "n_sites")
+    widespread = frequent_lines(lines, 300, sketch_bits=6).where("n_sites >= 300")
+    found = rows(widespread, "first_doc_id", "is_exact", "n_sites")
     assert found[:-1] == [(n, True, n) for n in range(300, 320)] and found[-1][:2] == (1510, False)
