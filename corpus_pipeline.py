@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns of the documents, with ``n_chars`` following any change to the text.
+the columns of the documents, with ``n_chars`` following any change to the text. In every stage, texts are read whole
+however long they are, further columns are ignored whatever their names, and an empty table gives an empty one.
 
 Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
@@ -26,7 +27,10 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that language identification rejects: those without letters or in no clear language."""
+    """Drop the documents that language identification rejects: those without letters or in no clear language.
+
+    Null and empty texts go. The text alone decides, so other nulls do not matter and repeated rows fare alike.
+    """
     model = train_language_model(docs.where(~held_out()))
     return identify_languages(docs.select(*COLUMNS), model).where("NOT rejected").select(*COLUMNS)
 
@@ -35,6 +39,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that many sources share, and the documents that had no others.
 
     The first document with such a line keeps it. Otherwise a widely copied text would vanish with all its copies.
+    Rows that tie for the smallest id all keep it. Null and empty texts stay, and all null sources count as one.
     """
     cleaned = remove_boilerplate(docs.select(*COLUMNS), keep_first=True)
     changed = F.size("removed_lines") > 0
@@ -42,17 +47,26 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are linked."""
+    """Keep the first document of each group whose SimHash fingerprints are linked.
+
+    Exactly one row stays even where ids tie or rows repeat. Null ids come last; null and empty texts are one group.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), shingle_words=3, max_distance=3)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential but the widely copied examples. No document is dropped."""
+    """Mask every credential but the widely copied examples. No document is dropped.
+
+    Null and empty texts stay as they are. Repeated rows are masked alike, and all null sources count as one owner.
+    """
     return _recounted(redact_secrets(docs.select(*COLUMNS)), F.col("n_redacted") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ``ids``, their checksum, and its place in a sequence of 2,048."""
+    """One row per piece of a document: its token ``ids``, their checksum, and its place in a sequence of 2,048.
+
+    A null or empty text is the end token alone. Every row is packed, whether or not its id is null or repeated.
+    """
     pieces = packing.cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     return packing.pack(pieces, docs.count()).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
