@@ -8,7 +8,8 @@ concerns, ``kind``, ``role`` and ``text``. The kinds are:
 - ``delete`` removes the message, until another ``message``, ``edit`` or ``regenerate`` brings it back.
 
 A very long conversation is handled in segments of consecutive turns, so that it spreads over tasks. The log is
-shuffled once, by conversation and segment; sorting, folding and rendering all keep that partitioning.
+shuffled once, by conversation and segment; sorting, folding and rendering all keep that partitioning. Only a segment
+that is counted to be crowded, as when very many messages share a turn, is instead folded by message and range-sorted.
 """
 
 import operator
@@ -19,9 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.llm.columns import running, whole_text
+from gridpulse.operators.joins import filter_by_keys
+from gridpulse.operators.ranking import global_rank
+from gridpulse.session import materialize
 
 RESTARTS = ("message", "edit", "regenerate", "delete")
-TURNS_PER_SEGMENT = 1024
+SEGMENT = ["conv_id", "segment"]
+MESSAGE = [*SEGMENT, "turn", "message_id"]
+
+# A segment spans this many turn numbers, and is crowded if it has more than this many events.
+TURNS_PER_SEGMENT, MOST_EVENTS = 1024, 32_768
 
 
 @dataclass(frozen=True)
@@ -76,12 +84,24 @@ def format_chats(
     trained_roles: tuple[str, ...] = ("assistant",),
     turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
-    """One row per ``conv_id`` and ``segment``: ``n_turns``, the rendered ``text`` and its ``loss_spans``.
+    """One row per ``conv_id``, ``segment`` and ``part``: ``n_turns``, the rendered ``text`` and its ``loss_spans``.
 
-    The spans cover the texts of ``trained_roles`` and no marks. A conversation is its segments in order, and most
-    have just one. Messages that share a turn are ordered by role and text, and those with a null turn come last.
-    A null role or text is empty, and all null ``conv_id`` form one conversation.
+    The spans cover the texts of ``trained_roles`` and no marks. A conversation is its rows by segment and part, and
+    most have just one. The part is 0 but in a crowded segment, whose parts have rising positive numbers and at most
+    ``turns_per_segment`` messages each. Messages that share a turn are ordered by role and text, and those with a null
+    turn come last. A null role or text is empty, and all null ``conv_id`` form one conversation.
     """
+    ordinary, crowded = _partitioned(events, turns_per_segment)
+    whole = _render(_fold(ordinary).withColumn("part", F.lit(0).cast("bigint")), template, trained_roles)
+    if crowded is None:
+        return whole
+    in_order = [*SEGMENT, F.asc_nulls_last("turn"), "role", "text", "message_id"]
+    ranked = global_rank(materialize(_fold(crowded)), in_order, "rank")
+    cut = ranked.withColumn("part", F.ceil(F.col("rank") / turns_per_segment))
+    return whole.unionByName(_render(cut, template, trained_roles))
+
+
+def _render(messages: DataFrame, template: Template, trained_roles: tuple[str, ...]) -> DataFrame:
     head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
     turn = F.struct(
         F.isnull("turn").alias("is_unnumbered"),
@@ -91,8 +111,7 @@ def format_chats(
         head.alias("head"),
         template.escape(F.col("text")).alias("body"),
     )
-    messages = fold_events(events, turns_per_segment)
-    segments = messages.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    segments = messages.groupBy(*SEGMENT, "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     rendered = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.closing)))
 
     def span(turn: Column, turn_end: Column) -> Column:
@@ -102,8 +121,8 @@ def format_chats(
 
     turn_ends = running(F.transform("rendered", lambda turn: F.length(turn)), operator.add)
     return segments.withColumn("rendered", rendered).select(
-        "conv_id",
-        "segment",
+        *SEGMENT,
+        "part",
         F.size("turns").alias("n_turns"),
         F.concat_ws("", "rendered").alias("text"),
         F.array_compact(F.zip_with("turns", turn_ends, span)).alias("loss_spans"),
@@ -116,25 +135,37 @@ def fold_events(events: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -
     A message has the last role that its events gave. An event that was delivered twice counts once, and events of
     an unknown or null kind are ignored. A null ``seq`` comes first; at equal ``seq``, deltas come last.
     """
-    message = ["conv_id", "segment", "turn", "message_id"]
-    in_order = Window.partitionBy(*message).orderBy("seq", F.col("kind") == "delta", "kind", "text", "role")
-    all_events = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_restart = F.col("kind").isin(*RESTARTS)
-    numbered = (
+    ordinary, crowded = _partitioned(events, turns_per_segment)
+    return _fold(ordinary) if crowded is None else _fold(ordinary).unionByName(_fold(crowded))
+
+
+def _partitioned(events: DataFrame, turns_per_segment: int) -> tuple[DataFrame, DataFrame | None]:
+    """The events of ordinary segments, partitioned by segment, and those of crowded ones, if any, by message."""
+    known = (
         events.where(F.col("kind").isin("delta", *RESTARTS))
         .select("conv_id", "turn", "message_id", "seq", "kind", "role", whole_text().alias("text"))
         .withColumn("segment", segment_of(F.col("turn"), turns_per_segment))
-        .repartition("conv_id", "segment")
-        .withColumns({"place": F.row_number().over(in_order), "first_delivery": F.rank().over(in_order)})
-        .where("place = first_delivery")
     )
+    crowds = materialize(known.groupBy(*SEGMENT).count().where(F.col("count") > MOST_EVENTS))
+    if crowds.isEmpty():
+        return known.repartition(*SEGMENT), None
+    ordinary, crowded = (filter_by_keys(known, crowds, SEGMENT, how) for how in ("left_anti", "left_semi"))
+    return ordinary.repartition(*SEGMENT), crowded.repartition(*MESSAGE)
+
+
+def _fold(events: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*MESSAGE).orderBy("seq", F.col("kind") == "delta", "kind", "text", "role")
+    all_events = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_restart = F.col("kind").isin(*RESTARTS)
+    places = {"place": F.row_number().over(in_order), "first_delivery": F.rank().over(in_order)}
+    numbered = events.withColumns(places).where("place = first_delivery")
     standing = numbered.withColumns(
         {
             "restart": F.max(F.when(is_restart, F.struct("place", "kind"))).over(all_events),
             "last_role": F.last("role", ignorenulls=True).over(all_events),
         }
     ).where("restart IS NULL OR place >= restart.place AND restart.kind != 'delete'")
-    return standing.groupBy(*message).agg(
+    return standing.groupBy(*MESSAGE).agg(
         whole_text(F.first("last_role")).alias("role"),
         F.expr("concat_ws('', sort_array(collect_list(struct(place, text))).text)").alias("text"),
     )

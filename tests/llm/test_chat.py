@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from gridpulse.llm.chat import Template, as_events, fold_events, format_chats
+from gridpulse.llm.chat import MOST_EVENTS, Template, as_events, fold_events, format_chats
 from tests.compare import executed_plan, in_order, rows
 
 EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
@@ -35,10 +35,12 @@ def test_a_worked_example(table):
     ]
     events = [(1, turn, turn, seq, *rest) for seq, (turn, *rest) in enumerate(log)]
     text = r"<s>user<|text|>Hello 🙂 <\/s></s><s>assistant<|text|>Hi there</s>"
-    assert rows(format_chats(table(EVENTS, events[::-1] + events[5:]))) == [(1, 0, 2, text, [(52, 60)])]
+    assert rows(format_chats(table(EVENTS, events[::-1] + events[5:]))) == [(1, 0, 0, 2, text, [(52, 60)])]
 
 
-def test_folding_equals_replaying_the_log_one_event_at_a_time(table):
+@pytest.mark.parametrize("most_events", [MOST_EVENTS, 40])
+def test_folding_equals_replaying_the_log_one_event_at_a_time(table, monkeypatch, most_events):
+    monkeypatch.setattr("gridpulse.llm.chat.MOST_EVENTS", most_events)
     rng, log, state, roles = random.Random(0), [], {}, {}
     for seq in range(3000):
         key = rng.choice([None, *range(40)]), rng.choice([None, 0, 1, 2000]), rng.choice([None, 1])
@@ -91,6 +93,23 @@ def test_a_huge_conversation_is_spread_by_a_single_shuffle(table, settings):
     assert executed_plan(formatted).count(") ShuffleQueryStage") == 1
 
 
+def test_crowded_segments_come_in_small_parts_that_join_to_the_same_chats(table, settings, monkeypatch):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng, places, roles = random.Random(2), [(1, 5), (1, 6), (1, None), (None, 0)], ["user", "assistant"]
+    crowd = [(*rng.choice(places), rng.choice(roles), rng.choice([None, f"<s>{n}"])) for n in range(900)]
+    events = as_events(table(TURNS, [*crowd, (1, 99, "user", "between"), (2, 0, "assistant", "alone")]))
+
+    def joined(formatted):
+        masked = F.concat_ws("", Template().read_masked(F.col("text"), F.col("loss_spans")))
+        chats = groupby(rows(formatted, "conv_id", "segment", "part", "text", masked), lambda row: row[0])
+        return {conv_id: list(map("".join, zip(*[row[3:] for row in parts]))) for conv_id, parts in chats}
+
+    expected = joined(format_chats(events, turns_per_segment=20))
+    monkeypatch.setattr("gridpulse.llm.chat.MOST_EVENTS", 100)
+    cut = format_chats(events, turns_per_segment=20)
+    assert joined(cut) == expected and max(rows(cut, "n_turns")) == (20,)
+
+
 def test_a_template_that_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError):
         Template(opening="<<SYS>>")

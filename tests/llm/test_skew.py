@@ -1,7 +1,6 @@
 """No shuffle sends a hot key to one task. All documents, credentials and chat turns here are made up for the tests."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridpulse.llm.chat import as_events, format_chats
 from gridpulse.llm.exact_dedup import exact_duplicates
@@ -63,7 +62,9 @@ def test_a_hot_group_of_copies(spark, largest_share, operator):
     assert largest_share(operator, docs) < LARGEST_SHARE
 
 
-def test_a_hot_conversation(spark, largest_share):
-    turns = spark.range(N_ROWS, numPartitions=4).selectExpr("if(id % 2 = 0, 0, id) AS conv_id", "id AS turn")
-    events = as_events(turns.withColumns({"role": F.lit("user"), "text": F.expr("md5(string(turn))")}))
-    assert largest_share(format_chats, events) < LARGEST_SHARE
+@pytest.mark.parametrize("turn", ["id", "0L", "bigint(NULL)"], ids=["many turns", "one turn", "null turns"])
+def test_a_hot_conversation(spark, largest_share, turn):
+    turns = spark.range(10 * N_ROWS, numPartitions=4).selectExpr(
+        "if(id % 2 = 0, 0, id) AS conv_id", f"{turn} AS turn", "'user' AS role", "md5(string(id)) AS text"
+    )
+    assert largest_share(format_chats, as_events(turns)) < LARGEST_SHARE
