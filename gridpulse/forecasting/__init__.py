@@ -1,7 +1,7 @@
 """Forecasts for every square at once.
 
 Spark resamples, splits and scales the series, decides which squares can be fitted, and spreads the fits by square,
-candidate or forecast origin. Only the arithmetic of a single fit runs in NumPy, inside a task.
+candidate or forecast origin. Only the arithmetic of the fits runs in NumPy, inside a task.
 
 Every forecaster takes the output of ``operators.splits.split_series`` and returns *fits*: one row per square with
 test points, holding ``status``, ``predictions`` in traffic units (null unless the status is ``ok``), the actuals
