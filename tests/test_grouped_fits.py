@@ -1,5 +1,7 @@
 """Fits that a task runs in step: they share the work, but never a result or a failure."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +67,20 @@ def test_groups_are_bounded_and_a_failing_task_spares_the_rest_of_its_group(spar
     _, inverses, sizes, failures = zip(*rows(fits, "n_train", "inverse", "group_size", "failure"))
     assert list(inverses) == [None if number == 7 else 1 / (number - 7) for number in range(2000)]
     assert [number for number, failure in enumerate(failures) if failure] == [7] and max(filter(None, sizes)) == 4
+
+
+def test_backtest_origins_are_each_refitted_but_share_their_steps(counting_solves):
+    values, order = daily_cycle(159, seed=3, noise=10), Order(2, 0, 2)
+    blocks = [SimpleNamespace(history=values[: known + 29], n_train=100, known=known) for known in (100, 130)]
+
+    def one_by_one():
+        for searched in range(100, 160, 24):
+            (leaders,) = arma.leading_optima([Likelihood(values[:searched], order)], arima.FOLLOWED_OPTIMA)
+            yield searched, list(leaders[0].point)
+            for known in range(searched + 1, min(searched + 24, 160)):
+                yield known, list(arma.estimate(values[:known], order, [found.point for found in leaders]).point)
+
+    together, shared_steps = counting_solves(lambda: arima._refit_origins(blocks, order, 24))
+    expected, single_steps = counting_solves(lambda: dict(one_by_one()))
+    assert {known: list(model.point) for models, _ in together for known, model in models.items()} == expected
+    assert shared_steps < single_steps / 2
