@@ -84,3 +84,24 @@ def test_backtest_origins_are_each_refitted_but_share_their_steps(counting_solve
     expected, single_steps = counting_solves(lambda: dict(one_by_one()))
     assert {known: list(model.point) for models, _ in together for known, model in models.items()} == expected
     assert shared_steps < single_steps / 2
+
+
+def test_order_searches_share_their_steps_and_a_failed_trial_spares_all_others(counting_solves, monkeypatch):
+    shapes = [(1, 1), (1, 3), (3, 1), (3, 3)]
+    tasks = [SimpleNamespace(train=daily_cycle(n, seed=n, noise=10), d=n % 2) for n in range(100, 112)]
+
+    def variances(group):
+        return [[trial["sigma2"] for trial in trials] for trials, _ in arima._climb_orders(group, shapes)]
+
+    together, shared_steps = counting_solves(lambda: variances(tasks))
+    alone, single_steps = counting_solves(lambda: [variances([task])[0] for task in tasks])
+    assert together == alone and shared_steps < single_steps / 2
+
+    def failing_starts(likelihood, starts=Likelihood.starts):
+        if likelihood.order == (3, 0, 3) and len(likelihood.series) == 104:
+            raise np.linalg.LinAlgError("made-up failure")
+        return starts(likelihood)
+
+    monkeypatch.setattr(Likelihood, "starts", failing_starts)
+    alone[4][3] = None
+    assert variances(tasks) == alone
