@@ -7,8 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.forecasting.arma import Estimate, Order, estimate, extrapolate
-from gridpulse.forecasting.fitting import SEED, Fit, fit_each
+from gridpulse.forecasting.arima import SERIES_AT_ONCE, search_each
+from gridpulse.forecasting.arma import Estimate, Likelihood, Order, extrapolate
+from gridpulse.forecasting.fitting import SEED, Fit, Together, fit_each
 from gridpulse.forecasting.mlp import Perceptron, layer_sizes, train_network
 from gridpulse.operators.features import LAGS, scaled, unscaled
 
@@ -28,7 +29,8 @@ def store_arima(series: DataFrame, order: Order) -> DataFrame:
         return {"ar": model.ar, "ma": model.ma, "constant": model.constant, "recent": recent, "shocks": shocks}
 
     outputs = "ar array<double>, ma array<double>, constant double, recent array<double>, shocks array<double>"
-    fit = Fit(_columns("train"), lambda task: estimate(task.train, order), report, outputs)
+    train = Together(lambda tasks: search_each([Likelihood(task.train, order) for task in tasks]), SERIES_AT_ONCE)
+    fit = Fit(_columns("train"), train, report, outputs)
     return fit_each(series, fit, MODEL_KEY).withColumn("d", F.lit(order.d))
 
 
