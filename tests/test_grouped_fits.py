@@ -124,3 +124,9 @@ def test_stored_models_are_fitted_in_groups_and_forecast_like_single_fits(spark,
     forecasts = rows(stored.continue_arima(models, 5), "square_id", "predictions")
     for own, (_, predictions) in zip(series, forecasts, strict=True):
         assert list(predictions) == list(arma.extrapolate(arma.estimate(own, order), own, 5))
+
+
+@pytest.mark.parametrize("n", [48, 300, 530, 1040, 1080])
+def test_a_series_is_filtered_with_less_than_a_block_of_padding(n):
+    likelihood = Likelihood(daily_cycle(n, seed=1), Order(5, 1, 3))
+    assert 0 <= likelihood.columns.shape[1] - likelihood.n < arma.LARGE_BLOCK
