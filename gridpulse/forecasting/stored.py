@@ -3,14 +3,13 @@
 A row holds a model's parameters and the ``recent`` points that its next forecast continues from.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.forecasting.arima import SERIES_AT_ONCE, search_each
 from gridpulse.forecasting.arma import Estimate, Likelihood, Order, extrapolate
-from gridpulse.forecasting.fitting import SEED, Fit, Together, fit_each
-from gridpulse.forecasting.mlp import Perceptron, layer_sizes, train_network
+from gridpulse.forecasting.fitting import Fit, Together, fit_each
+from gridpulse.forecasting.mlp import NETWORKS_AT_ONCE, restore_network, train_networks
 from gridpulse.operators.features import LAGS, scaled, unscaled
 
 MODEL_KEY = ("square_id", "model_name", "n_train", "last_hour", "lo", "hi")
@@ -49,10 +48,14 @@ def continue_arima(models: DataFrame, horizon: int) -> DataFrame:
 
 def store_mlp(series: DataFrame, hidden: str, l2_penalty: float) -> DataFrame:
     """A network for each square's scaled training points, with the last window of them."""
+
+    def train(tasks):
+        return train_networks([(task.train, hidden, l2_penalty) for task in tasks])
+
     fit = Fit(
         inputs={"train": scaled("train")},
-        train=lambda task: train_network(task.train, hidden, l2_penalty),
-        report=lambda network, task: {"weights": network.parameters, "recent": task.train[-LAGS:]},
+        train=Together(train, NETWORKS_AT_ONCE),
+        report=lambda weights, task: {"weights": weights, "recent": task.train[-LAGS:]},
         outputs="weights array<float>, recent array<double>",
     )
     return fit_each(series, fit, MODEL_KEY).withColumn("hidden", F.lit(hidden))
@@ -62,9 +65,7 @@ def continue_mlp(models: DataFrame, horizon: int) -> DataFrame:
     """The next ``horizon`` points from rows of ``store_mlp``, each fed by the predictions before it."""
 
     def restore(task):
-        network = Perceptron(layer_sizes(task.hidden), 0.0, np.random.default_rng(SEED))
-        network.parameters[:] = task.weights
-        return network
+        return restore_network(task.hidden, task.weights)
 
     def report(network, task):
         return {"predictions": network.roll(task.recent, horizon)}
