@@ -130,3 +130,18 @@ def test_stored_models_are_fitted_in_groups_and_forecast_like_single_fits(spark,
 def test_a_series_is_filtered_with_less_than_a_block_of_padding(n):
     likelihood = Likelihood(daily_cycle(n, seed=1), Order(5, 1, 3))
     assert 0 <= likelihood.columns.shape[1] - likelihood.n < arma.LARGE_BLOCK
+
+
+@pytest.mark.parametrize("q", [1, 3])
+def test_division_carries_across_blocks_without_adding_into_their_scattered_heads(q):
+    class Blocks(np.ndarray):
+        def __iadd__(self, other):
+            assert self.flags.c_contiguous
+            return super().__iadd__(other)
+
+    ma, likelihood = np.array([0.9, 0.3, 0.1][:q]), Likelihood(daily_cycle(97, seed=1), Order(0, 1, q))
+    [(_, division, _)] = arma.Stack([likelihood])._errors(-ma[None], np.zeros(1, int))
+    signals = np.random.default_rng(0).normal(size=(3, 96))
+    quotients = division.apply(signals.reshape(1, 3, -1, likelihood.block).copy().view(Blocks))
+    for signal, quotient in zip(signals, np.asarray(quotients).reshape(3, -1), strict=True):
+        assert np.convolve(quotient, [1, *ma])[:96] == approx(signal)
