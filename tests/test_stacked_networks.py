@@ -40,3 +40,14 @@ def test_series_of_one_length_meet_in_a_group(spark):
     tasks = spark.range(2000).selectExpr("id AS square_id", "id % 500 AS n_train")
     groups = [row.lengths for row in fit_each(tasks, fit, ("square_id",), waves=1).collect()]
     assert len(groups) == 2000 and all(lengths == sorted(lengths, reverse=True) for lengths in groups)
+
+
+def test_restored_networks_are_independent_and_draw_no_new_weights(monkeypatch):
+    series = [daily_cycle(60, seed) / 200 for seed in range(2)]
+    (one, _), (other, _) = mlp.train_networks([(values, mlp.DEEP, mlp.L2_PENALTY) for values in series])
+    first = mlp.restore_network(mlp.DEEP, one)
+    expected = list(first.roll(series[0][-24:], 30))
+    monkeypatch.setattr(mlp.descent, "glorot", lambda *_: pytest.fail("weights were drawn only to be overwritten"))
+    second = mlp.restore_network(mlp.DEEP, other)
+    assert np.array_equal(second.parameters, other) and second.parameters.dtype == np.float64
+    assert list(second.roll(series[0][-24:], 30)) != expected == list(first.roll(series[0][-24:], 30))
