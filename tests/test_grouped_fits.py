@@ -145,3 +145,12 @@ def test_division_carries_across_blocks_without_adding_into_their_scattered_head
     quotients = division.apply(signals.reshape(1, 3, -1, likelihood.block).copy().view(Blocks))
     for signal, quotient in zip(signals, np.asarray(quotients).reshape(3, -1), strict=True):
         assert np.convolve(quotient, [1, *ma])[:96] == approx(signal)
+
+
+@pytest.mark.parametrize("order", [Order(5, 1, 3), Order(2, 0, 2), Order(0, 1, 1), Order(3, 0, 0)])
+def test_series_get_their_own_starts_from_one_shared_grid(counting_solves, order):
+    likelihoods = [Likelihood(daily_cycle(n, seed=n, noise=10), order) for n in (*range(60, 70), 200, 450, 1080)]
+    together, shared_solves = counting_solves(lambda: arma.starts_of(likelihoods))
+    assert all(likelihood.seconds > 0 for likelihood in likelihoods)
+    alone, single_solves = counting_solves(lambda: [likelihood.starts() for likelihood in likelihoods])
+    assert [own.tolist() for own in together] == [own.tolist() for own in alone] and shared_solves < single_solves
