@@ -51,3 +51,15 @@ def test_restored_networks_are_independent_and_draw_no_new_weights(monkeypatch):
     second = mlp.restore_network(mlp.DEEP, other)
     assert np.array_equal(second.parameters, other) and second.parameters.dtype == np.float64
     assert list(second.roll(series[0][-24:], 30)) != expected == list(first.roll(series[0][-24:], 30))
+
+
+@pytest.mark.parametrize("hidden", ["32", mlp.DEEP])
+def test_parts_of_a_stack_share_their_arrays_but_not_their_results(monkeypatch, hidden):
+    series = [daily_cycle(260, seed, noise=20) / 200 for seed in range(5)]
+    trials = [(values, hidden, penalty) for values in series for penalty in mlp.CANDIDATE_PENALTIES]
+    alone = [mlp.train_networks([trial])[0][0] for trial in trials]
+    gradient, slopes = mlp.Perceptron.gradient, []
+    monkeypatch.setattr(mlp.Perceptron, "gradient", lambda *batch: slopes.append(gradient(*batch)) or slopes[-1])
+    monkeypatch.setattr(mlp, "PART_NUMBERS", 200_000)
+    assert np.array_equal([weights for weights, _ in mlp.train_networks(trials)], alone)
+    assert 1 < max(map(len, slopes)) < len(trials) and len({own.ctypes.data for own in slopes}) == 1
