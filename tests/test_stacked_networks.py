@@ -63,3 +63,28 @@ def test_parts_of_a_stack_share_their_arrays_but_not_their_results(monkeypatch,
     monkeypatch.setattr(mlp, "PART_NUMBERS", 200_000)
     assert np.array_equal([weights for weights, _ in mlp.train_networks(trials)], alone)
     assert 1 < max(map(len, slopes)) < len(trials) and len({own.ctypes.data for own in slopes}) == 1
+
+
+def test_networks_rolled_together_give_their_own_forecasts_in_fewer_steps(monkeypatch):
+    series = [daily_cycle(60, seed) / 200 for seed in range(40)]
+    trials = [(values, mlp.DEEP if place % 2 else mlp.SHALLOW, mlp.L2_PENALTY) for place, values in enumerate(series)]
+    starts = [
+        (hidden, weights, values[-24:], 1 + 7 * place % 30)
+        for place, ((values, hidden, _), (weights, _)) in enumerate(zip(trials, mlp.train_networks(trials)))
+    ]
+    # This network overflows, but only after its own horizon, while the others of its group roll on.
+    starts[0] = (mlp.SHALLOW, np.full_like(starts[0][1], 1e30), series[0][-24:], 1)
+    alone = [mlp.restore_network(hidden, weights).roll(window, horizon) for hidden, weights, window, horizon in starts]
+    roll, steps = mlp.Perceptron.roll, []
+    monkeypatch.setattr(mlp.Perceptron, "roll", lambda *start: steps.append(start[-1]) or roll(*start))
+    with np.errstate(all="ignore"):
+        together = mlp.roll_networks(starts)
+    assert sum(steps) < sum(map(len, alone)) / 4
+    for (path, seconds), expected in zip(together, alone, strict=True):
+        assert np.array_equal(path, expected) and np.isfinite(path).all() and seconds > 0
+
+
+def test_seconds_that_a_group_spent_predicting_count_as_inference(spark):
+    fit = Fit({"n": F.col("n_train")}, lambda task: task.n, lambda n, task: {"n": n, "infer_seconds": 60.0}, "n long")
+    [row] = fit_each(spark.range(1).toDF("n_train"), fit, ("n_train",)).collect()
+    assert row.train_seconds < 60 < row.infer_seconds
